@@ -204,6 +204,21 @@ def popular_underperformers(facts: DataFrame, percentile: float = 0.9) -> DataFr
     return _underperformers(facts, stats)
 
 
+def approx_popular_underperformers(facts: DataFrame, percentile: float = 0.9,
+                                   accuracy: int = 100_000) -> DataFrame:
+    """As ``popular_underperformers`` with the vote threshold sketched.
+
+    ``percentile_approx`` keeps a bounded summary instead of one count per
+    distinct vote value; its rank error is at most 1/``accuracy`` of the
+    facts.  The mean rating stays exact.
+    """
+    stats = facts.agg(
+        F.percentile_approx(F.col("votes"), percentile, accuracy).cast("double").alias("_threshold"),
+        exact_avg("rating").alias("_mean_rating"),
+    )
+    return _underperformers(facts, stats)
+
+
 def _underperformers(facts: DataFrame, stats: DataFrame) -> DataFrame:
     return (
         rated(facts)

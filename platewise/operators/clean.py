@@ -89,8 +89,19 @@ def clean_listings(raw: DataFrame, zone_lookup: DataFrame, keep_digest: bool = F
     parsed = parse_listing_values(raw).select(
         *kept, text_digest(DROPPED_TEXT_COLUMNS).alias(DIGEST_COLUMN)
     )
-    distinct_rows = parsed.dropDuplicates()
-    zoned = assign_zone(distinct_rows, zone_lookup)
+    return finish_cleaning(parsed.dropDuplicates(), zone_lookup, keep_digest)
+
+
+def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame, keep_digest: bool = False) -> DataFrame:
+    """Zone, primary cuisine and the final columns of de-duplicated parsed rows.
+
+    ``distinct_rows`` holds parsed rows already kept once each; it may carry
+    the dropped text columns or their digest.
+    """
+    rows = distinct_rows
+    if DIGEST_COLUMN not in rows.columns:
+        rows = rows.withColumn(DIGEST_COLUMN, text_digest(DROPPED_TEXT_COLUMNS))
+    zoned = assign_zone(rows, zone_lookup)
     out = zoned.withColumn("primary_cuisine", primary_cuisine("cuisines"))
     columns = CLEANED_COLUMNS + ([DIGEST_COLUMN] if keep_digest else [])
     return out.select(*columns)

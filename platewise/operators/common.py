@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Lookups up to this many rows are broadcast to every task.
@@ -34,9 +34,12 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 
 
 def assign_surrogate_keys(df: DataFrame, order_cols: list[str], id_col: str,
-                          start: int | Column = 1, buckets: int | None = None) -> DataFrame:
+                          start: int | DataFrame = 1, buckets: int | None = None) -> DataFrame:
     """Add ``id_col`` holding distinct integers ``start .. start + n - 1``.
 
+    ``start`` is a number or a one-row DataFrame with a ``_start`` column
+    (for example one more than the largest id already stored).
+
     Rows are spread over hash buckets of ``order_cols``; a small table of
     per-bucket counts (at most ``buckets`` rows, so safe to broadcast) gives
     each bucket its first id, and rows are numbered within their bucket in
@@ -57,7 +60,11 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], id_col: str,
             F.lit(0),
         ).alias("_offset"),
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    if isinstance(start, DataFrame):
+        offsets = offsets.crossJoin(start.select(F.col("_start").cast("long")))
+        start_col = F.col("_start")
+    else:
+        start_col = F.lit(start)
     within = Window.partitionBy("_bucket").orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     return (
         tagged.join(F.broadcast(offsets), "_bucket")
@@ -65,7 +72,7 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], id_col: str,
             id_col,
             (start_col.cast("long") + F.col("_offset") + F.row_number().over(within) - 1),
         )
-        .drop("_bucket", "_offset")
+        .drop("_bucket", "_offset", "_start")
     )
 
 

@@ -227,7 +227,7 @@ FACT_VALUE_COLUMNS = [
 ]
 
 
-def build_fact(cleaned: DataFrame, dims: dict[str, DataFrame], first_id: int | Column = 1,
+def build_fact(cleaned: DataFrame, dims: dict[str, DataFrame], first_id: int | DataFrame = 1,
                buckets: int | None = None) -> DataFrame:
     """Fact rows keyed to ``dims``, numbered from ``first_id``.
 

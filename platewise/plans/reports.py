@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators import analytics, clean, star
+from platewise.operators import analytics, clean, dashboard, profile, star
 from platewise.plans.inputs import cleaned_listings, facts, raw_listings
 from platewise.sources.tables import read_zone_lookup
 
@@ -126,3 +126,75 @@ def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.zone_market_gap(facts(spark, data_dir))
+
+
+# --- profiling the raw delivery ------------------------------------------------------
+
+
+def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_shape(raw_listings(spark, data_dir))
+
+
+def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.null_report(raw_listings(spark, data_dir))
+
+
+def raw_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.raw_value_counts(raw_listings(spark, data_dir))
+
+
+def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.distinct_values(raw_listings(spark, data_dir), "location")
+
+
+def top_primary_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.top_primary_cuisines(raw_listings(spark, data_dir))
+
+
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.duplicate_count(raw_listings(spark, data_dir))
+
+
+# --- dashboard datasets and findings -------------------------------------------------
+
+
+def filter_listings(spark: SparkSession, data_dir: str, zones=None, types=None,
+                    online: bool | None = None) -> DataFrame:
+    """Warehouse listings narrowed by optional zone, type and online filters."""
+    return dashboard.filter_listings(facts(spark, data_dir), zones, types, online)
+
+
+def rating_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.rating_by_neighbourhood(filter_listings(spark, data_dir))
+
+
+def cuisine_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.cuisine_scatter(filter_listings(spark, data_dir))
+
+
+def online_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.online_order_kpis(filter_listings(spark, data_dir))
+
+
+def cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.cost_box_stats(filter_listings(spark, data_dir))
+
+
+def approx_cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.approx_cost_box_stats(filter_listings(spark, data_dir))
+
+
+def type_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.type_volume_share(filter_listings(spark, data_dir))
+
+
+def top_decile_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.top_decile_rating_gap(facts(spark, data_dir))
+
+
+def online_order_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.online_order_uplift(facts(spark, data_dir))
+
+
+def approx_popular_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_popular_underperformers(facts(spark, data_dir))
