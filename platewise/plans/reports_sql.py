@@ -31,8 +31,9 @@ def _flag(expr: str) -> str:
     return f"CASE WHEN {expr} = 'Yes' THEN TRUE WHEN {expr} = 'No' THEN FALSE END"
 
 
-# Parsed raw listings, all 17 columns.
-PARSED_LISTINGS_SQL = f"""
+def parsed_listings_sql(table: str = "listings_raw") -> str:
+    """Parsed raw listings of one delivery, all 17 columns."""
+    return f"""
 SELECT url, address, name,
        {_flag('online_order')} AS online_order,
        {_flag('book_table')} AS book_table,
@@ -40,23 +41,26 @@ SELECT url, address, name,
        votes, phone, location, rest_type, dish_liked, cuisines,
        {_lenient("replace(approx_cost, ',', '')")} AS approx_cost_for_two,
        reviews_list, menu_item, listed_in_type, listed_in_city
-FROM listings_raw
+FROM {table}
 """
 
-DEDUPE_LISTINGS_SQL = f"SELECT DISTINCT * FROM ({PARSED_LISTINGS_SQL}) p"
 
-CLEANED_LISTINGS_SQL = f"""
+def cleaned_listings_sql(table: str = "listings_raw") -> str:
+    """One delivery cleaned on its own."""
+    return f"""
 SELECT d.url, d.address, d.name, d.online_order, d.book_table, d.rate, d.votes,
        d.location, d.rest_type, d.cuisines, d.approx_cost_for_two,
        d.listed_in_type, d.listed_in_city,
        coalesce(z.zone, 'Other') AS zone,
        {_strip("split_part(d.cuisines, ',', 1)")} AS primary_cuisine
-FROM ({DEDUPE_LISTINGS_SQL}) d
+FROM (SELECT DISTINCT * FROM ({parsed_listings_sql(table)}) p) d
 LEFT JOIN zone_lookup z ON d.location = z.location
 """
 
-# Facts with natural keys; rating_t is the stored rating in integer tenths.
-LISTING_FACTS_SQL = f"""
+
+def listing_facts_sql(table: str = "listings_raw") -> str:
+    """Facts with natural keys; rating_t is the stored rating in integer tenths."""
+    return f"""
 SELECT name, location AS neighbourhood, zone,
        nullif(primary_cuisine, '') AS cuisine_name,
        rest_type AS type_name,
@@ -66,11 +70,17 @@ SELECT name, location AS neighbourhood, zone,
        CAST(round_even(approx_cost_for_two, 0) AS INTEGER) AS avg_cost_for_two,
        online_order AS online_order_flag,
        book_table AS book_table_flag
-FROM ({CLEANED_LISTINGS_SQL}) c
+FROM ({cleaned_listings_sql(table)}) c
 WHERE location IS NOT NULL AND name IS NOT NULL
 """
 
 
+PARSED_LISTINGS_SQL = parsed_listings_sql()
+DEDUPE_LISTINGS_SQL = f"SELECT DISTINCT * FROM ({PARSED_LISTINGS_SQL}) p"
+CLEANED_LISTINGS_SQL = cleaned_listings_sql()
+LISTING_FACTS_SQL = listing_facts_sql()
+
+
 def _mean_t(sum_t: str, n: str, places: int = 2) -> str:
     """Exact mean of integer tenths, rounded half away from zero, as double."""
     scale = 10 ** places
@@ -226,3 +236,141 @@ SELECT zone,
             ELSE 'Balanced' END AS market_signal
 FROM d ORDER BY zone_avg_cost DESC
 """
+
+
+# --- profiling ------------------------------------------------------------------------
+
+_RAW_COLUMNS = [
+    "url", "address", "name", "online_order", "book_table", "rate", "votes", "phone",
+    "location", "rest_type", "dish_liked", "cuisines", "approx_cost", "reviews_list",
+    "menu_item", "listed_in_type", "listed_in_city",
+]
+
+TABLE_SHAPE_SQL = """
+SELECT column_name,
+       CASE WHEN column_type = 'INTEGER' THEN 'int' ELSE 'string' END AS data_type,
+       (SELECT count(*) FROM listings_raw) AS n_rows,
+       CAST((SELECT count(*) FROM (DESCRIBE listings_raw)) AS INTEGER) AS n_columns
+FROM (DESCRIBE listings_raw)
+"""
+
+NULL_REPORT_SQL = (
+    "WITH n AS (SELECT count(*) AS rows FROM listings_raw), c AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count FROM listings_raw"
+        for c in _RAW_COLUMNS
+    )
+    + """)
+SELECT column_name, null_count,
+       CAST((1000 * null_count) // rows
+            + CASE WHEN 2 * ((1000 * null_count) % rows) > rows
+                     OR (2 * ((1000 * null_count) % rows) = rows AND ((1000 * null_count) // rows) % 2 = 1)
+                   THEN 1 ELSE 0 END AS DOUBLE) / 10 AS null_pct
+FROM c, n WHERE null_count > 0
+ORDER BY null_count DESC, column_name
+"""
+)
+
+
+def _value_counts_sql(column: str, limit: int | None) -> str:
+    cut = f"WHERE position <= {limit}" if limit else ""
+    return f"""
+SELECT * FROM (
+  SELECT '{column}' AS column_name,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, {column} ASC NULLS LAST) AS INTEGER) AS position,
+         CAST({column} AS VARCHAR) AS value, count(*) AS count
+  FROM listings_raw GROUP BY {column}) t {cut}
+"""
+
+
+RAW_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    _value_counts_sql(c, n) for c, n in [("rate", 20), ("approx_cost", 15), ("rest_type", None)]
+)
+
+DISTINCT_LOCATIONS_SQL = """
+SELECT location, count(*) OVER () AS n_values
+FROM (SELECT DISTINCT location FROM listings_raw WHERE location IS NOT NULL) l
+ORDER BY location
+"""
+
+TOP_PRIMARY_CUISINES_SQL = f"""
+SELECT {_strip("split_part(cuisines, ',', 1)")} AS primary_cuisine, count(*) AS count
+FROM listings_raw WHERE cuisines IS NOT NULL
+GROUP BY 1 ORDER BY count DESC, primary_cuisine ASC LIMIT 20
+"""
+
+DUPLICATE_COUNT_SQL = """
+SELECT (SELECT count(*) FROM listings_raw)
+     - (SELECT count(*) FROM (SELECT DISTINCT * FROM listings_raw) d) AS duplicates
+"""
+
+# --- dashboard datasets ---------------------------------------------------------------
+
+FILTER_LISTINGS_SQL = f"""
+SELECT name, neighbourhood, zone, cuisine_name, type_name, rating, votes, avg_cost_for_two,
+       online_order_flag, book_table_flag
+FROM ({LISTING_FACTS_SQL}) f
+"""
+
+RATING_BY_NEIGHBOURHOOD_SQL = f"""
+SELECT neighbourhood, zone, {_mean_t('sum(rating_t)', 'count(*)')} AS avg_rating, count(*) AS n
+FROM ({LISTING_FACTS_SQL}) f WHERE rating IS NOT NULL
+GROUP BY neighbourhood, zone ORDER BY avg_rating DESC, neighbourhood
+"""
+
+CUISINE_SCATTER_SQL = f"""
+SELECT cuisine_name, CAST(sum(votes) AS BIGINT) AS total_votes,
+       {_mean_t('sum(rating_t)', 'count(*)')} AS avg_rating, count(*) AS n
+FROM ({LISTING_FACTS_SQL}) f WHERE rating IS NOT NULL AND cuisine_name IS NOT NULL
+GROUP BY cuisine_name
+"""
+
+ONLINE_ORDER_KPIS_SQL = f"""
+SELECT online_order_flag AS flag, grouping(online_order_flag) = 1 AS is_total, count(*) AS n,
+       {_mean_t('sum(rating_t)', 'nullif(count(rating_t), 0)')} AS avg_rating,
+       {_mean_int('sum(votes)', 'nullif(count(votes), 0)')} AS avg_votes
+FROM ({LISTING_FACTS_SQL}) f
+GROUP BY ROLLUP (online_order_flag)
+"""
+
+COST_BOX_STATS_SQL = f"""
+SELECT zone, CAST(min(avg_cost_for_two) AS DOUBLE) AS min_cost,
+       quantile_cont(CAST(avg_cost_for_two AS DOUBLE), 0.25) AS q1_cost,
+       quantile_cont(CAST(avg_cost_for_two AS DOUBLE), 0.5) AS median_cost,
+       quantile_cont(CAST(avg_cost_for_two AS DOUBLE), 0.75) AS q3_cost,
+       CAST(max(avg_cost_for_two) AS DOUBLE) AS max_cost
+FROM ({LISTING_FACTS_SQL}) f WHERE avg_cost_for_two IS NOT NULL GROUP BY zone
+"""
+
+TYPE_VOLUME_SHARE_SQL = f"""
+SELECT type_name, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({LISTING_FACTS_SQL}) f WHERE type_name IS NOT NULL
+GROUP BY type_name ORDER BY n DESC, type_name
+"""
+
+TOP_DECILE_RATING_GAP_SQL = f"""
+WITH f AS ({LISTING_FACTS_SQL}),
+t AS (SELECT quantile_cont(CAST(votes AS DOUBLE), 0.9) AS threshold FROM f),
+m AS (SELECT threshold,
+             sum(rating_t) FILTER (WHERE votes > threshold) AS st, count(rating_t) FILTER (WHERE votes > threshold) AS nt,
+             sum(rating_t) AS sa, count(rating_t) AS na
+      FROM f, t GROUP BY threshold)
+SELECT threshold, st / (10.0 * nullif(nt, 0)) AS top_avg, sa / (10.0 * nullif(na, 0)) AS overall_avg,
+       (st * na - sa * nt) / (10.0 * nullif(nt, 0) * nullif(na, 0)) AS gap
+FROM m
+"""
+
+ONLINE_ORDER_UPLIFT_SQL = f"""
+WITH f AS ({LISTING_FACTS_SQL}),
+m AS (SELECT avg(votes) FILTER (WHERE online_order_flag) AS on_v,
+             avg(votes) FILTER (WHERE NOT online_order_flag) AS off_v,
+             sum(rating_t) FILTER (WHERE online_order_flag) AS on_s, count(rating_t) FILTER (WHERE online_order_flag) AS on_n,
+             sum(rating_t) FILTER (WHERE NOT online_order_flag) AS off_s, count(rating_t) FILTER (WHERE NOT online_order_flag) AS off_n
+      FROM f)
+SELECT on_v AS online_avg_votes, off_v AS offline_avg_votes,
+       CASE WHEN off_v <> 0 THEN 100 * (on_v / off_v - 1) END AS votes_uplift_pct,
+       on_s / (10.0 * nullif(on_n, 0)) AS online_avg_rating,
+       off_s / (10.0 * nullif(off_n, 0)) AS offline_avg_rating,
+       (on_s * off_n - off_s * on_n) / (10.0 * nullif(on_n, 0) * nullif(off_n, 0)) AS rating_diff
+FROM m
+"""
