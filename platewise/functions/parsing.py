@@ -24,7 +24,12 @@ WHITESPACE_CLASS = (
 # infinity, suffixes such as 4.1d and empty text do not match.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for trimming without a regex.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _col(c: Column | str) -> Column:
@@ -33,7 +38,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_whitespace(c: Column | str) -> Column:
     """Remove leading and trailing whitespace, Unicode spaces included."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
 def lenient_double(c: Column | str) -> Column:
@@ -45,7 +50,7 @@ def lenient_double(c: Column | str) -> Column:
     text = strip_whitespace(c)
     value = text.try_cast("double")
     return F.when(
-        text.rlike(NUMERAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))),
+        text.rlike(NUMERAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))),
         value,
     )
 

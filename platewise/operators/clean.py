@@ -51,13 +51,19 @@ def dedupe_listings(raw: DataFrame) -> DataFrame:
 
 
 def text_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of the given text columns, distinguishing null from any text.
+    """SHA-256 of the given columns, distinguishing null from any text.
 
-    Two rows get the same digest exactly when the columns are equal (up to
-    SHA-256 collisions), so de-duplication can compare 32 bytes instead of
-    shuffling review text that is dropped right after.
+    Each value is encoded as ``<length>:<text>`` and a null as ``-``; the
+    concatenation of these codes is unambiguous, so two rows get the same
+    digest exactly when the columns are equal (up to SHA-256 collisions).
+    De-duplication can then compare 32 bytes instead of shuffling review
+    text that is dropped right after.
     """
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256))
+    codes = []
+    for c in columns:
+        text = F.col(c).cast("string")
+        codes.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*codes), 256))
 
 
 def assign_zone(df: DataFrame, zone_lookup: DataFrame, location_col: str = "location") -> DataFrame:

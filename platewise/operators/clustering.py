@@ -113,7 +113,7 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> KMeansFit:
 
 
 def best_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42,
-                max_iter: int = 300, parallelism: int = 4) -> KMeansFit:
+                max_iter: int = 300, parallelism: int = 10) -> KMeansFit:
     """The cheapest of ``n_init`` k-means runs seeded ``seed, seed+1, ...``.
 
     Each run iterates until no centre moves (``tol=0``), so every point is
@@ -156,7 +156,7 @@ class ClusterModel:
 
 
 def cluster_neighbourhoods(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42,
-                           max_iter: int = 300, parallelism: int = 4) -> ClusterModel:
+                           max_iter: int = 300, parallelism: int = 10) -> ClusterModel:
     """k-means on standardised features; clusters numbered canonically.
 
     ``points`` are complete features (neighbourhood, zone, six features).
@@ -181,7 +181,7 @@ def cluster_neighbourhoods(points: DataFrame, k: int = 4, n_init: int = 10, seed
 
 
 def elbow_curve(points: DataFrame, k_values: range = range(2, 11), n_init: int = 10,
-                seed: int = 42, max_iter: int = 300, parallelism: int = 8) -> DataFrame:
+                seed: int = 42, max_iter: int = 300, parallelism: int = 16) -> DataFrame:
     """Least within-cluster sum of squares for each k (at most the point count)."""
     scaled = standardize_features(points)
     vectors = _vectors(scaled).select("neighbourhood", "features").cache()

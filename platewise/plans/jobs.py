@@ -8,6 +8,7 @@ writes, and returns a small DataFrame describing what it stored.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +78,19 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
     stopped run leaves no visible partial table and rerunning replaces it.
     """
     built = star.build_star(cleaned)
-    validate(built)
-    tables = built.tables()
-    wh = Warehouse(spark, warehouse_dir)
-    wh.write_load(0, {n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True)
+    # Validation and the writes read the same tables; keep them once.  Their
+    # lineage starts at the staged cleaned table and their ids depend only on
+    # the data, so a lost cached block is recomputed identically.
+    kept = star.Star(**{n: getattr(built, n).persist(StorageLevel.MEMORY_AND_DISK)
+                        for n in DIMENSION_TABLES + ["fact"]})
+    try:
+        validate(kept)
+        tables = kept.tables()
+        wh = Warehouse(spark, warehouse_dir)
+        wh.write_load(0, {n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True)
+    finally:
+        for n in DIMENSION_TABLES + ["fact"]:
+            getattr(kept, n).unpersist()
     return wh.row_counts()
 
 
