@@ -278,7 +278,7 @@ ID_COLUMNS = {
 }
 
 
-def _checks_row(table: str, checks: list[tuple[str, str | None, Column]], df: DataFrame) -> DataFrame:
+def _violation_rows(table: str, checks: list[tuple[str, str | None, Column]], df: DataFrame) -> DataFrame:
     """One aggregate pass over ``df`` giving (table, rule, column, violations)."""
     agg = df.agg(*[expr.cast("long").alias(f"c{i}") for i, (_, _, expr) in enumerate(checks)])
     stacked = F.explode(
@@ -322,7 +322,7 @@ def constraint_violations(star: Star) -> DataFrame:
             ("max_length", c, F.count_if(F.char_length(F.col(c)) > n))
             for c, n in MAX_LENGTHS[table].items()
         ]
-        parts.append(_checks_row(table, checks, df))
+        parts.append(_violation_rows(table, checks, df))
     for table, id_col in ID_COLUMNS.items():
         df = star.fact if table == FACT_TABLE else getattr(star, table)
         parts.append(
@@ -350,7 +350,7 @@ def constraint_violations(star: Star) -> DataFrame:
         ("range", "avg_cost_for_two",
          F.count_if((F.col("avg_cost_for_two") < INT_MIN) | (F.col("avg_cost_for_two") > INT_MAX))),
     ]
-    parts.append(_checks_row(FACT_TABLE, fk_checks + range_checks, marked))
+    parts.append(_violation_rows(FACT_TABLE, fk_checks + range_checks, marked))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
