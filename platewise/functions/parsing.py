@@ -41,18 +41,21 @@ def strip_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(WHITESPACE_CHARS))
 
 
+def parse_numeral(text: Column | str) -> Column:
+    """Already-stripped text as a double when it is a plain numeral, else null
+    (also null for a numeral too large for a double)."""
+    text = _col(text)
+    value = text.try_cast("double")
+    return F.when(text.rlike(NUMERAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
+
+
 def lenient_double(c: Column | str) -> Column:
     """Strip the text and parse it as a double when it is a plain numeral.
 
     Anything that is not a numeral gives null, and so does a numeral too large
     for a double, so the result never holds NaN or an infinity.
     """
-    text = strip_whitespace(c)
-    value = text.try_cast("double")
-    return F.when(
-        text.rlike(NUMERAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))),
-        value,
-    )
+    return parse_numeral(strip_whitespace(c))
 
 
 def parse_rating(c: Column | str) -> Column:

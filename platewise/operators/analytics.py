@@ -178,10 +178,10 @@ def cost_quartiles(facts: DataFrame, tiles: int = 4) -> DataFrame:
     lo = F.greatest(F.col("start"), _tile_start(tile, n, tiles))
     hi = F.least(F.col("start") + F.col("c"), _tile_start(tile + 1, n, tiles))
     counted = spans.select("zone", "name", "avg_cost_for_two", "cost_quartile", (hi - lo).alias("k"))
+    rows = expand_counts(counted, "k", keep_index=True)
     return (
-        expand_counts(counted, "k")
+        rows.orderBy("zone", "cost_quartile", "avg_cost_for_two", "name", "_chunk", "_copy")
         .select("zone", "name", F.col("avg_cost_for_two").cast("int"), "cost_quartile")
-        .orderBy("zone", "cost_quartile", "avg_cost_for_two", "name")
     )
 
 
@@ -225,7 +225,7 @@ def _underperformers(facts: DataFrame, stats: DataFrame) -> DataFrame:
         .crossJoin(F.broadcast(stats))
         .filter((F.col("votes") > F.col("_threshold")) & (F.col("rating") < F.col("_mean_rating")))
         .select("name", "neighbourhood", "zone", "votes", "rating", "avg_cost_for_two")
-        .orderBy(F.col("votes").desc(), F.col("rating").asc(), F.col("name").asc())
+        .orderBy(F.col("votes").desc(), "rating", "name", "neighbourhood", "zone", "avg_cost_for_two")
     )
 
 

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from platewise.functions.parsing import (
     parse_cost,
     parse_flag,
+    parse_numeral,
     parse_rating,
     primary_cuisine,
+    strip_whitespace,
 )
 from platewise.operators.common import broadcast_if_bounded
 from platewise.schemas import CLEANED_COLUMNS, DROPPED_TEXT_COLUMNS, RAW_COLUMNS
@@ -32,12 +34,18 @@ def parse_listing_values(raw: DataFrame) -> DataFrame:
     """Parse rating, cost and the two flags of a raw delivery in place.
 
     The cost column is renamed ``approx_cost_for_two``; all other columns keep
-    their raw text.
+    their raw text.  The rating and cost texts are stripped in one projection
+    and parsed in the next, so each stripped text is computed once per row.
     """
-    return raw.select(
+    stripped = raw.select(
+        *RAW_COLUMNS,
+        strip_whitespace(F.replace(F.col("rate"), F.lit("/5"), F.lit(""))).alias("_rate_text"),
+        strip_whitespace(F.replace(F.col("approx_cost"), F.lit(","), F.lit(""))).alias("_cost_text"),
+    )
+    return stripped.select(
         *[
-            parse_rating("rate").alias("rate") if c == "rate"
-            else parse_cost("approx_cost").alias("approx_cost_for_two") if c == "approx_cost"
+            parse_numeral("_rate_text").alias("rate") if c == "rate"
+            else parse_numeral("_cost_text").alias("approx_cost_for_two") if c == "approx_cost"
             else parse_flag(c).alias(c) if c in ("online_order", "book_table")
             else F.col(c)
             for c in RAW_COLUMNS

@@ -76,12 +76,16 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], id_col: str,
     )
 
 
-def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000,
+                  keep_index: bool = False) -> DataFrame:
     """Repeat every row ``count_col`` times and drop the count column.
 
     Counts are first cut into chunks of at most ``chunk_rows``; the chunks are
     spread over the cluster before they are expanded, so one very large count
-    becomes many tasks instead of one.
+    becomes many tasks instead of one.  With ``keep_index`` the copies keep
+    ``_chunk`` and ``_copy``, which number them deterministically; a later
+    sort can use them as trailing keys so that identical rows still split
+    across range partitions.
     """
     chunks = df.filter(F.col(count_col) > 0).withColumn(
         "_chunk",
@@ -94,5 +98,5 @@ def expand_counts(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> D
     spread = chunks.repartition(partitions, *[F.col(c) for c in chunks.columns if c != count_col])
     return (
         spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_chunk_rows"))))
-        .drop("_copy", "_chunk_rows", "_chunk", count_col)
+        .drop("_chunk_rows", count_col, *([] if keep_index else ["_copy", "_chunk"]))
     )
