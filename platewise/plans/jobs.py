@@ -103,12 +103,11 @@ def load_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return load_cleaned(spark, cleaned, root)
 
 
-def _new_members(members: DataFrame, stored: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Members whose natural key is not stored yet, numbered after the
-    largest stored id.  Keys compare exactly, a null key equal to a null."""
+def _new_members(members: DataFrame, stored: DataFrame, key: str, id_col: str, first_id: int) -> DataFrame:
+    """Members whose natural key is not stored yet, numbered from ``first_id``.
+    Keys compare exactly, a null key equal to a null."""
     fresh = members.join(stored.select(key), members[key].eqNullSafe(stored[key]), "left_anti")
-    start = stored.agg((F.coalesce(F.max(id_col), F.lit(0)) + 1).alias("_start"))
-    return assign_surrogate_keys(fresh, [key], id_col, start=start)
+    return assign_surrogate_keys(fresh, [key], id_col, start=first_id)
 
 
 _MEMBER_BUILDERS = {
@@ -138,6 +137,7 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         return wh.row_counts()
     committed = [b for b in committed if b < batch]
     stored = wh.tables(committed)
+    largest = wh.max_ids(committed)
     new_dims, all_dims = {}, {}
     for name in DIMENSION_TABLES:
         key, id_col = star.NATURAL_KEYS[name]
@@ -145,11 +145,10 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         members = _MEMBER_BUILDERS[name](cleaned)
         if name == "dim_cuisine":
             members = members.withColumn("cuisine_category", F.lit(None).cast("string"))
-        added = _new_members(members, stored[name], key, id_col)
+        added = _new_members(members, stored[name], key, id_col, largest[name] + 1)
         new_dims[name] = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
         all_dims[name] = stored[name].unionByName(new_dims[name])
-    fact_start = stored[star.FACT_TABLE].agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("_start"))
-    fact = star.build_fact(cleaned, all_dims, first_id=fact_start)
+    fact = star.build_fact(cleaned, all_dims, first_id=largest[star.FACT_TABLE] + 1)
     # Stage the batch outside the warehouse first: the plans above read the
     # stored tables, which the batch is about to be written into.
     staging = f"{warehouse_dir}/_staging/batch-{batch}"

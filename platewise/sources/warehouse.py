@@ -24,7 +24,16 @@ from platewise.schemas import DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_SCHEMAS, W
 
 BATCH = "load_batch"
 COMMITS = "_commits"
-COMMIT_SCHEMA = "load_batch int, table_name string, row_count long, committed_at timestamp"
+COMMIT_SCHEMA = "load_batch int, table_name string, row_count long, max_id long, committed_at timestamp"
+
+# Id column of each table, recorded in the commit marker as its largest value.
+ID_COLUMNS = {
+    "dim_location": "location_id",
+    "dim_restaurant": "restaurant_id",
+    "dim_cuisine": "cuisine_id",
+    "dim_restaurant_type": "rest_type_id",
+    "fact_restaurant_performance": "id",
+}
 
 
 class Warehouse:
@@ -70,6 +79,22 @@ class Warehouse:
         rows = self._stored(table).select(BATCH).distinct().collect()
         return sorted(r[0] for r in rows)
 
+    def max_ids(self, batches: list[int] | None = None) -> dict[str, int]:
+        """Largest id of each table over the given committed batches (0 if none),
+        read from the commit markers rather than from the tables."""
+        if batches is None:
+            batches = self.committed_batches()
+        out = {name: 0 for name in WAREHOUSE_TABLES}
+        if not batches:
+            return out
+        rows = (
+            self.commits().filter(F.col(BATCH).isin(batches))
+            .groupBy("table_name").agg(F.max("max_id").alias("m")).collect()
+        )
+        for r in rows:
+            out[r["table_name"]] = int(r["m"] or 0)
+        return out
+
     def unfinished_batches(self) -> list[int]:
         """Batches with rows in some table but no commit marker."""
         committed = set(self.committed_batches())
@@ -123,10 +148,13 @@ class Warehouse:
 
     def _commit(self, batch: int, tables: dict[str, DataFrame], replace_all: bool) -> None:
         counts = [
-            tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(
+            tables[name].agg(
+                F.count(F.lit(1)).alias("row_count"), F.max(ID_COLUMNS[name]).cast("long").alias("max_id")
+            ).select(
                 F.lit(batch).cast("int").alias(BATCH),
                 F.lit(name).alias("table_name"),
                 "row_count",
+                "max_id",
                 F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp").alias("committed_at"),
             )
             for name in WAREHOUSE_TABLES
@@ -144,6 +172,18 @@ class Warehouse:
         empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
         empty.write.partitionBy(BATCH).mode("overwrite").parquet(self.path(COMMITS))
 
+    def reset(self) -> None:
+        """Replace the five tables with empty typed ones; safe to repeat."""
+        self.clear_commits()
+        for name in WAREHOUSE_TABLES:
+            self.write_table_batch(name, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), 0,
+                                   replace_all=True)
+
+    def register_views(self, prefix: str = "") -> None:
+        """Register the committed tables as temporary views for ``spark.sql``."""
+        for name, df in self.tables().items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+
     def write_load(self, batch: int, dims: dict[str, DataFrame], fact: DataFrame,
                    replace_all: bool) -> None:
         """Write one load: dimensions first, then the fact, then the commit."""

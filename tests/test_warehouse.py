@@ -117,3 +117,14 @@ def test_resume_finishes_a_stopped_load(spark, sf0001, scratch_dir):
     resumed = counts(jobs.resume_load(spark, cleaned, scratch_dir + "/stopped"))
     assert resumed == expected
     assert wh.unfinished_batches() == []
+
+
+def test_reset_leaves_empty_typed_tables(spark, sf0001, scratch_dir):
+    jobs.load_star_schema(spark, sf0001, scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    wh.reset()
+    wh.reset()
+    assert set(counts(wh.row_counts()).values()) == {0}
+    wh.register_views("w_")
+    assert spark.sql("SELECT count(*) FROM w_fact_restaurant_performance").collect()[0][0] == 0
+    assert spark.table("w_dim_location").columns == ["location_id", "neighbourhood", "zone"]
