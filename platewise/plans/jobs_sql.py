@@ -67,3 +67,94 @@ g AS (
 SELECT * FROM g WHERE total_restaurants >= 10
 ORDER BY avg_rating DESC, neighbourhood ASC LIMIT 10
 """
+
+
+def _star_counts(tables: list[str]) -> str:
+    """Row counts of the five warehouse tables built from the given deliveries,
+    each delivery cleaned on its own."""
+    cleaned = " UNION ALL ".join(f"SELECT * FROM ({cleaned_listings_sql(t)}) c{i}" for i, t in enumerate(tables))
+    return f"""
+WITH c AS ({cleaned})
+SELECT 'dim_location' AS table_name, CAST(count(DISTINCT location) AS BIGINT) AS row_count FROM c
+UNION ALL SELECT 'dim_restaurant', CAST((SELECT count(*) FROM (SELECT DISTINCT name FROM c) n) AS BIGINT)
+UNION ALL SELECT 'dim_cuisine', CAST(count(DISTINCT nullif(primary_cuisine, '')) AS BIGINT) FROM c
+UNION ALL SELECT 'dim_restaurant_type', CAST(count(DISTINCT rest_type) AS BIGINT) FROM c
+UNION ALL SELECT 'fact_restaurant_performance',
+          CAST(count(*) FILTER (WHERE location IS NOT NULL AND name IS NOT NULL) AS BIGINT) FROM c
+"""
+
+
+# Row counts after one load of listings_raw (also what a resumed load and a
+# streamed load of the same rows end with).
+LOAD_STAR_COUNTS_SQL = _star_counts(["listings_raw"])
+
+# Row counts after listing_refresh is appended to a load of listings_raw.
+APPEND_STAR_COUNTS_SQL = _star_counts(["listings_raw", "listing_refresh"])
+
+# Violations of the star built from listings_raw.  Its ids are distinct and
+# every fact key points at a member by construction, so key rules count 0;
+# the other rules are counted over the members and facts.
+CONSTRAINT_VIOLATIONS_SQL = f"""
+WITH c AS ({_CLEANED}),
+loc AS (SELECT DISTINCT location AS neighbourhood, zone FROM c WHERE location IS NOT NULL),
+rest AS (SELECT DISTINCT name FROM c),
+cui AS (SELECT DISTINCT nullif(primary_cuisine, '') AS cuisine_name FROM c WHERE nullif(primary_cuisine, '') IS NOT NULL),
+typ AS (SELECT DISTINCT rest_type AS type_name FROM c WHERE rest_type IS NOT NULL),
+f AS (SELECT round(rate, 1) AS rating, votes, round_even(approx_cost_for_two, 0) AS cost
+      FROM c WHERE location IS NOT NULL AND name IS NOT NULL),
+v AS (
+  SELECT 'dim_location' AS table_name, 'not_null' AS rule, 'neighbourhood' AS column_name,
+         (SELECT count(*) FROM loc WHERE neighbourhood IS NULL) AS violations
+  UNION ALL SELECT 'dim_location', 'not_null', 'zone', (SELECT count(*) FROM loc WHERE zone IS NULL)
+  UNION ALL SELECT 'dim_location', 'max_length', 'neighbourhood', (SELECT count(*) FROM loc WHERE length(neighbourhood) > 100)
+  UNION ALL SELECT 'dim_location', 'max_length', 'zone', (SELECT count(*) FROM loc WHERE length(zone) > 50)
+  UNION ALL SELECT 'dim_location', 'primary_key', 'location_id', 0
+  UNION ALL SELECT 'dim_restaurant', 'not_null', 'name', (SELECT count(*) FROM rest WHERE name IS NULL)
+  UNION ALL SELECT 'dim_restaurant', 'max_length', 'name', (SELECT count(*) FROM rest WHERE length(name) > 255)
+  UNION ALL SELECT 'dim_restaurant', 'primary_key', 'restaurant_id', 0
+  UNION ALL SELECT 'dim_cuisine', 'not_null', 'cuisine_name', 0
+  UNION ALL SELECT 'dim_cuisine', 'max_length', 'cuisine_name', (SELECT count(*) FROM cui WHERE length(cuisine_name) > 100)
+  UNION ALL SELECT 'dim_cuisine', 'max_length', 'cuisine_category', 0
+  UNION ALL SELECT 'dim_cuisine', 'primary_key', 'cuisine_id', 0
+  UNION ALL SELECT 'dim_restaurant_type', 'not_null', 'type_name', 0
+  UNION ALL SELECT 'dim_restaurant_type', 'max_length', 'type_name', (SELECT count(*) FROM typ WHERE length(type_name) > 100)
+  UNION ALL SELECT 'dim_restaurant_type', 'primary_key', 'rest_type_id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'primary_key', 'id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'foreign_key', 'location_id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'foreign_key', 'restaurant_id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'foreign_key', 'cuisine_id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'foreign_key', 'rest_type_id', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'range', 'rating', (SELECT count(*) FROM f WHERE abs(rating) > 99.9)
+  UNION ALL SELECT 'fact_restaurant_performance', 'range', 'votes', 0
+  UNION ALL SELECT 'fact_restaurant_performance', 'range', 'avg_cost_for_two',
+            (SELECT count(*) FROM f WHERE cost > 2147483647 OR cost < -2147483648))
+SELECT table_name, rule, column_name, CAST(violations AS BIGINT) AS violations FROM v
+"""
+
+_TOKENS = ", ".join(f"'{t}'" for t in ["", "NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "-nan", "<NA>", "#N/A"])
+
+
+def _tokens_null(column: str) -> str:
+    return f"CASE WHEN {column} IN ({_TOKENS}) THEN NULL ELSE {column} END AS {column}"
+
+
+_RAW_TEXT = ["url", "address", "name", "online_order", "book_table", "rate", "phone", "location", "rest_type",
+             "dish_liked", "cuisines", "approx_cost", "reviews_list", "menu_item", "listed_in_type", "listed_in_city"]
+
+# The raw listings as read back from their CSV export: missing tokens are null.
+READ_LISTINGS_CSV_SQL = "SELECT " + ", ".join(
+    "votes" if c == "votes" else _tokens_null(c)
+    for c in ["url", "address", "name", "online_order", "book_table", "rate", "votes", "phone", "location",
+              "rest_type", "dish_liked", "cuisines", "approx_cost", "reviews_list", "menu_item",
+              "listed_in_type", "listed_in_city"]
+) + " FROM listings_raw"
+
+_CLEAN_TEXT = ["url", "address", "name", "location", "rest_type", "cuisines", "listed_in_type",
+               "listed_in_city", "zone", "primary_cuisine"]
+
+# The cleaned listings as read back from their CSV export.
+WRITE_CLEAN_CSV_SQL = "SELECT " + ", ".join(
+    _tokens_null(c) if c in _CLEAN_TEXT else c
+    for c in ["url", "address", "name", "online_order", "book_table", "rate", "votes", "location", "rest_type",
+              "cuisines", "approx_cost_for_two", "listed_in_type", "listed_in_city", "zone", "primary_cuisine"]
+) + f" FROM ({_CLEANED}) c"

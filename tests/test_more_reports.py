@@ -37,3 +37,21 @@ CASES = [
 def test_against_reference_sql(spark, request, folder, job, sql, ordered):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+STORED = [
+    (jobs.load_star_schema, jobs_sql.LOAD_STAR_COUNTS_SQL),
+    (jobs.append_listing_batch, jobs_sql.APPEND_STAR_COUNTS_SQL),
+    (jobs.write_clean_csv, jobs_sql.WRITE_CLEAN_CSV_SQL),
+    (reports.constraint_violations, jobs_sql.CONSTRAINT_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", STORED, ids=[c[0].__name__ for c in STORED])
+def test_stored_jobs_against_reference_sql(spark, sf001, job, sql):
+    assert_same_rows(job(spark, sf001), sf001, sql)
+
+
+def test_constraint_violations_on_odd_data(spark, odd_dir):
+    got = assert_same_rows(reports.constraint_violations(spark, odd_dir), odd_dir, jobs_sql.CONSTRAINT_VIOLATIONS_SQL)
+    assert any(r[1] == "not_null" and r[3] > 0 for r in got)
