@@ -119,7 +119,20 @@ class Warehouse:
         return {name: self.table(name, batches) for name in WAREHOUSE_TABLES}
 
     def row_counts(self) -> DataFrame:
-        """(table_name, row_count) of the committed tables."""
+        """(table_name, row_count) of the committed tables, summed from the
+        commit markers, so no table is scanned."""
+        batches = self.committed_batches()
+        recorded = (
+            self.commits().filter(F.col(BATCH).isin(batches))
+            .groupBy("table_name").agg(F.sum("row_count").cast("long").alias("row_count"))
+        )
+        names = self.spark.createDataFrame([(n,) for n in WAREHOUSE_TABLES], "table_name string")
+        return names.join(recorded, "table_name", "left").select(
+            "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
+        )
+
+    def scanned_row_counts(self) -> DataFrame:
+        """(table_name, row_count) counted from the committed table data."""
         batches = self.committed_batches()
         parts = [
             self.table(name, batches).agg(F.count(F.lit(1)).alias("row_count"))

@@ -128,3 +128,9 @@ def test_reset_leaves_empty_typed_tables(spark, sf0001, scratch_dir):
     wh.register_views("w_")
     assert spark.sql("SELECT count(*) FROM w_fact_restaurant_performance").collect()[0][0] == 0
     assert spark.table("w_dim_location").columns == ["location_id", "neighbourhood", "zone"]
+
+
+def test_recorded_counts_equal_scanned_counts(spark, sf0001, scratch_dir):
+    jobs.append_listing_batch(spark, sf0001, scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    assert counts(wh.row_counts()) == counts(wh.scanned_row_counts())
