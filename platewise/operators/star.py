@@ -297,44 +297,30 @@ def _violation_rows(table: str, checks: list[tuple[str, str | None, Column]], df
     return agg.select(stacked.alias("v")).select("v.*")
 
 
-def _duplicate_key_violations(df: DataFrame, id_col: str) -> DataFrame:
+def _key_violations(id_col: str) -> Column:
     """Rows with a null id plus rows beyond the first of each repeated id."""
-    per_id = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("n"))
-    return per_id.agg(
-        F.coalesce(
-            F.sum(F.when(F.col(id_col).isNull(), F.col("n")).otherwise(F.col("n") - 1)), F.lit(0)
-        ).cast("long").alias("violations")
-    )
+    return F.count(F.lit(1)) - F.count_distinct(F.col(id_col))
 
 
 def constraint_violations(star: Star) -> DataFrame:
     """Breaches of keys, NOT NULL, lengths and ranges, zeros included.
 
-    One row per (table_name, rule, column_name).  Dimension checks are one
-    aggregate each; the fact's foreign keys are checked with one pass of left
-    joins against the dimension ids.
+    One row per (table_name, rule, column_name).  Each table is checked in a
+    single aggregate pass; the fact's foreign keys are checked in the same
+    pass after left joins against the dimension ids.
     """
     parts = []
     for table in DIMENSION_TABLES:
         df = getattr(star, table)
-        checks = [("not_null", c, F.count_if(F.col(c).isNull())) for c in NOT_NULL[table]]
+        id_col = ID_COLUMNS[table]
+        checks = [("primary_key", id_col, _key_violations(id_col))]
+        checks += [("not_null", c, F.count_if(F.col(c).isNull())) for c in NOT_NULL[table]]
         checks += [
             ("max_length", c, F.count_if(F.char_length(F.col(c)) > n))
             for c, n in MAX_LENGTHS[table].items()
         ]
         parts.append(_violation_rows(table, checks, df))
-    for table, id_col in ID_COLUMNS.items():
-        df = star.fact if table == FACT_TABLE else getattr(star, table)
-        parts.append(
-            _duplicate_key_violations(df, id_col).select(
-                F.lit(table).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.lit(id_col).alias("column_name"),
-                "violations",
-            )
-        )
-    fact = star.fact
-    marked = fact
+    marked = star.fact
     fk_checks = []
     for dim, (_, id_col) in NATURAL_KEYS.items():
         members = getattr(star, dim).select(F.col(id_col).alias(f"_m_{id_col}")).distinct()
@@ -350,7 +336,8 @@ def constraint_violations(star: Star) -> DataFrame:
         ("range", "avg_cost_for_two",
          F.count_if((F.col("avg_cost_for_two") < INT_MIN) | (F.col("avg_cost_for_two") > INT_MAX))),
     ]
-    parts.append(_violation_rows(FACT_TABLE, fk_checks + range_checks, marked))
+    key_check = [("primary_key", "id", _key_violations("id"))]
+    parts.append(_violation_rows(FACT_TABLE, key_check + fk_checks + range_checks, marked))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
