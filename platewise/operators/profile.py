@@ -66,18 +66,22 @@ VALUE_COUNT_LIMITS = {"rate": 20, "approx_cost": 15, "rest_type": None}
 
 def value_counts(df: DataFrame, column: str, limit: int | None = None) -> DataFrame:
     """Frequencies of one column, null counted as a value, most frequent first
-    (ties by value, null last), numbered from 1 and cut at ``limit``."""
+    (ties by value, null last), numbered from 1 and cut at ``limit``.
+
+    With a limit, a distributed top-``limit`` runs first and only those rows
+    are numbered; without one, the numbering window sees one row per
+    distinct value (a categorical column's vocabulary), never the raw rows.
+    """
     counted = df.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
-    order = Window.orderBy(F.col("count").desc(), F.col(column).asc_nulls_last())
-    ranked = counted.select(
+    order = [F.col("count").desc(), F.col(column).asc_nulls_last()]
+    if limit is not None:
+        counted = counted.orderBy(*order).limit(limit)
+    return counted.select(
         F.lit(column).alias("column_name"),
-        F.row_number().over(order).alias("position"),
+        F.row_number().over(Window.orderBy(*order)).alias("position"),
         F.col(column).cast("string").alias("value"),
         "count",
     )
-    if limit is not None:
-        ranked = ranked.filter(F.col("position") <= limit)
-    return ranked
 
 
 def raw_value_counts(df: DataFrame, limits: dict[str, int | None] | None = None) -> DataFrame:
