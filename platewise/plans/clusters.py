@@ -1,7 +1,7 @@
 """Neighbourhood clustering jobs over a delivery folder.
 
-The complete feature table is materialised once with ``checkpoint()`` in the
-session's shared checkpoint folder, so the many small k-means jobs never
+The complete feature table is written once as Parquet under the session's
+shared checkpoint folder, so the many small k-means jobs never
 recompute the aggregation over all listings, and a lost executor costs a
 re-read rather than a re-aggregation.
 """
@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import clustering, dashboard
-from platewise.plans.inputs import facts
+from platewise.plans.inputs import facts, stage
 from platewise.schemas import FEATURE_COLUMNS
-from platewise.session import checkpoint_root, new_work_dir
+from platewise.session import new_work_dir
 from platewise.sources.tables import read_cluster_names
 
 
@@ -23,9 +23,8 @@ def features(spark: SparkSession, data_dir: str, delivery: str = "listings_raw")
 
 
 def points(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
-    """Complete features of a delivery, materialised in the checkpoint folder."""
-    checkpoint_root(spark)
-    return clustering.complete_features(features(spark, data_dir, delivery)).checkpoint()
+    """Complete features of a delivery, written once to the checkpoint folder."""
+    return stage(spark, clustering.complete_features(features(spark, data_dir, delivery)), "features")
 
 
 def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from platewise.operators import analytics, clean, clustering, dashboard, profile, star
 from platewise.operators.common import assign_surrogate_keys
-from platewise.plans.inputs import raw_listings
+from platewise.plans.inputs import raw_listings, stage
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
-from platewise.session import checkpoint_root, new_work_dir
+from platewise.session import new_work_dir
 from platewise.sources import files
 from platewise.sources.tables import read_zone_lookup
 from platewise.sources.warehouse import Warehouse
@@ -197,9 +197,8 @@ def resume_load(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every raw listing went: raw, repeated, cleaned, dropped, loaded."""
-    checkpoint_root(spark)
     raw = raw_listings(spark, data_dir)
-    cleaned = clean.clean_listings(raw, read_zone_lookup(spark, data_dir)).checkpoint()
+    cleaned = stage(spark, clean.clean_listings(raw, read_zone_lookup(spark, data_dir)), "reconciliation")
     located = F.col("location").isNotNull()
     rows = cleaned.agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
@@ -225,10 +224,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_member_changes(spark: SparkSession, data_dir: str, delivery: str = "listing_refresh") -> DataFrame:
     """Dimension members a later delivery would add, with its facts carrying each."""
-    checkpoint_root(spark)
     lookup = read_zone_lookup(spark, data_dir)
     first = clean.clean_listings(raw_listings(spark, data_dir), lookup)
-    later = clean.clean_listings(raw_listings(spark, data_dir, delivery), lookup).checkpoint()
+    later = stage(spark, clean.clean_listings(raw_listings(spark, data_dir, delivery), lookup), "refresh")
     later_facts = star.listing_facts(later)
     parts = []
     for name in DIMENSION_TABLES:

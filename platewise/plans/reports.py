@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators import analytics, clean, dashboard, profile, star
-from platewise.plans.inputs import cleaned_listings, facts, raw_listings
+from platewise.plans.inputs import cleaned_listings, facts, raw_listings, stage
 from platewise.sources.tables import read_zone_lookup
 
 # --- parsing and cleaning --------------------------------------------------------------
@@ -85,15 +85,22 @@ def dim_restaurant_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_restaurant_type(cleaned_listings(spark, data_dir))
 
 
+def _checkpointed_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows (with their text digest) written once to the shared
+    checkpoint folder.  The star reads them five times with different
+    filters, which would otherwise repeat the de-duplication five times."""
+    return stage(spark, cleaned_listings(spark, data_dir, keep_digest=True), "cleaned")
+
+
 def fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table keyed to the four dimensions, in warehouse types."""
-    built = star.build_star(cleaned_listings(spark, data_dir, keep_digest=True))
+    built = star.build_star(_checkpointed_cleaned(spark, data_dir))
     return built.tables()["fact_restaurant_performance"]
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, NOT NULL, length and range breaches of the star built from the delivery."""
-    built = star.build_star(cleaned_listings(spark, data_dir, keep_digest=True))
+    built = star.build_star(_checkpointed_cleaned(spark, data_dir))
     return star.constraint_violations(built)
 
 

@@ -234,7 +234,7 @@ SELECT zone,
        CASE WHEN sz_c * nc > sc_c * nz AND dr < 0 THEN 'High Cost, Low Quality ⚠️'
             WHEN sz_c * nc < sc_c * nz AND dr > 0 THEN 'Low Cost, High Quality ✅'
             ELSE 'Balanced' END AS market_signal
-FROM d ORDER BY zone_avg_cost DESC
+FROM d ORDER BY zone_avg_cost DESC, zone
 """
 
 
