@@ -106,6 +106,14 @@ def clean_listings(raw: DataFrame, zone_lookup: DataFrame, keep_digest: bool = F
     return finish_cleaning(parsed.dropDuplicates(), zone_lookup, keep_digest)
 
 
+def tidy_columns(df: DataFrame) -> DataFrame:
+    """Rename the raw cost column to ``approx_cost_for_two`` and drop the
+    free-text columns (phone, reviews, menu, liked dishes) where present."""
+    if "approx_cost" in df.columns and "approx_cost_for_two" not in df.columns:
+        df = df.withColumnRenamed("approx_cost", "approx_cost_for_two")
+    return df.drop(*[c for c in DROPPED_TEXT_COLUMNS if c in df.columns])
+
+
 def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame, keep_digest: bool = False) -> DataFrame:
     """Zone, primary cuisine and the final columns of de-duplicated parsed rows.
 
@@ -116,7 +124,7 @@ def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame, keep_diges
     if DIGEST_COLUMN not in rows.columns:
         rows = rows.withColumn(DIGEST_COLUMN, text_digest(DROPPED_TEXT_COLUMNS))
     zoned = assign_zone(rows, zone_lookup)
-    out = zoned.withColumn("primary_cuisine", primary_cuisine("cuisines"))
+    out = tidy_columns(zoned.withColumn("primary_cuisine", primary_cuisine("cuisines")))
     columns = CLEANED_COLUMNS + ([DIGEST_COLUMN] if keep_digest else [])
     return out.select(*columns)
 
