@@ -78,11 +78,12 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
     stopped run leaves no visible partial table and rerunning replaces it.
     """
     built = star.build_star(cleaned)
-    # Validation and the writes read the same tables; keep them once.  Their
-    # lineage starts at the staged cleaned table and their ids depend only on
-    # the data, so a lost cached block is recomputed identically.
-    kept = star.Star(**{n: getattr(built, n).persist(StorageLevel.MEMORY_AND_DISK)
-                        for n in DIMENSION_TABLES + ["fact"]})
+    # Validation and the writes read the same tables; keep them once.  The
+    # dimensions are kept before the fact is planned, so the fact's plan reads
+    # them from the cache.  Lineage starts at the staged cleaned table and ids
+    # depend only on the data, so a lost cached block is recomputed identically.
+    dims = {n: getattr(built, n).persist(StorageLevel.MEMORY_AND_DISK) for n in DIMENSION_TABLES}
+    kept = star.Star(fact=star.build_fact(cleaned, dims).persist(StorageLevel.MEMORY_AND_DISK), **dims)
     try:
         validate(kept)
         tables = kept.tables()

@@ -92,16 +92,24 @@ def _checkpointed_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(spark, cleaned_listings(spark, data_dir, keep_digest=True), "cleaned")
 
 
+def _staged_star(spark: SparkSession, data_dir: str) -> star.Star:
+    """The star of a delivery with its dimensions written out first, so the
+    fact's plan reads four small stored tables instead of embedding the four
+    dimension plans."""
+    cleaned = _checkpointed_cleaned(spark, data_dir)
+    built = star.build_star(cleaned)
+    dims = {name: stage(spark, df, name) for name, df in built.dimensions().items()}
+    return star.Star(fact=star.build_fact(cleaned, dims), **dims)
+
+
 def fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table keyed to the four dimensions, in warehouse types."""
-    built = star.build_star(_checkpointed_cleaned(spark, data_dir))
-    return built.tables()["fact_restaurant_performance"]
+    return _staged_star(spark, data_dir).tables()["fact_restaurant_performance"]
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, NOT NULL, length and range breaches of the star built from the delivery."""
-    built = star.build_star(_checkpointed_cleaned(spark, data_dir))
-    return star.constraint_violations(built)
+    return star.constraint_violations(_staged_star(spark, data_dir))
 
 
 # --- the seven reports ---------------------------------------------------------------
