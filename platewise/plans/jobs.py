@@ -262,6 +262,12 @@ def top_neighbourhoods_after_refresh(spark: SparkSession, data_dir: str) -> Data
     return analytics.top_neighbourhoods(facts_after_refresh(spark, data_dir))
 
 
+def cuisine_rankings_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuisine popularity and quality ranks once the later delivery is appended,
+    so new cuisines and re-sent listings show in the ranking."""
+    return analytics.cuisine_rankings(facts_after_refresh(spark, data_dir))
+
+
 # --- whole runs ----------------------------------------------------------------------
 
 

@@ -25,6 +25,7 @@ CASES = [
     (jobs.load_reconciliation, jobs_sql.LOAD_RECONCILIATION_SQL, False),
     (jobs.refresh_member_changes, jobs_sql.REFRESH_MEMBER_CHANGES_SQL, True),
     (jobs.top_neighbourhoods_after_refresh, jobs_sql.TOP_NEIGHBOURHOODS_AFTER_REFRESH_SQL, True),
+    (jobs.cuisine_rankings_after_refresh, jobs_sql.CUISINE_RANKINGS_AFTER_REFRESH_SQL, True),
     (clusters.neighbourhood_features, clusters_sql.NEIGHBOURHOOD_FEATURES_SQL, True),
     (clusters.complete_features, clusters_sql.COMPLETE_FEATURES_SQL, False),
     (clusters.standardize_features, clusters_sql.STANDARDIZE_FEATURES_SQL, False),
