@@ -120,23 +120,22 @@ _MEMBER_BUILDERS = {
 
 
 def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
-                   batch: int | None = None) -> DataFrame:
+                   source: str | None = None) -> DataFrame:
     """Append one cleaned delivery to the warehouse; return row counts.
 
     Dimensions gain only natural keys they lack, numbered above the current
     maximum; existing members keep their ids.  Every fact of the delivery is
     added, even one equal to a stored fact.  The load gets the next batch
-    number, or ``batch`` when given (a stream passes its micro-batch id): a
-    batch already committed is skipped, and a rerun of an unfinished batch
-    overwrites just that batch, so replays never store anything twice.
+    number; a rerun of an unfinished load takes the same number and overwrites
+    just that batch.  A load tagged ``source`` (a stream passes its
+    checkpoint and micro-batch id) that has already committed is skipped, so
+    replays never store anything twice.
     """
     wh = Warehouse(spark, warehouse_dir)
-    committed = wh.committed_batches()
-    if batch is None:
-        batch = max(committed) + 1 if committed else 0
-    elif batch in committed:
+    if source is not None and wh.has_source(source):
         return wh.row_counts()
-    committed = [b for b in committed if b < batch]
+    committed = wh.committed_batches()
+    batch = max(committed) + 1 if committed else 0
     stored = wh.tables(committed)
     largest = wh.max_ids(committed)
     new_dims, all_dims = {}, {}
@@ -158,7 +157,8 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
     checked = {n: stored[n].unionByName(staged_dims[n]) for n in DIMENSION_TABLES}
     validate(star.Star(fact=staged_fact, **checked))
     narrow = star.Star(fact=staged_fact, **staged_dims).tables()
-    wh.write_load(batch, {n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE], replace_all=False)
+    wh.write_load(batch, {n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE],
+                  replace_all=False, source=source)
     return wh.row_counts()
 
 

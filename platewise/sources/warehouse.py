@@ -24,7 +24,9 @@ from platewise.schemas import DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_SCHEMAS, W
 
 BATCH = "load_batch"
 COMMITS = "_commits"
-COMMIT_SCHEMA = "load_batch int, table_name string, row_count long, max_id long, committed_at timestamp"
+COMMIT_SCHEMA = (
+    "load_batch int, table_name string, row_count long, max_id long, source string, committed_at timestamp"
+)
 
 # Id column of each table, recorded in the commit marker as its largest value.
 ID_COLUMNS = {
@@ -95,6 +97,10 @@ class Warehouse:
             out[r["table_name"]] = int(r["m"] or 0)
         return out
 
+    def has_source(self, source: str) -> bool:
+        """Whether a load tagged ``source`` has committed."""
+        return self.commits().filter(F.col("source") == source).limit(1).count() > 0
+
     def unfinished_batches(self) -> list[int]:
         """Batches with rows in some table but no commit marker."""
         committed = set(self.committed_batches())
@@ -159,7 +165,8 @@ class Warehouse:
                 self.path(table)
             )
 
-    def _commit(self, batch: int, tables: dict[str, DataFrame], replace_all: bool) -> None:
+    def _commit(self, batch: int, tables: dict[str, DataFrame], replace_all: bool,
+                source: str | None = None) -> None:
         counts = [
             tables[name].agg(
                 F.count(F.lit(1)).alias("row_count"), F.max(ID_COLUMNS[name]).cast("long").alias("max_id")
@@ -168,6 +175,7 @@ class Warehouse:
                 F.lit(name).alias("table_name"),
                 "row_count",
                 "max_id",
+                F.lit(source).cast("string").alias("source"),
                 F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp").alias("committed_at"),
             )
             for name in WAREHOUSE_TABLES
@@ -198,8 +206,9 @@ class Warehouse:
             df.createOrReplaceTempView(f"{prefix}{name}")
 
     def write_load(self, batch: int, dims: dict[str, DataFrame], fact: DataFrame,
-                   replace_all: bool) -> None:
-        """Write one load: dimensions first, then the fact, then the commit."""
+                   replace_all: bool, source: str | None = None) -> None:
+        """Write one load: dimensions first, then the fact, then the commit,
+        tagged with ``source`` when given."""
         if replace_all:
             self.clear_commits()
         written = {}
@@ -208,4 +217,4 @@ class Warehouse:
             written[name] = self._stored(name).filter(F.col(BATCH) == batch)
         self.write_table_batch(FACT_TABLE, fact, batch, replace_all)
         written[FACT_TABLE] = self._stored(FACT_TABLE).filter(F.col(BATCH) == batch)
-        self._commit(batch, written, replace_all)
+        self._commit(batch, written, replace_all, source)

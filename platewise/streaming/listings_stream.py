@@ -9,8 +9,8 @@ neither loses nor repeats rows:
 * the cleaned table is a file sink (exactly-once through its commit log);
 * running aggregates use complete mode and overwrite their table in
   ``foreachBatch``, which a replayed batch simply rewrites;
-* warehouse appends pass the micro-batch id as the warehouse batch number,
-  and a batch the warehouse has already committed is skipped.
+* warehouse appends tag their commit with the checkpoint and micro-batch id,
+  and a micro-batch the warehouse has already committed is skipped.
 
 Each function runs its query until every available file is processed
 (``availableNow``) and returns the resulting table.  With a continuous
@@ -115,7 +115,8 @@ def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
     def load(batch: DataFrame, batch_id: int) -> None:
         staged = f"{warehouse_dir}/_staging/stream-{batch_id}"
         clean.finish_cleaning(batch, zone_lookup, keep_digest=True).write.mode("overwrite").parquet(staged)
-        jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir, batch=batch_id)
+        jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
+                            source=f"{checkpoint_dir}#{batch_id}")
 
     query = (
         distinct_rows.writeStream.foreachBatch(load)

@@ -50,3 +50,23 @@ def test_stream_aggregates_and_star_match_batch(spark, sf0001, scratch_dir):
         scratch_dir + "/wh", scratch_dir + "/ck2")
     batch_counts = jobs.load_star_schema(spark, sf0001, scratch_dir + "/wh-batch")
     assert {tuple(r) for r in star_counts.collect()} == {tuple(r) for r in batch_counts.collect()}
+
+
+def test_stream_append_after_other_loads_and_replay(spark, sf0001, scratch_dir):
+    """A stream feeding a warehouse that already holds a load must not skip its
+    first micro-batches, and replaying a committed micro-batch adds nothing."""
+    raw = read_listings(spark, sf0001)
+    lookup = read_zone_lookup(spark, sf0001)
+    root = scratch_dir + "/wh"
+    loaded = {tuple(r) for r in jobs.load_star_schema(spark, sf0001, root).collect()}
+    inbox = scratch_dir + "/inbox"
+    land(spark, raw, inbox, "part=1")
+    stream = listings_stream.raw_listing_stream(spark, inbox)
+    after = dict(tuple(r) for r in listings_stream.run_star_append(spark, stream, lookup, root, scratch_dir + "/ck").collect())
+    before = dict(loaded)
+    assert after["fact_restaurant_performance"] == 2 * before["fact_restaurant_performance"]
+    for name in ("dim_location", "dim_restaurant", "dim_cuisine", "dim_restaurant_type"):
+        assert after[name] == before[name]
+    cleaned = clean.clean_listings(raw, lookup, keep_digest=True)
+    again = dict(tuple(r) for r in jobs.append_cleaned(spark, cleaned, root, source=scratch_dir + "/ck#0").collect())
+    assert again == after
