@@ -15,15 +15,46 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 100_000
 
 
+_BOUNDED: dict[tuple, bool] = {}
+
+
+def _file_state(df: DataFrame) -> tuple | None:
+    """(path, size, modification time) of every input file, or None when the
+    plan does not read files only."""
+    paths = df.inputFiles()
+    if not paths:
+        return None
+    jvm = df.sparkSession.sparkContext._jvm
+    conf = df.sparkSession.sparkContext._jsc.hadoopConfiguration()
+    state = []
+    for p in sorted(paths):
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        state.append((p, status.getLen(), status.getModificationTime()))
+    return tuple(state)
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows.  A larger table is returned
     unmarked, so the join falls back to a shuffle (or to the adaptive
-    planner's own runtime choice).
+    planner's own runtime choice).  For a plan over files the answer is kept
+    for the session, keyed by the plan and the files' sizes and modification
+    times, so an unchanged lookup is counted once.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    try:
+        files = _file_state(df)
+    except Exception:
+        files = None
+    key = (df.semanticHash(), files, max_rows) if files is not None else None
+    if key is not None and key in _BOUNDED:
+        bounded = _BOUNDED[key]
+    else:
+        bounded = df.limit(max_rows + 1).count() <= max_rows
+        if key is not None:
+            _BOUNDED[key] = bounded
+    return F.broadcast(df) if bounded else df
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
