@@ -74,6 +74,23 @@ def text_digest(columns: list[str]) -> F.Column:
     return F.unhex(F.sha2(F.concat(*codes), 256))
 
 
+def dropped_text_key() -> F.Column:
+    """A compact stand-in for the four free-text columns in de-duplication.
+
+    The short columns (phone, liked dishes) are kept as they are; the long
+    ones (review list, menu) are replaced by their SHA-256, which is null for
+    null text.  Two rows get equal keys exactly when the four columns are
+    equal (up to SHA-256 collisions), so de-duplication shuffles a few dozen
+    bytes instead of the review text that is dropped right after.
+    """
+    return F.struct(
+        F.col("phone"),
+        F.col("dish_liked"),
+        F.unhex(F.sha2(F.col("reviews_list"), 256)).alias("reviews_sha256"),
+        F.unhex(F.sha2(F.col("menu_item"), 256)).alias("menu_sha256"),
+    )
+
+
 def assign_zone(df: DataFrame, zone_lookup: DataFrame, location_col: str = "location") -> DataFrame:
     """Add ``zone``: the lookup's zone for an exact key match, else ``Other``.
 
@@ -95,14 +112,12 @@ def assign_zone(df: DataFrame, zone_lookup: DataFrame, location_col: str = "loca
 def clean_listings(raw: DataFrame, zone_lookup: DataFrame, keep_digest: bool = False) -> DataFrame:
     """Typed, de-duplicated, zone-tagged listings (the cleaned table).
 
-    With ``keep_digest`` the result also carries ``_text_digest``, the digest
-    of the dropped text columns; cleaned rows are distinct once it is
-    included, which later steps use to number rows without skew.
+    With ``keep_digest`` the result also carries ``_text_digest``, the
+    ``dropped_text_key`` of the dropped text columns; cleaned rows are distinct
+    once it is included, which later steps use to number rows without skew.
     """
     kept = [c for c in PARSED_COLUMNS if c not in DROPPED_TEXT_COLUMNS]
-    parsed = parse_listing_values(raw).select(
-        *kept, text_digest(DROPPED_TEXT_COLUMNS).alias(DIGEST_COLUMN)
-    )
+    parsed = parse_listing_values(raw).select(*kept, dropped_text_key().alias(DIGEST_COLUMN))
     return finish_cleaning(parsed.dropDuplicates(), zone_lookup, keep_digest)
 
 
@@ -122,7 +137,7 @@ def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame, keep_diges
     """
     rows = distinct_rows
     if DIGEST_COLUMN not in rows.columns:
-        rows = rows.withColumn(DIGEST_COLUMN, text_digest(DROPPED_TEXT_COLUMNS))
+        rows = rows.withColumn(DIGEST_COLUMN, dropped_text_key())
     zoned = assign_zone(rows, zone_lookup)
     out = tidy_columns(zoned.withColumn("primary_cuisine", primary_cuisine("cuisines")))
     columns = CLEANED_COLUMNS + ([DIGEST_COLUMN] if keep_digest else [])
