@@ -138,7 +138,11 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
     batch = max(committed) + 1 if committed else 0
     stored = wh.tables(committed)
     largest = wh.max_ids(committed)
-    new_dims, all_dims = {}, {}
+    # New members and facts are staged outside the warehouse before anything
+    # is written into it: their plans read the stored tables, which the batch
+    # is about to be written into.
+    staging = f"{warehouse_dir}/_staging/batch-{batch}"
+    new_dims = {}
     for name in DIMENSION_TABLES:
         key, id_col = star.NATURAL_KEYS[name]
         schema = WAREHOUSE_SCHEMAS[name]
@@ -146,17 +150,13 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         if name == "dim_cuisine":
             members = members.withColumn("cuisine_category", F.lit(None).cast("string"))
         added = _new_members(members, stored[name], key, id_col, largest[name] + 1)
-        new_dims[name] = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        all_dims[name] = stored[name].unionByName(new_dims[name])
+        typed = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        new_dims[name] = _stage(spark, typed, f"{staging}/{name}")
+    all_dims = {n: stored[n].unionByName(new_dims[n]) for n in DIMENSION_TABLES}
     fact = star.build_fact(cleaned, all_dims, first_id=largest[star.FACT_TABLE] + 1)
-    # Stage the batch outside the warehouse first: the plans above read the
-    # stored tables, which the batch is about to be written into.
-    staging = f"{warehouse_dir}/_staging/batch-{batch}"
-    staged_dims = {n: _stage(spark, new_dims[n], f"{staging}/{n}") for n in DIMENSION_TABLES}
     staged_fact = _stage(spark, fact, f"{staging}/{star.FACT_TABLE}")
-    checked = {n: stored[n].unionByName(staged_dims[n]) for n in DIMENSION_TABLES}
-    validate(star.Star(fact=staged_fact, **checked))
-    narrow = star.Star(fact=staged_fact, **staged_dims).tables()
+    validate(star.Star(fact=staged_fact, **all_dims))
+    narrow = star.Star(fact=staged_fact, **new_dims).tables()
     wh.write_load(batch, {n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE],
                   replace_all=False, source=source)
     return wh.row_counts()
