@@ -8,6 +8,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def _file_state(df: DataFrame) -> tuple | None:
     return tuple(state)
 
 
+def input_fingerprint(df: DataFrame) -> str | None:
+    """A SHA-256 over the paths, sizes and modification times of the files a
+    plan reads, or None when it reads no files.  Equal fingerprints mean the
+    same delivered files, unchanged."""
+    state = _file_state(df)
+    if state is None:
+        return None
+    return hashlib.sha256(repr(state).encode("utf-8")).hexdigest()
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 

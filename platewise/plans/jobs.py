@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import analytics, clean, clustering, dashboard, profile, star
-from platewise.operators.common import assign_surrogate_keys
+from platewise.operators.common import assign_surrogate_keys, input_fingerprint
 from platewise.plans.inputs import raw_listings, stage
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
 from platewise.session import new_work_dir
@@ -344,7 +344,8 @@ def nightly_listing_refresh(spark: SparkSession, data_dir: str, output_dir: str
     Loads ``listings_raw`` when the warehouse under ``output_dir`` has no
     committed load yet, appends the new delivery (cleaned on its own), then
     recomputes the seven reports and the neighbourhood clusters from the
-    stored warehouse.  Returns (report, rows) for everything it wrote.
+    stored warehouse.  Rerunning it after a failure neither loads nor
+    appends anything twice.  Returns (report, rows) for everything it wrote.
     """
     out = output_dir or new_work_dir(spark, "nightly")
     root = f"{out}/warehouse"
@@ -355,7 +356,10 @@ def nightly_listing_refresh(spark: SparkSession, data_dir: str, output_dir: str
     later = stage_cleaned(
         spark, raw_listings(spark, data_dir, delivery), lookup, f"{root}/_staging/cleaned-{delivery}"
     )
-    append_cleaned(spark, later, root)
+    # Tag the append with the delivery's files, so a retried run that already
+    # committed it does not append it again; a re-sent file has a new tag.
+    fingerprint = input_fingerprint(raw_listings(spark, data_dir, delivery))
+    append_cleaned(spark, later, root, source=f"delivery:{delivery}:{fingerprint}" if fingerprint else None)
     stored = Warehouse(spark, root).tables()
     view = star.Star(fact=stored[star.FACT_TABLE], **{n: stored[n] for n in DIMENSION_TABLES}).listing_view()
     view.write.mode("overwrite").parquet(f"{out}/listing_view")

@@ -1,4 +1,4 @@
-"""Queries without an exact reference, checked against brute-force NumPy
+"""Queries without reference SQL, checked against brute-force NumPy
 computations on the collected (small) results."""
 
 from __future__ import annotations

@@ -55,3 +55,11 @@ def test_nightly_refresh_matches_load_then_append(spark, sf0001, scratch_dir):
     nightly = {tuple(r) for r in Warehouse(spark, os.path.join(scratch_dir, "warehouse")).row_counts().collect()}
     direct = {tuple(r) for r in jobs.append_listing_batch(spark, sf0001, os.path.join(scratch_dir, "direct")).collect()}
     assert nightly == direct
+
+
+def test_nightly_refresh_rerun_appends_nothing_twice(spark, sf0001, scratch_dir):
+    jobs.nightly_listing_refresh(spark, sf0001, scratch_dir)
+    first = {tuple(r) for r in Warehouse(spark, os.path.join(scratch_dir, "warehouse")).row_counts().collect()}
+    jobs.nightly_listing_refresh(spark, sf0001, scratch_dir)
+    again = {tuple(r) for r in Warehouse(spark, os.path.join(scratch_dir, "warehouse")).row_counts().collect()}
+    assert again == first
