@@ -28,61 +28,75 @@ def points(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -
 
 
 def neighbourhood_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six dining features per neighbourhood with at least five rated listings."""
     return features(spark, data_dir)
 
 
 def approx_cuisine_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhood features with a sketched distinct-cuisine count."""
     return clustering.neighbourhood_features(facts(spark, data_dir), approx_diversity=True)
 
 
 def complete_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods whose six features are all present, ready for clustering."""
     return clustering.complete_features(features(spark, data_dir))
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six features as z-scores with the population deviation."""
     return clustering.standardize_features(complete_features(spark, data_dir))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least within-cluster sum of squares for k = 2..10, to choose the number of clusters."""
     return clustering.elbow_curve(points(spark, data_dir))
 
 
 def fit(spark: SparkSession, data_dir: str) -> clustering.ClusterModel:
+    """The k-means model of the delivery's neighbourhoods (scaling moments, centres, assignments)."""
     return clustering.cluster_neighbourhoods(points(spark, data_dir))
 
 
 def cluster_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighbourhood's k-means cluster (k = 4) with its unscaled features."""
     model = fit(spark, data_dir)
     return model.assignments.select("neighbourhood", "zone", *FEATURE_COLUMNS, "cluster")
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of neighbourhoods in each cluster."""
     return clustering.cluster_sizes(fit(spark, data_dir).assignments)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, display name and mean unscaled features of each cluster."""
     return clustering.cluster_profiles(fit(spark, data_dir).assignments, read_cluster_names(spark, data_dir))
 
 
 def top_cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most-voted neighbourhoods in each cluster."""
     return clustering.top_cluster_members(fit(spark, data_dir).assignments)
 
 
 def cluster_zone_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How clusters spread across zones, to see whether geography predicts them."""
     return dashboard.cluster_zone_mix(fit(spark, data_dir).assignments)
 
 
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each neighbourhood's standardised features on the first two principal components."""
     scaled = clustering.standardize_features(points(spark, data_dir))
     return clustering.pca_projection(scaled).points
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of variance explained by each of the first two components."""
     scaled = clustering.standardize_features(points(spark, data_dir))
     return clustering.pca_projection(scaled).explained
 
 
 def high_vote_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods whose mean votes exceed the 85th percentile (labelled on the plot)."""
     return clustering.high_vote_outliers(complete_features(spark, data_dir))
 
 

@@ -70,18 +70,22 @@ def cleaned_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The neighbourhood dimension: distinct cleaned locations with zone and surrogate id."""
     return star.dim_location(cleaned_listings(spark, data_dir))
 
 
 def dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The restaurant dimension: one member per distinct name, a chain's branches sharing it."""
     return star.dim_restaurant(cleaned_listings(spark, data_dir))
 
 
 def dim_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuisine dimension: distinct first-listed cuisines (empty text left out)."""
     return star.dim_cuisine(cleaned_listings(spark, data_dir))
 
 
 def dim_restaurant_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The establishment-type dimension: distinct whole type strings."""
     return star.dim_restaurant_type(cleaned_listings(spark, data_dir))
 
 
@@ -116,30 +120,37 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated neighbourhoods among those with at least ten rated listings."""
     return analytics.top_neighbourhoods(facts(spark, data_dir))
 
 
 def cuisine_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuisines ranked by total votes and by mean rating, to contrast popularity with quality."""
     return analytics.cuisine_rankings(facts(spark, data_dir))
 
 
 def online_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rating, votes and cost of rated listings with and without online ordering."""
     return analytics.online_order_impact(facts(spark, data_dir))
 
 
 def cost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every priced listing placed in a cost quartile within its zone."""
     return analytics.cost_quartiles(facts(spark, data_dir))
 
 
 def popular_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings voted more than the 90th percentile but rated below the overall mean."""
     return analytics.popular_underperformers(facts(spark, data_dir))
 
 
 def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishment types compared on rating, votes, cost and online ordering, with ranks."""
     return analytics.type_performance(facts(spark, data_dir))
 
 
 def zone_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's mean cost and rating against the city's, flagging market gaps."""
     return analytics.zone_market_gap(facts(spark, data_dir))
 
 
@@ -147,26 +158,32 @@ def zone_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count, column count and type of every raw column."""
     return profile.table_shape(raw_listings(spark, data_dir))
 
 
 def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null count and share of each raw column that has nulls, largest first."""
     return profile.null_report(raw_listings(spark, data_dir))
 
 
 def raw_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent raw rating and cost texts and all type texts, null counted as a value."""
     return profile.raw_value_counts(raw_listings(spark, data_dir))
 
 
 def distinct_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct raw locations in code-point order, with how many there are."""
     return profile.distinct_values(raw_listings(spark, data_dir), "location")
 
 
 def top_primary_cuisines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent first-listed cuisines in the raw rows."""
     return profile.top_primary_cuisines(raw_listings(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows repeat an earlier row in every column."""
     return profile.duplicate_count(raw_listings(spark, data_dir))
 
 
@@ -180,36 +197,45 @@ def filter_listings(spark: SparkSession, data_dir: str, zones=None, types=None,
 
 
 def rating_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of every neighbourhood, for the dashboard's bar chart."""
     return dashboard.rating_by_neighbourhood(filter_listings(spark, data_dir))
 
 
 def cuisine_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total votes against mean rating per cuisine, for the popularity-versus-quality scatter."""
     return dashboard.cuisine_scatter(filter_listings(spark, data_dir))
 
 
 def online_order_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count, mean rating and votes per online-order flag and overall, for KPI tiles."""
     return dashboard.online_order_kpis(filter_listings(spark, data_dir))
 
 
 def cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact five-number summary of cost for two per zone, for the box plot."""
     return dashboard.cost_box_stats(filter_listings(spark, data_dir))
 
 
 def approx_cost_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost summary per zone with sketched quartiles, for very large inputs."""
     return dashboard.approx_cost_box_stats(filter_listings(spark, data_dir))
 
 
 def type_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing count and share of each establishment type, for the donut chart."""
     return dashboard.type_volume_share(filter_listings(spark, data_dir))
 
 
 def top_decile_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of the most-voted tenth of listings against the overall mean."""
     return dashboard.top_decile_rating_gap(facts(spark, data_dir))
 
 
 def online_order_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many more votes listings with online ordering get, and how their rating differs."""
     return dashboard.online_order_uplift(facts(spark, data_dir))
 
 
 def approx_popular_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular but below-average listings with a sketched vote threshold."""
     return analytics.approx_popular_underperformers(facts(spark, data_dir))
