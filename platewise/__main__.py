@@ -1,6 +1,7 @@
 """Run one job over a delivery folder from the command line.
 
     python -m platewise JOB DATA_DIR [--output PATH] [--show N] [--master URL]
+    python -m platewise --list
 
 Without ``--output`` the first rows of the result are printed; with it the
 result is written there as Parquet, replacing an earlier result.
@@ -31,6 +32,15 @@ def available_jobs() -> dict:
 
 def main(argv: list[str] | None = None) -> None:
     registry = available_jobs()
+    if argv is None:
+        import sys
+
+        argv = sys.argv[1:]
+    if argv[:1] == ["--list"]:
+        for name in sorted(registry):
+            summary = (registry[name].__doc__ or "").strip().splitlines()[0]
+            print(f"{name:34s} {summary}")
+        return
     parser = argparse.ArgumentParser(prog="python -m platewise", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=sorted(registry))
     parser.add_argument("data_dir")
