@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
         argv = sys.argv[1:]
     if argv[:1] == ["--list"]:
         for name in sorted(registry):
-            summary = (registry[name].__doc__ or "").strip().splitlines()[0]
+            summary = ((registry[name].__doc__ or "").strip().splitlines() or [""])[0]
             print(f"{name:34s} {summary}")
         return
     parser = argparse.ArgumentParser(prog="python -m platewise", description=__doc__.splitlines()[0])

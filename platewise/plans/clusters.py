@@ -19,6 +19,7 @@ from platewise.sources.tables import read_cluster_names
 
 
 def features(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
+    """Six dining features per neighbourhood of one delivery."""
     return clustering.neighbourhood_features(facts(spark, data_dir, delivery))
 
 
