@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import DataFrame
+
 from platewise.plans import clusters, jobs, reports
 from platewise.session import build_session
 from platewise.streaming import listings_stream
@@ -24,8 +26,9 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            signature = inspect.signature(fn)
+            returns = signature.return_annotation
+            if list(signature.parameters)[:2] == ["spark", "data_dir"] and returns in ("DataFrame", DataFrame):
                 found[name] = fn
     return found
 
