@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platewise.plans import clusters, jobs, reports
 from platewise.session import build_session
@@ -52,13 +52,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     args = parser.parse_args(argv)
+    existing = SparkSession.getActiveSession()
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
     result = registry[args.job](spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.show, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
