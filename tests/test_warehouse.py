@@ -101,6 +101,9 @@ def test_append_refresh_matches_union_of_members(spark, sf0001, scratch_dir):
     tables = wh.tables()
     orphans = tables[FACT_TABLE].join(tables["dim_location"], "location_id", "left_anti").count()
     assert orphans == 0
+    for name, df in tables.items():
+        ids = sorted(r[0] for r in df.select(star.ID_COLUMNS[name]).collect())
+        assert ids == list(range(1, len(ids) + 1)), name
 
 
 def test_resume_finishes_a_stopped_load(spark, sf0001, scratch_dir):
