@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import mixing, packing, token_store, url_trust
+from platewise.llm import mixing, packing, repeated_text, shingle_join, token_store, toxicity, url_trust
 
 URL_RULES = [
     ("allow", "com/"),
@@ -48,3 +48,19 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, by rule or by its host's links."""
     return url_trust.judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 75% of their five-word shingles."""
+    return shingle_join.shingle_components(_table(spark, data_dir, "documents"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    return toxicity.score_toxicity(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings that occur earlier."""
+    return repeated_text.remove_repeats(_table(spark, data_dir, "documents")).select(
+        "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

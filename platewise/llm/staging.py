@@ -47,3 +47,15 @@ def in_buckets(df: DataFrame, key: str, buckets: DataFrame, how: str = "left_sem
         .join(F.broadcast(buckets), "_bucket", how)
         .drop("_bucket")
     )
+
+
+def without_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """``df`` without the rows whose id is in ``ids``; only possible matches are shuffled."""
+    buckets = id_buckets(ids, key)
+    return in_buckets(df, key, buckets, "left_anti").unionByName(
+        in_buckets(df, key, buckets).join(ids.select(key), key, "left_anti"))
+
+
+def with_ids(df: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` joined with those of ``ids``; only possible matches are shuffled."""
+    return in_buckets(df, key, id_buckets(ids, key)).join(ids, key)
