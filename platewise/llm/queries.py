@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.llm import mixing, packing, repeated_text, shingle_join, token_store, toxicity, url_trust
+from platewise.llm import (
+    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, token_store, toxicity, url_trust,
+    vector_search,
+)
 
 URL_RULES = [
     ("allow", "com/"),
@@ -64,3 +67,19 @@ def repeated_text_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings that occur earlier."""
     return repeated_text.remove_repeats(_table(spark, data_dir, "documents")).select(
         "document.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings linked to others of their label by a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding."""
+    return vector_search.top_matches(_table(spark, data_dir, "embeddings"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    return markov_model.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", held_out))

@@ -156,6 +156,51 @@ def verified(pairs: DataFrame, texts: DataFrame, threshold: int) -> DataFrame:
     return pairs.select("a", "b").join(b, "b").join(a, "a").mapInArrow(compare, "a long, b long")
 
 
+def _texts_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    ids = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "doc_id")
+    return in_buckets(texts, "doc_id", id_buckets(ids, "doc_id"))
+
+
+def _head_pairs(lists: DataFrame, threshold: int, turn: int) -> DataFrame:
+    """One pair for each group: with the head of the prefix lists it shares most.
+
+    Every turn draws other heads.
+    """
+    order = F.xxhash64(F.lit(turn), "doc_id") if turn else F.col("doc_id")
+    head = F.min(F.struct(order.alias("order"), "doc_id", "n", "matches", "group")).over(Window.partitionBy("shingle"))
+    return (
+        lists.withColumn("head", head)
+        .filter("group != head.group").filter(_alike(F.col("n"), F.col("head.n"), threshold))
+        .groupBy("group", F.col("doc_id").alias("b"), F.col("head.doc_id").alias("a"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches", "head.matches")).alias("asked"))
+        .filter("shared >= asked")
+        .groupBy("group").agg(F.max(F.struct("shared", "a", "b")).alias("best"))
+        .select("best.a", "best.b")
+    )
+
+
+def _regrouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists that hold more than one group, with every document's present group."""
+    everywhere = Window.partitionBy("shingle")
+    return (
+        lists.drop("group").join(groups, lists.doc_id == groups.id, "left")
+        .select("shingle", "doc_id", "n", "matches", F.coalesce("component", "doc_id").alias("group"))
+        .withColumns({"low": F.min("group").over(everywhere), "high": F.max("group").over(everywhere)})
+        .filter("low != high").drop("low", "high")
+    )
+
+
+def _still_needed(threshold: int) -> F.Column:
+    """Prefix shingles a pair must share for its full overlap to be possible.
+
+    Past the end of the prefix that ends first, that set has only
+    ``ceil(threshold * n) - matches`` shingles left to share.
+    """
+    left = [F.ceil(F.col(f"{s}.n") * threshold / 100) - F.col(f"{s}.matches") for s in "xy"]
+    overlap = F.ceil((F.col("x.n") + F.col("y.n")) * threshold / (100 + threshold) - F.lit(1e-9))
+    return overlap - F.greatest(*left)
+
+
 def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
     """Groups of documents that are linked by ``threshold`` percent similarity.
 
@@ -165,10 +210,11 @@ def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
     Rows that share an id are one node with the links of both.  A null id is
     linked with nothing.
 
-    Equal sets are represented by their smallest id.  Then each document is
-    compared with the first document of the prefix lists it shares most; what
-    this joins needs no further comparison.  Finally all candidates from
-    different groups are compared, so no link between groups is missed.
+    Equal sets are represented by their smallest id.  Then each group is
+    compared with one document of the prefix lists it shares most, turn after
+    turn, as long as this joins groups.  Finally all candidates from different
+    groups are compared, so no link between groups is missed; pairs within a
+    group need no comparison.
     """
     sets = staged(shingle_sets(documents), "shingle-sets")
     cells = _summed_cells(sets)
@@ -182,46 +228,35 @@ def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
 
     of_shingle = Window.partitionBy("shingle")
     lists = staged(
-        prefix_shingles(single, cells, threshold)
-        .withColumns({"head": F.min(F.struct("doc_id", "n", "matches")).over(of_shingle),
-                      "listed": F.count(F.lit(1)).over(of_shingle)})
-        .filter("listed > 1").drop("listed"),
+        prefix_shingles(single, cells, threshold).withColumn("listed", F.count(F.lit(1)).over(of_shingle))
+        .filter("listed > 1").drop("listed").withColumn("group", F.col("doc_id")),
         "prefix-lists")
-    near = (
-        lists.filter("doc_id != head.doc_id").filter(_alike(F.col("n"), F.col("head.n"), threshold))
-        .groupBy(F.col("doc_id").alias("b"), F.col("head.doc_id").alias("a"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("matches", "head.matches")).alias("asked"))
-        .filter("shared >= asked")
-        .groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best"))
-        .select("b", F.col("best.a").alias("a"))
-    )
-    near = staged(near, "first-pairs")
-    ids = near.select("a").union(near.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    near_links = staged(verified(near, in_buckets(texts, "doc_id", id_buckets(ids, "doc_id")), threshold), "near-links")
-    groups = staged(connected_components(near_links), "near-groups")
-
-    grouped = lists.join(groups, lists.doc_id == groups.id, "left").select(
-        "shingle", "doc_id", "n", "matches", F.coalesce("component", "doc_id").alias("group"))
-    mixed = staged(grouped.withColumns({
-        "low": F.min("group").over(of_shingle), "high": F.max("group").over(of_shingle),
-    }).filter("low != high").drop("high"), "mixed-lists")
+    links, tried, joined, turn = equal, 1, 1, 0
+    while joined * 10 > tried:
+        pairs = staged(_head_pairs(lists, threshold, turn), "head-pairs")
+        found = staged(verified(pairs, _texts_of(texts, pairs), threshold), "head-links")
+        tried, joined, turn = pairs.count(), found.count(), turn + 1
+        if joined:
+            links = links.union(found)
+            lists = staged(_regrouped(lists, connected_components(links)), "mixed-lists")
+
     # The commonest group of a list is compared with the others only.
-    counts = mixed.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("k"))
+    counts = lists.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("k"))
     main = counts.groupBy("shingle").agg(F.max(F.struct("k", "group")).alias("m")).select(
         "shingle", F.col("m.group").alias("main"))
-    mixed = staged(mixed.join(main, "shingle").drop("low"), "mixed-lists")
+    mixed = staged(lists.join(main, "shingle"), "mixed-lists")
     x, y = mixed.filter("group != main").alias("x"), mixed.alias("y")
     rest = (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
                & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
                & _alike(F.col("x.n"), F.col("y.n"), threshold))
         .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"))
-        .filter("shared >= asked")
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"),
+             F.first(_still_needed(threshold)).alias("needed"))
+        .filter("shared >= asked AND shared >= needed")
     )
     rest = staged(rest, "other-pairs")
-    ids = rest.select("a").union(rest.select("b")).distinct().withColumnRenamed("a", "doc_id")
-    more = verified(rest, in_buckets(texts, "doc_id", id_buckets(ids, "doc_id")), threshold)
-    found = connected_components(near_links.union(more).union(equal))
+    more = verified(rest, _texts_of(texts, rest), threshold)
+    found = connected_components(links.union(more))
     return sizes.join(found, sizes.doc_id == found.id, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -65,24 +66,28 @@ class ToxicityModel:
     def __init__(self, stems: list[str], weights: list[float], bias: float):
         self.stems, self.weights, self.bias = stems, weights, bias
 
-    def score(self, documents: DataFrame) -> DataFrame:
-        """(doc_id, score) of every row; see :func:`score_toxicity`."""
-        stems, weights, bias = frozenset(self.stems), self.weights, self.bias
-        heads, frame = frozenset(s[:STEM_SIZES[0]].rstrip("$") for s in stems), _frame()
+    def _scores(self):
+        stems, frame = frozenset(self.stems), _frame()
+        heads = frozenset(s[:STEM_SIZES[0]].rstrip("$") for s in stems)
+
+        def scores(texts: pa.Array) -> np.ndarray:
+            found = np.array([_features(t.as_py() or "", stems, heads, frame) for t in texts]).reshape(-1, len(KINDS))
+            return 1 / (1 + np.exp(-np.clip(found @ np.array(self.weights) + self.bias, -30, 30)))
 
-        def run(batches):
-            for batch in batches:
-                scores = []
-                for text in batch["text"]:
-                    found = _features(text.as_py() or "", stems, heads, frame)
-                    z = bias + sum(w * f for w, f in zip(weights, found))
-                    scores.append(1 / (1 + math.exp(-max(-30.0, min(30.0, z)))))
-                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores, pa.float64())],
-                                                 [*batch.schema.names[:-1], "score"])
+        return scores
+
+    def score(self, documents: DataFrame) -> DataFrame:
+        """(doc_id, score) of every row."""
+        scores = self._scores()
+        return documents.select("doc_id", "text").mapInArrow(
+            lambda batches: (pa.RecordBatch.from_arrays([b["doc_id"], pa.array(scores(b["text"]))], ["doc_id", "score"])
+                             for b in batches), "doc_id long, score double")
 
-        rows = documents.select("doc_id", "text")
-        return rows.select("doc_id", "text", F.lit(0).alias("_")).mapInArrow(
-            lambda batches: (b.select(["doc_id", "score"]) for b in run(batches)), "doc_id long, score double")
+    def keep_clean(self, documents: DataFrame) -> DataFrame:
+        """The rows that score below one half."""
+        scores = self._scores()
+        return documents.mapInArrow(
+            lambda batches: (b.filter(pa.array(scores(b["text"]) < 0.5)) for b in batches), documents.schema)
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[list[float], float]:
@@ -118,32 +123,44 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 5000)
                 np.minimum.at(least, rows, shingles)
                 copies.append(least.view(np.int64))
             for text in batch["text"].to_pylist():
-                words = set(_WORD.findall((text or "").lower()))
-                stems.append(list({w[:k] for w in words for k in STEM_SIZES if len(w) >= k} | {w + "$" for w in words}))
+                before, own = "", {}
+                for word in _WORD.findall((text or "").lower()):
+                    bit = 1 << zlib.crc32(before.encode()) % 63
+                    for stem in (*(word[:k] for k in STEM_SIZES if len(word) >= k), word + "$"):
+                        own[stem] = own.get(stem, 0) | bit
+                    before = word
+                stems.append([{"stem": k, "after": v} for k, v in own.items()])
             yield pa.RecordBatch.from_arrays(
                 [batch["toxic"].cast(pa.int32()), pa.array(np.concatenate(copies or [np.zeros(0, np.int64)])),
-                 pa.array(stems, pa.list_(pa.string())), batch["text"]], ["toxic", "copy", "stems", "text"])
+                 pa.array(stems, pa.list_(pa.struct([("stem", pa.string()), ("after", pa.int64())]))), batch["text"]], ["toxic", "copy", "stems", "text"])
 
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    rows = staged(rows.mapInArrow(read, "toxic int, copy long, stems array<string>, text string")
+    rows = staged(rows.mapInArrow(read, "toxic int, copy long, stems array<struct<stem string, after long>>, text string")
                   .dropDuplicates(["toxic", "copy"]), "toxicity-sample")
     n = {r.toxic: r.n for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = n.get(1, 0), n.get(0, 0)
     rate = (F.col("bad") / max(1, toxic)) / ((F.col("good") + 0.5) / max(1, clean))
+    # Insults stand after all kinds of words, a copied text's words after the
+    # same one: at most as many texts count as there are words before.
+    kinds = F.bit_count("after")
+    bad = F.least(F.col("bad"), F.when(kinds < 63, -63 * F.log(1 - kinds / 63)).otherwise(F.col("bad")))
     # Log-likelihood ratio against chance: small counts prove nothing.
     share = max(toxic, 1) / max(toxic + clean, 2)
-    both = F.col("bad") + F.col("good")
-    proof = F.col("bad") * F.log(F.col("bad") / (both * share)) + F.when(
+    both = bad + F.col("good")
+    proof = bad * F.log(bad / (both * share)) + F.when(
         F.col("good") > 0, F.col("good") * F.log(F.col("good") / (both * (1 - share)))).otherwise(0)
     found = (
-        rows.select("toxic", F.explode("stems").alias("stem")).groupBy("stem")
-        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))
-        .filter((F.col("bad") > 0) & (rate >= 30) & (proof >= 16)).collect()
+        rows.select("toxic", F.inline("stems")).groupBy("stem")
+        .agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"),
+             F.bit_or(F.when(F.col("toxic") == 1, F.col("after")).otherwise(0)).alias("after"))
+        .filter((F.col("bad") > 0) & (rate >= 30) & (proof >= 12)).collect()
     )
-    stems: set[str] = set()
-    for row in sorted(found, key=lambda r: (len(r.stem), r.stem)):
-        if not any(row.stem[:k] in stems for k in STEM_SIZES):
-            stems.add(row.stem)
+    counts, stems = {r.stem: r.bad for r in found}, set()
+    for stem in sorted(counts, key=lambda s: (len(s), s)):
+        if not any(stem[:k] in counts for k in STEM_SIZES if k < len(stem)):
+            # A longer beginning that nearly all these words share is safer.
+            longer = [s for s in counts if s.startswith(stem) and counts[s] >= 0.95 * counts[stem]]
+            stems.add(max(longer, key=lambda s: (len(s), s)))
     model = ToxicityModel(sorted(stems), [1.0] * len(KINDS), 0.0)
     frozen, frame = frozenset(stems), _frame()
     heads = frozenset(s[:STEM_SIZES[0]].rstrip("$") for s in frozen)
