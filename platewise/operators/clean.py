@@ -20,7 +20,6 @@ from platewise.functions.parsing import (
     primary_cuisine,
     strip_whitespace,
 )
-from platewise.operators.common import broadcast_if_bounded
 from platewise.schemas import CLEANED_COLUMNS, DROPPED_TEXT_COLUMNS, RAW_COLUMNS
 
 OTHER_ZONE = "Other"
@@ -102,7 +101,7 @@ def assign_zone(df: DataFrame, zone_lookup: DataFrame, location_col: str = "loca
         F.col("location").alias("_zone_key"), F.col("zone").alias("_zone")
     )
     joined = df.join(
-        broadcast_if_bounded(lookup), F.col(location_col) == F.col("_zone_key"), "left"
+        lookup, F.col(location_col) == F.col("_zone_key"), "left"
     )
     return joined.withColumn("zone", F.coalesce(F.col("_zone"), F.lit(OTHER_ZONE))).drop(
         "_zone_key", "_zone"

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import rounded_avg, share_true
 from platewise.operators.analytics import rated
-from platewise.operators.common import broadcast_if_bounded
 from platewise.schemas import FEATURE_COLUMNS
 
 FEATURES = FEATURE_COLUMNS
@@ -112,20 +111,37 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> KMeansFit:
                      sum(1 for s in sizes if s > 0))
 
 
+def _cheapest_full(vectors: DataFrame, k: int, fits: list[KMeansFit], max_iter: int,
+                   more_seeds: int = 20) -> KMeansFit:
+    """The cheapest run with ``k`` non-empty clusters.
+
+    If none of ``fits`` has that many, up to ``more_seeds`` further seeds are
+    tried; after that a ``ValueError`` says that the points do not form k clusters.
+    """
+    full = [f for f in fits if f.non_empty == k]
+    last = max(f.seed for f in fits)
+    for seed in range(last + 1, last + 1 + more_seeds):
+        if full:
+            break
+        full = [f for f in [_fit_one(vectors, k, seed, max_iter)] if f.non_empty == k]
+    if not full:
+        raise ValueError(f"the points do not form {k} non-empty clusters")
+    return min(full, key=lambda f: (f.cost, f.seed))
+
+
 def best_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42,
                 max_iter: int = 300, parallelism: int = 10) -> KMeansFit:
     """The cheapest of ``n_init`` k-means runs seeded ``seed, seed+1, ...``.
 
     Each run iterates until no centre moves (``tol=0``), so every point is
-    nearest its own cluster's mean.  Runs with an empty cluster are used only
-    if no run has ``k`` non-empty clusters.  Runs execute concurrently as
-    separate Spark jobs over the cached vectors.
+    nearest its own cluster's mean.  Runs execute concurrently as separate
+    Spark jobs over the cached vectors.  Only runs with ``k`` non-empty
+    clusters count; see ``_cheapest_full``.
     """
     seeds = [seed + i for i in range(n_init)]
     with ThreadPoolExecutor(max(1, min(parallelism, n_init))) as pool:
         fits = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter), seeds))
-    full = [f for f in fits if f.non_empty == k] or fits
-    return min(full, key=lambda f: (f.cost, f.seed))
+    return _cheapest_full(vectors, k, fits, max_iter)
 
 
 def _require_points(vectors: DataFrame, k: int) -> int:
@@ -191,13 +207,9 @@ def elbow_curve(points: DataFrame, k_values: range = range(2, 11), n_init: int =
         jobs = [(k, seed + i) for k in ks for i in range(n_init)]
         with ThreadPoolExecutor(max(1, parallelism)) as pool:
             fits = list(pool.map(lambda job: _fit_one(vectors, job[0], job[1], max_iter), jobs))
+        rows = [(k, _cheapest_full(vectors, k, [f for f in fits if f.k == k], max_iter).cost) for k in ks]
     finally:
         vectors.unpersist()
-    rows = []
-    for k in ks:
-        candidates = [f for f in fits if f.k == k]
-        full = [f for f in candidates if f.non_empty == k] or candidates
-        rows.append((k, min(f.cost for f in full)))
     return points.sparkSession.createDataFrame(rows, "k int, inertia double").orderBy("k")
 
 
@@ -205,7 +217,7 @@ def assign_to_centres(scaled: DataFrame, centres: DataFrame) -> DataFrame:
     """Each point's nearest centre (squared Euclidean), ties to the lower id."""
     c = centres.select("cluster", *[F.col(f).alias(f"_c_{f}") for f in FEATURES])
     dist = sum((F.col(f) - F.col(f"_c_{f}")) ** 2 for f in FEATURES)
-    scored = scaled.crossJoin(broadcast_if_bounded(c, 10_000)).select(
+    scored = scaled.crossJoin(F.broadcast(c)).select(
         "neighbourhood", "zone", F.struct(dist.alias("d"), F.col("cluster").alias("cluster")).alias("_s")
     )
     return scored.groupBy("neighbourhood", "zone").agg(F.min("_s").alias("_s")).select(
@@ -236,7 +248,7 @@ def cluster_profiles(assignments: DataFrame, names: DataFrame | None = None) ->
     if names is None:
         named = profile.withColumn("cluster_name", F.lit(None).cast("string"))
     else:
-        named = profile.join(broadcast_if_bounded(names.select("cluster", "cluster_name"), 10_000),
+        named = profile.join(names.select("cluster", "cluster_name"),
                              "cluster", "left")
     return named.select("cluster", "cluster_name", "count", *FEATURES).orderBy("cluster")
 

@@ -1,6 +1,6 @@
 """Building blocks shared by the listing operators.
 
-* ``broadcast_if_bounded`` broadcasts a lookup only after checking its size.
+* ``input_fingerprint`` tells whether delivered files are the same as before.
 * ``assign_surrogate_keys`` numbers rows 1..n without a single-task window.
 * ``expand_counts`` turns (row, count) pairs back into rows without letting
   one large count land in one task.
@@ -13,13 +13,6 @@ import hashlib
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-_BOUNDED: dict[tuple, bool] = {}
-
-
 def _file_state(df: DataFrame) -> tuple | None:
     """(path, size, modification time) of every input file, or None when the
     plan does not read files only."""
@@ -46,29 +39,6 @@ def input_fingerprint(df: DataFrame) -> str | None:
     return hashlib.sha256(repr(state).encode("utf-8")).hexdigest()
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger table is returned
-    unmarked, so the join falls back to a shuffle (or to the adaptive
-    planner's own runtime choice).  For a plan over files the answer is kept
-    for the session, keyed by the plan and the files' sizes and modification
-    times, so an unchanged lookup is counted once.
-    """
-    try:
-        files = _file_state(df)
-    except Exception:
-        files = None
-    key = (df.semanticHash(), files, max_rows) if files is not None else None
-    if key is not None and key in _BOUNDED:
-        bounded = _BOUNDED[key]
-    else:
-        bounded = df.limit(max_rows + 1).count() <= max_rows
-        if key is not None:
-            _BOUNDED[key] = bounded
-    return F.broadcast(df) if bounded else df
-
-
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
         return buckets

@@ -182,13 +182,14 @@ def append_listing_batch(spark: SparkSession, data_dir: str, warehouse_dir: str
 def resume_load(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) -> DataFrame:
     """Finish a replace-load that stopped part-way; return row counts.
 
-    An unfinished load is one with stored rows but no commit marker (or no
-    committed load at all).  It is run again from the start; its overwrites
-    replace whatever the stopped run wrote.  A finished warehouse is left
-    as it is.
+    A replace clears all commit markers first, so it is unfinished as long as
+    nothing has committed.  It is then run again from the start, and its
+    overwrites replace whatever the stopped run wrote.  Otherwise the warehouse
+    is left as it is: an append that stopped is finished by appending the same
+    delivery again.
     """
     wh = Warehouse(spark, warehouse_dir)
-    if wh.unfinished_batches() or not wh.committed_batches():
+    if not wh.committed_batches():
         return load_cleaned(spark, cleaned, warehouse_dir)
     return wh.row_counts()
 

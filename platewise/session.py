@@ -7,7 +7,6 @@ gets a private temporary folder only when it runs in local mode.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,11 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job run."""
+    """A fresh, unique folder under the checkpoint root for one job run; its first writer creates it."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -7,6 +7,9 @@ comes from the number of files; convert them to Parquet once on arrival.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,9 +31,32 @@ _CSV_OPTIONS = {
 }
 
 
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """Paths of the CSV files at ``path``, grouped by their header line."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        "value", F.monotonically_increasing_id().alias("line"),
+    ).filter("start = 0")
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Header CSV files as ``schema``: columns bound by header name, missing
-    tokens made null, every other text kept exactly, values cast leniently."""
+    tokens made null, every other text kept exactly, values cast leniently.
+
+    Files may order their columns differently or lack some; files with the
+    same header line are read together.
+    """
+    groups = _files_by_header(spark, path)
+    if len(groups) < 2:
+        return _read_alike(spark, path, schema)
+    return reduce(DataFrame.unionByName, [_read_alike(spark, files, schema) for files in groups])
+
+
+def _read_alike(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
+    """CSV files that share one header line."""
     text = spark.read.options(**_CSV_OPTIONS, inferSchema="false").csv(path)
     present = set(text.columns)
     columns = []

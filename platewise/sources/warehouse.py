@@ -154,16 +154,15 @@ class Warehouse:
 
     def write_table_batch(self, table: str, df: DataFrame, batch: int, replace_all: bool) -> None:
         """Store ``df`` as batch ``batch`` of ``table``: the whole table is
-        replaced when ``replace_all``, otherwise only that batch's partition."""
+        replaced when ``replace_all``, otherwise the batch's own folder, so that
+        nothing a stopped load left there survives, even if ``df`` is empty."""
         schema = WAREHOUSE_SCHEMAS[table]
         typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        writer = typed.withColumn(BATCH, F.lit(batch).cast("int")).write.partitionBy(BATCH)
         if replace_all:
-            writer.mode("overwrite").parquet(self.path(table))
+            tagged = typed.withColumn(BATCH, F.lit(batch).cast("int"))
+            tagged.write.partitionBy(BATCH).mode("overwrite").parquet(self.path(table))
         else:
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-                self.path(table)
-            )
+            typed.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch}")
 
     def _commit(self, batch: int, tables: dict[str, DataFrame], replace_all: bool,
                 source: str | None = None) -> None:

@@ -137,3 +137,37 @@ def test_recorded_counts_equal_scanned_counts(spark, sf0001, scratch_dir):
     jobs.append_listing_batch(spark, sf0001, scratch_dir)
     wh = Warehouse(spark, scratch_dir)
     assert counts(wh.row_counts()) == counts(wh.scanned_row_counts())
+
+
+def renamed(cleaned, cuisine: str, rows: int):
+    return cleaned.orderBy("name", "votes").limit(rows).withColumn("primary_cuisine", F.lit(cuisine))
+
+
+def stop_after_dimensions(monkeypatch):
+    """Make the next load fail when it comes to the fact table."""
+    write = Warehouse.write_table_batch
+
+    def stopping(self, table, df, batch, replace_all):
+        if table == FACT_TABLE:
+            raise RuntimeError("stopped")
+        write(self, table, df, batch, replace_all)
+
+    monkeypatch.setattr(Warehouse, "write_table_batch", stopping)
+
+
+def test_stopped_append_leaves_nothing_to_the_next_delivery(spark, sf0001, scratch_dir, monkeypatch):
+    cleaned = cleaned_of(spark, sf0001).cache()
+    jobs.load_cleaned(spark, cleaned, scratch_dir)
+    before = counts(Warehouse(spark, scratch_dir).row_counts())
+    with monkeypatch.context() as patch:
+        stop_after_dimensions(patch)
+        with pytest.raises(RuntimeError):
+            jobs.append_cleaned(spark, renamed(cleaned, "Invented Stopped", 5), scratch_dir)
+    # A stopped append is no reason to load again: every fact stays.
+    assert counts(jobs.resume_load(spark, cleaned.limit(1), scratch_dir)) == before
+    jobs.append_cleaned(spark, cleaned.orderBy("name", "votes").limit(4), scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+    assert wh.table("dim_cuisine").filter("cuisine_name = 'Invented Stopped'").count() == 0
+    after = counts(wh.row_counts())
+    assert after[FACT_TABLE] == before[FACT_TABLE] + 4
+    assert after == counts(wh.scanned_row_counts())
