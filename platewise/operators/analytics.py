@@ -204,19 +204,15 @@ def popular_underperformers(facts: DataFrame, percentile: float = 0.9) -> DataFr
     return _underperformers(facts, stats)
 
 
-def approx_popular_underperformers(facts: DataFrame, percentile: float = 0.9,
-                                   accuracy: int = 100_000) -> DataFrame:
-    """As ``popular_underperformers`` with the vote threshold sketched.
+def approx_popular_underperformers(facts: DataFrame, percentile: float = 0.9) -> DataFrame:
+    """As ``popular_underperformers`` with the threshold from counts per vote value.
 
-    ``percentile_approx`` keeps a bounded summary instead of one count per
-    distinct vote value; its rank error is at most 1/``accuracy`` of the
-    facts.  The mean rating stays exact.
+    Counting first leaves one row per distinct vote value for the percentile.
     """
-    stats = facts.agg(
-        F.percentile_approx(F.col("votes"), percentile, accuracy).cast("double").alias("_threshold"),
-        exact_avg("rating").alias("_mean_rating"),
-    )
-    return _underperformers(facts, stats)
+    counts = facts.groupBy("votes").agg(F.count(F.lit(1)).alias("n"))
+    threshold = counts.agg(F.percentile("votes", F.lit(percentile), F.col("n")).alias("_threshold"))
+    mean = facts.agg(exact_avg("rating").alias("_mean_rating"))
+    return _underperformers(facts, threshold.crossJoin(F.broadcast(mean)))
 
 
 def _underperformers(facts: DataFrame, stats: DataFrame) -> DataFrame:
@@ -297,3 +293,50 @@ def zone_market_gap(facts: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("zone_avg_cost").desc(), F.col("zone").asc())
     )
+
+
+
+def zone_market_gap_by_type(facts: DataFrame) -> DataFrame:
+    """``zone_market_gap`` within every establishment type.
+
+    A zone's listings of a type are compared with the city's listings of that
+    type; a type found in one zone only is balanced with gap 0.
+    """
+    base = facts.filter("type_name IS NOT NULL AND rating IS NOT NULL AND avg_cost_for_two IS NOT NULL")
+    means = exact_avg("rating"), exact_avg("avg_cost_for_two", wide=True)
+    city = base.groupBy("type_name").agg(means[0].alias("_city_rating"), means[1].alias("_city_cost"))
+    zones = base.groupBy("type_name", "zone").agg(
+        means[0].alias("_zone_rating"), means[1].alias("_zone_cost"), F.count(F.lit(1)).alias("restaurant_count"))
+    zr, zc, cr, cc = (F.col(c) for c in ("_zone_rating", "_zone_cost", "_city_rating", "_city_cost"))
+    signal = (
+        F.when((zc > cc) & (zr < cr), F.lit(HIGH_COST_LOW_QUALITY))
+        .when((zc < cc) & (zr > cr), F.lit(LOW_COST_HIGH_QUALITY))
+        .otherwise(F.lit(BALANCED))
+    )
+    return zones.join(city, "type_name").select(
+        "type_name", "zone",
+        F.round(zr, 2).cast("double").alias("zone_avg_rating"),
+        F.round(zc, 0).cast("double").alias("zone_avg_cost"),
+        F.round(cr, 2).cast("double").alias("city_avg_rating"),
+        F.round(zr - cr, 2).cast("double").alias("rating_gap"),
+        "restaurant_count", signal.alias("market_signal"),
+    ).orderBy("type_name", F.desc("zone_avg_cost"), "zone")
+
+
+def rating_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Outlets whose rating or votes a later delivery changed, with both states.
+
+    ``before`` and ``after`` have url, rating and votes.  A state is a rating
+    with its votes.  An outlet counts when ``after`` holds a state that none of
+    its earlier rows has; of several, the one with most votes (then the higher
+    rating) is shown.
+    """
+    old, new = (d.filter("url IS NOT NULL").select("url", "rating", "votes").distinct() for d in (before, after))
+    state = F.max(F.struct("votes", "rating"))
+    changed = new.join(
+        old, (new.url == old.url) & new.rating.eqNullSafe(old.rating) & new.votes.eqNullSafe(old.votes), "left_anti")
+    return (
+        old.groupBy("url").agg(state.alias("o")).join(changed.groupBy("url").agg(state.alias("n")), "url")
+        .select("url", F.col("o.rating").alias("old_rating"), F.col("n.rating").alias("new_rating"),
+                F.col("o.votes").alias("old_votes"), F.col("n.votes").alias("new_votes"))
+    )

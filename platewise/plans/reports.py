@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.functions import parse_rating as rating_value
 from platewise.operators import analytics, clean, dashboard, profile, star
 from platewise.plans.inputs import cleaned_listings, facts, raw_listings, stage
 from platewise.sources.tables import read_zone_lookup
@@ -154,6 +155,18 @@ def zone_market_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.zone_market_gap(facts(spark, data_dir))
 
 
+def zone_market_gap_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's mean cost and rating against the city's, within every establishment type."""
+    return analytics.zone_market_gap_by_type(facts(spark, data_dir))
+
+
+def refresh_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlets whose rating or votes the later delivery changed, with old and new values."""
+    states = [raw_listings(spark, data_dir, delivery).select("url", rating_value("rate").alias("rating"), "votes")
+              for delivery in ("listings_raw", "listing_refresh")]
+    return analytics.rating_changes(*states)
+
+
 # --- profiling the raw delivery ------------------------------------------------------
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from platewise.operators import clustering
+from platewise.operators import analytics
 from platewise.plans import clusters, reports
 from platewise.schemas import FEATURE_COLUMNS
 
@@ -20,7 +21,7 @@ def exact_percentile(values, p):
     return v[lo] + (pos - lo) * (v[hi] - v[lo])
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd_dir"])
 def test_approx_box_stats_within_one_percentile_point(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     facts = reports.filter_listings(spark, data_dir).collect()
@@ -37,7 +38,7 @@ def test_approx_box_stats_within_one_percentile_point(spark, request, folder):
         assert r["min_cost"] <= r["q1_cost"] <= r["median_cost"] <= r["q3_cost"] <= r["max_cost"]
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("folder", ["sf0001", "sf001", "odd_dir"])
 def test_approx_underperformers_match_some_threshold(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     facts = reports.filter_listings(spark, data_dir).collect()
@@ -98,3 +99,26 @@ def test_new_neighbourhoods_scored_by_nearest_centre(spark, sf001):
         p = np.array([r[f] for f in FEATURE_COLUMNS])
         d = ((c - p) ** 2).sum(axis=1)
         assert got[r["neighbourhood"]] == int(np.argmin(d))
+
+
+def test_market_gap_by_type_compares_like_with_like(spark):
+    rows = [("Cafe", "North", 4.0, 300.0), ("Cafe", "South", 3.0, 500.0), ("Bar", "North", 2.0, 900.0),
+            ("Cafe", "South", None, 100.0), (None, "South", 1.0, 1.0)]
+    facts = spark.createDataFrame(rows, "type_name string, zone string, rating double, avg_cost_for_two double")
+    got = {(r.type_name, r.zone): (r.rating_gap, r.restaurant_count, r.market_signal)
+           for r in analytics.zone_market_gap_by_type(facts).collect()}
+    assert got == {
+        ("Cafe", "North"): (0.5, 1, analytics.LOW_COST_HIGH_QUALITY),
+        ("Cafe", "South"): (-0.5, 1, analytics.HIGH_COST_LOW_QUALITY),
+        ("Bar", "North"): (0.0, 1, analytics.BALANCED),
+    }
+
+
+def test_rating_changes_show_new_states_only(spark):
+    schema = "url string, rating double, votes int"
+    before = spark.createDataFrame(
+        [("a", 4.0, 5), ("a", 3.0, 2), ("b", None, None), ("c", 2.0, 1), (None, 1.0, 1)], schema)
+    after = spark.createDataFrame(
+        [("a", 3.0, 2), ("b", 4.5, None), ("c", 2.0, 9), ("c", 2.5, 9), ("new", 1.0, 1), (None, 2.0, 2)], schema)
+    got = {tuple(r) for r in analytics.rating_changes(before, after).collect()}
+    assert got == {("b", None, 4.5, None, None), ("c", 2.0, 2.5, 1, 9)}
