@@ -4,8 +4,9 @@ Two sets that reach the threshold share a shingle among the rarest of each: a
 prefix.  A longer prefix must share correspondingly more of them.  Every
 document picks the length that promises the least work, by estimated document
 frequencies; a pair is a candidate when it shares as many prefix shingles as
-the shorter-sighted of the two asks for.  Candidates are verified on their
-whole texts.
+the shorter-sighted of the two asks for, all of them early enough in both sets
+to leave room for the overlap that is still missing.  Candidates are verified
+on their whole texts.
 """
 
 from __future__ import annotations
@@ -80,7 +81,12 @@ def _summed_cells(sets: DataFrame) -> np.ndarray:
 
 
 def prefix_shingles(documents: DataFrame, cells: np.ndarray, threshold: int) -> DataFrame:
-    """(shingle, doc_id, n, matches): every document's prefix, and how many it must share."""
+    """(shingle, doc_id, n, matches, place): every document's prefix, and how many it must share.
+
+    ``place`` counts the rarer shingles of the document.  The prefix reaches far
+    enough for partners of any size; its cost is estimated on the part that one
+    of equal size would read.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(
         (1 + np.maximum(0, cells - 2 * cells.mean())).astype(np.float32))
 
@@ -100,7 +106,8 @@ def prefix_shingles(documents: DataFrame, cells: np.ndarray, threshold: int) ->
                     order = np.argsort(cost, kind="stable")
                     least = -(-threshold * n // 100)
                     matches = np.arange(1, min(MOST_MATCHES, least) + 1)
-                    read = np.cumsum(cost[order[:n - least + len(matches)]])[n - least:]
+                    overlap = -(-2 * threshold * n // (100 + threshold))
+                    read = np.cumsum(cost[order])[n - overlap + matches - 1]
                     best = int(np.argmin(read * (1 + VERIFY_COST / matches)))
                     sizes[-1], asked[-1] = n, best + 1
                     found.append(one[order[:n - least + best + 1]])
@@ -112,9 +119,11 @@ def prefix_shingles(documents: DataFrame, cells: np.ndarray, threshold: int) ->
                         pa.array(np.repeat(ids[first + rows], lengths).astype(np.int64)),
                         pa.array(np.repeat(np.array(sizes, np.int32)[rows], lengths)),
                         pa.array(np.repeat(np.array(asked, np.int32)[rows], lengths)),
-                    ], ["shingle", "doc_id", "n", "matches"])
+                        pa.array(np.concatenate([np.arange(k, dtype=np.int32) for k in lengths])),
+                    ], ["shingle", "doc_id", "n", "matches", "place"])
 
-    return documents.select("doc_id", "text").mapInArrow(emit, "shingle long, doc_id long, n int, matches int")
+    return documents.select("doc_id", "text").mapInArrow(
+        emit, "shingle long, doc_id long, n int, matches int, place int")
 
 
 def _alike(n, m, threshold: int) -> F.Column:
@@ -181,21 +190,21 @@ def _regrouped(lists: DataFrame, groups: DataFrame) -> DataFrame:
     everywhere = Window.partitionBy("shingle")
     return (
         lists.drop("group").join(groups, lists.doc_id == groups.id, "left")
-        .select("shingle", "doc_id", "n", "matches", F.coalesce("component", "doc_id").alias("group"))
+        .select("shingle", "doc_id", "n", "matches", "place", F.coalesce("component", "doc_id").alias("group"))
         .withColumns({"low": F.min("group").over(everywhere), "high": F.max("group").over(everywhere)})
         .filter("low != high").drop("low", "high")
     )
 
 
-def _still_needed(threshold: int) -> F.Column:
-    """Prefix shingles a pair must share for its full overlap to be possible.
+def _early_enough(threshold: int) -> F.Column:
+    """Whether a shingle that x and y share can be among the first they must share.
 
-    Past the end of the prefix that ends first, that set has only
-    ``ceil(threshold * n) - matches`` shingles left to share.
+    Sets that reach the threshold share ``threshold / (100 + threshold)`` of
+    their summed sizes.  When the last of the first ``matches`` shared shingles
+    is met, both sets still hold all the others.
     """
-    left = [F.ceil(F.col(f"{s}.n") * threshold / 100) - F.col(f"{s}.matches") for s in "xy"]
-    overlap = F.ceil((F.col("x.n") + F.col("y.n")) * threshold / (100 + threshold) - F.lit(1e-9))
-    return overlap - F.greatest(*left)
+    left = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (100 + threshold) * (left + F.least("x.matches", "y.matches") - 1) >= threshold * (F.col("x.n") + F.col("y.n"))
 
 
 def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
@@ -246,11 +255,10 @@ def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
     rest = (
         x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") != F.col("y.group"))
                & ((F.col("y.group") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-               & _alike(F.col("x.n"), F.col("y.n"), threshold))
+               & _alike(F.col("x.n"), F.col("y.n"), threshold) & _early_enough(threshold))
         .groupBy(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"),
-             F.first(_still_needed(threshold)).alias("needed"))
-        .filter("shared >= asked AND shared >= needed")
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("x.matches", "y.matches")).alias("asked"))
+        .filter("shared >= asked")
     )
     rest = staged(rest, "other-pairs")
     more = verified(rest, _texts_of(texts, rest), threshold)
