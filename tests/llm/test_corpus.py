@@ -70,20 +70,40 @@ def test_row_listed_twice_keeps_its_text(spark):
     assert [r.n_removed for r in repeated_text.remove_repeats(rows).collect()] == [0, 0]
 
 
-def test_shingle_components_match_all_pairs(documents):
+def shingle_groups(rows) -> dict:
+    """(set size, smallest id reachable) of every document, by comparing all pairs."""
     sets = {}
-    for doc_id, text in texts():
+    for doc_id, text in rows:
         found = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets[doc_id] = {tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
+    links = [(a, b) for a in sets for b in sets if None not in (a, b) and sets[a] & sets[b]
+             and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     component = {i: i for i in sets}
     for _ in sets:
-        for a in sets:
-            for b in sets:
-                both, either = len(sets[a] & sets[b]), len(sets[a] | sets[b])
-                if None not in (a, b) and both and 100 * both >= 75 * either:
-                    component[a] = component[b] = min(component[a], component[b])
-    rows = shingle_join.shingle_components(documents).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), component[i]) for i, s in sets.items()}
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    return {i: (len(s), component[i]) for i, s in sets.items()}
+
+
+def edited_copies(n: int) -> list[tuple[int, str]]:
+    """Copies of one text with up to eight other words and a shorter end: many pairs lie close to 75%."""
+    random_ = random.Random(9)
+    rows = []
+    for doc_id in range(n):
+        copy = words(6, 130).split()[:random_.randint(110, 130)]
+        for place in random_.sample(range(len(copy)), random_.randint(1, 8)):
+            copy[place] = f"other{random_.randint(0, 50)}"
+        rows.append((doc_id, " ".join(copy)))
+    return rows
+
+
+def test_shingle_components_match_all_pairs(spark, documents):
+    copies = [(100 + i, text) for i, text in edited_copies(150)]
+    both = documents.select("doc_id", "text").union(spark.createDataFrame(copies, "doc_id long, text string"))
+    rows = shingle_join.shingle_components(both).collect()
+    want = shingle_groups(texts() + copies)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+    assert 1 < len({want[i][1] for i, _ in copies}) < len(copies)
 
 
 def test_mix_meets_targets(documents):
