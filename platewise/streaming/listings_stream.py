@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from platewise.functions.numeric import rounded_avg
 from platewise.operators import clean, star
@@ -60,20 +59,12 @@ def cleaned_stream(raw: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     return clean.finish_cleaning(distinct_parsed_stream(raw), zone_lookup)
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process every available file, with state in RocksDB unless the session names a store.
-
-    A query copies the session's settings when it starts, so the session gets
-    its own back at once.
-    """
-    unset = not spark.conf.get(STATE_STORE, None)
-    if unset:
+def _use_rocksdb(spark: SparkSession) -> None:
+    if spark.conf.get(STATE_STORE, None) in (None, ""):
         spark.conf.set(STATE_STORE, ROCKSDB_STORE)
-    try:
-        query = writer.trigger(availableNow=True).start()
-    finally:
-        if unset:
-            spark.conf.unset(STATE_STORE)
+
+
+def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -82,35 +73,43 @@ def _run(spark: SparkSession, writer: DataStreamWriter) -> None:
 def run_cleaning(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
                  output_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append cleaned rows to a Parquet table at ``output_dir``; return it."""
-    writer = (
+    _use_rocksdb(spark)
+    query = (
         cleaned_stream(raw, zone_lookup)
         .writeStream.format("parquet")
         .option("path", output_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
+        .trigger(availableNow=True)
+        .start()
     )
-    _run(spark, writer)
+    _run(query)
     return spark.read.parquet(output_dir)
 
 
 def run_complete_aggregate(spark: SparkSession, aggregate: DataFrame, output_dir: str,
                            checkpoint_dir: str) -> DataFrame:
     """Keep the full result of a streaming aggregate at ``output_dir``."""
+    _use_rocksdb(spark)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
 
-    writer = (
+    query = (
         aggregate.writeStream.outputMode("complete")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
     )
-    _run(spark, writer)
+    _run(query)
     return spark.read.parquet(output_dir)
 
 
 def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
                     warehouse_dir: str, checkpoint_dir: str) -> DataFrame:
     """Load every micro-batch into the warehouse with the append rules."""
+    _use_rocksdb(spark)
     distinct_rows = distinct_parsed_stream(raw)
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -119,11 +118,13 @@ def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
         jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
                             source=f"{checkpoint_dir}#{batch_id}")
 
-    writer = (
+    query = (
         distinct_rows.writeStream.foreachBatch(load)
         .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
     )
-    _run(spark, writer)
+    _run(query)
     return Warehouse(spark, warehouse_dir).row_counts()
 
 

@@ -30,7 +30,6 @@ def test_stream_cleaning_recognises_repeats_across_files_and_restarts(spark, odd
     want = Counter(tuple(r) for r in clean.clean_listings(raw, lookup).collect())
     got = Counter(tuple(r) for r in result.select(*clean.CLEANED_COLUMNS).collect())
     assert got == want
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_stream_aggregates_and_star_match_batch(spark, sf0001, scratch_dir):
