@@ -8,7 +8,8 @@ work is cut down without losing a repeat:
   have the same one at the same offset, so only windows filed under a 32-gram
   that occurs again need sorting.  Neighbouring windows share their 32-gram
   and travel together, as a segment.
-* Of equal segments only the first is sorted; the others are repeats.
+* Of equal segments only the first is sorted; the others are repeats.  Those
+  under very common 32-grams are first compared in many separate shares.
 * The remaining segments are sorted by bucket-pointer refinement: suffixes
   start in 8-gram buckets, and buckets are refined by the bucket identifiers
   8, 16, 32 ... bytes further on, each step reusing what the last one found.
@@ -28,6 +29,8 @@ WINDOW, GRAM = 100, 32
 NEIGHBOURS = WINDOW - GRAM + 1
 # Text sorted at once, in bytes; a group under one 32-gram stays together.
 SORTED_BYTES = 12 << 20
+# A 32-gram with this share of all segments, or more, is spread over all tasks.
+COMMON_SHARE = 1 / 1024
 # Stands for a null id, which sorts first.
 NO_ID = -(1 << 63)
 
@@ -86,6 +89,30 @@ def text_segments(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(cut, "gram long, segment long, doc long, place long")
 
 
+def common_grams(texts: DataFrame, share: float = COMMON_SHARE) -> DataFrame:
+    """(gram): every 32-gram that files ``share`` of all segments; at most 2 / share rows.
+
+    Such a gram has half that share in enough blocks of text to make up the
+    other half, so only counts of grams that are common in a block are summed.
+    """
+
+    def count(batches):
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch["text"]):
+                found = _segments(data, offsets)
+                if found:
+                    grams, counts = np.unique(found[0].view(np.int64), return_counts=True)
+                    often = counts >= share / 2 * len(found[0])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([None, *grams[often].tolist()], pa.int64()),
+                         pa.array([len(found[0]), *counts[often].tolist()], pa.int64())], ["gram", "n"])
+
+    sums = staged(texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(
+        F.sum("n").alias("n")), "common-grams")
+    total = sums.filter("gram IS NULL").first()
+    return sums.filter(F.col("gram").isNotNull() & (F.col("n") >= share / 2 * (total.n if total else 0))).select("gram")
+
+
 def repeated_windows(data: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """Which of the ``windows`` (starts in ``data``, ascending) occur at an earlier one."""
     padded = np.concatenate([data, np.zeros(WINDOW, np.uint8)])
@@ -158,20 +185,47 @@ def _refine(batches):
         yield _sorted_ranges(pa.Table.from_batches(waiting))
 
 
-def repeated_ranges(texts: DataFrame) -> DataFrame:
-    """(doc, tag, ranges): the repeated byte ranges of every text that has some."""
-    same_gram = Window.partitionBy("gram").orderBy("segment", "doc", "place")
-    same_text = Window.partitionBy("gram", "segment").orderBy("doc", "place")
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def marked_segments(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """(gram, doc, place, again): segments that are, or may hold, repeats.
+
+    ``again``: an equal segment comes earlier.  The others are the first of
+    their kind and share their 32-gram with different segments.  Segments under
+    ``common`` grams are compared within shares; what is first in its share, at
+    most one row for each share and segment, is compared again.
+    """
+    same_gram = Window.partitionBy("gram", "share").orderBy("segment", "doc", "place")
+    same_text = Window.partitionBy("gram", "share", "segment").orderBy("doc", "place")
     everywhere = same_gram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    dealt = F.pmod(F.xxhash64("doc", "place"), F.lit(_shuffle_partitions(texts))).cast("int")
     marks = staged(
         text_segments(texts)
+        .join(F.broadcast(common.withColumn("common", F.lit(True))), "gram", "left")
+        .withColumn("share", F.when(F.col("common"), dealt).otherwise(-1))
         .withColumns({"low": F.first("segment").over(everywhere), "high": F.last("segment").over(everywhere)})
         .withColumns({"n": F.row_number().over(same_text), "d": F.first("doc").over(same_text),
                       "p": F.first("place").over(same_text)})
         .withColumn("again", (F.col("d") != F.col("doc")) | (F.col("p") != F.col("place")))
-        .filter("again OR (n = 1 AND low != high)")
-        .select("gram", "doc", "place", "again"),
+        .filter("again OR (n = 1 AND (common OR low != high))")
+        .select("gram", "doc", "place", "again", F.when(F.col("common") & ~F.col("again"), F.col("segment")).alias("segment")),
         "repeated-segments")
+    open_ = marks.filter("segment IS NOT NULL")
+    mixed = open_.groupBy("gram").agg(F.min("segment").alias("low"), F.max("segment").alias("high")).filter("low != high")
+    first = F.first(F.struct("doc", "place")).over(Window.partitionBy("gram", "segment").orderBy("doc", "place"))
+    closed = staged(
+        open_.withColumn("again", first != F.struct("doc", "place"))
+        .join(F.broadcast(mixed.select("gram", F.lit(True).alias("mixed"))), "gram", "left")
+        .filter("again OR mixed").select("gram", "doc", "place", "again"),
+        "common-segments")
+    return marks.filter("segment IS NULL").drop("segment").union(closed)
+
+
+def repeated_ranges(texts: DataFrame) -> DataFrame:
+    """(doc, tag, ranges): the repeated byte ranges of every text that has some."""
+    marks = marked_segments(texts, common_grams(texts))
     start = F.shiftright("place", 14).bitwiseAND(F.lit((1 << 34) - 1))
     length = F.col("place").bitwiseAND(F.lit(127)) + WINDOW
     tag = F.shiftright("place", 48).cast("int")
@@ -181,7 +235,7 @@ def repeated_ranges(texts: DataFrame) -> DataFrame:
         "doc", "tag", F.col("text").cast("binary").alias("body"))
     segments = unsure.join(bodies, ["doc", "tag"]).select(
         "gram", "doc", "place", F.substring("body", (start + 1).cast("int"), length.cast("int")).alias("body"))
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = _shuffle_partitions(texts)
     partly = (
         segments.repartition(parts, "gram").sortWithinPartitions("gram", "doc", "place")
         .mapInArrow(_refine, "doc long, tag int, start long, end long")

@@ -50,9 +50,9 @@ def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def test_repeats_are_cut_like_brute_force(documents):
+def cut_by_hand(rows: list[tuple[int | None, str | None]]) -> dict:
     seen, want = set(), {}
-    for doc_id, text in sorted(texts(), key=lambda r: (r[0] is not None, r[0] or 0)):
+    for doc_id, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
         body = (text or "").encode()
         gone = np.zeros(len(body), bool)
         for p in range(len(body) - 99):
@@ -60,11 +60,30 @@ def test_repeats_are_cut_like_brute_force(documents):
                 gone[p:p + 100] = True
             seen.add(body[p:p + 100])
         want[doc_id] = (int(gone.sum()), bytes(np.frombuffer(body, np.uint8)[~gone]))
+    return want
+
+
+def test_repeats_are_cut_like_brute_force(documents):
     rows = repeated_text.remove_repeats(documents).select("document.doc_id", "n_removed", "kept").collect()
+    want = cut_by_hand(texts())
     assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == want
     assert len(rows) == len(want)
 
 
+def test_repeats_under_a_very_common_passage(spark):
+    """One passage in every document, in new surroundings or in a few repeated ones."""
+    passage, line = words(50, 12), words(51, 25) + "\n"
+    rows = [(i, f"{words(100 + i % 40, 30)} {passage} {words(200 + i % 60, 30)}" + line * (i % 4)) for i in range(150)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(6)
+    typed = frame.select(F.col("doc_id").alias("doc"), F.lit(0).alias("tag"), "text")
+    segments = Counter(r.gram for r in repeated_text.text_segments(typed).collect())
+    common = {r.gram for r in repeated_text.common_grams(typed, 1 / 50).collect()}
+    total = sum(segments.values())
+    assert {g for g, n in segments.items() if n >= total / 50} <= common and len(common) <= 100
+    found = repeated_text.remove_repeats(frame).select("document.doc_id", "n_removed", "kept").collect()
+    assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in found} == cut_by_hand(rows)
+
+
 def test_row_listed_twice_keeps_its_text(spark):
     rows = spark.createDataFrame([(1, words(8, 100))] * 2, "doc_id long, text string")
     assert [r.n_removed for r in repeated_text.remove_repeats(rows).collect()] == [0, 0]
