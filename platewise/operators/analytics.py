@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from platewise.functions.numeric import exact_avg, rounded_avg
 from platewise.operators.common import expand_counts
 
+# The head of a review in a listing's review text, and what may trail a review.
+REVIEW_START = r"\('Rated ([0-9]+(?:\.[0-9]+)?)',"
+REVIEW_END = ")], \t\n\v\f\r"
+
 HIGH_COST_LOW_QUALITY = "High Cost, Low Quality ⚠️"
 LOW_COST_HIGH_QUALITY = "Low Cost, High Quality ✅"
 BALANCED = "Balanced"
@@ -340,3 +344,54 @@ def rating_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .select("url", F.col("o.rating").alias("old_rating"), F.col("n.rating").alias("new_rating"),
                 F.col("o.votes").alias("old_votes"), F.col("n.votes").alias("new_votes"))
     )
+
+
+def review_rating_gap(listings: DataFrame) -> DataFrame:
+    """Every outlet's shown rating beside the mean rating in its reviews.
+
+    ``listings`` has url, rating, votes and reviews_list.  A review starts at
+    ``('Rated 4.0',`` and runs to the next one; an outlet's equal reviews count
+    once, in whatever row they stand.  The rating comes from the rated row with
+    most votes (then the higher rating).  Outlets without a rating or without
+    reviews have no row.
+    """
+    known = listings.filter("url IS NOT NULL")
+    shown = known.filter("rating IS NOT NULL").groupBy("url").agg(F.max(F.struct("votes", "rating")).alias("s"))
+    pieces = F.split("reviews_list", rf"(?={REVIEW_START})")
+    reviews = (
+        known.select("url", F.explode(pieces).alias("piece"))
+        .withColumn("stars", F.regexp_extract("piece", f"^{REVIEW_START}", 1))
+        .filter("stars != ''")
+        .select("url", F.col("stars").cast("double").alias("stars"),
+                F.sha2(F.rtrim("piece", F.lit(REVIEW_END)), 256).alias("review"))
+        .distinct()
+        .groupBy("url").agg(F.count(F.lit(1)).alias("review_count"), F.avg("stars").alias("review_rating"))
+    )
+    return shown.join(reviews, "url").select(
+        "url", F.col("s.rating").alias("rating"), "review_count", "review_rating",
+        (F.col("s.rating") - F.col("review_rating")).alias("rating_gap"))
+
+
+def cuisine_gaps(facts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each cuisine's share of a neighbourhood's listings and of its cluster peers'.
+
+    One row for every neighbourhood of ``assignments`` (neighbourhood, cluster)
+    and cuisine found in its cluster.  A share of no listings is null.
+    """
+    places = assignments.select("neighbourhood", "cluster")
+    own = (
+        facts.filter("cuisine_name IS NOT NULL").groupBy("neighbourhood", "cuisine_name")
+        .agg(F.count(F.lit(1)).alias("own")).join(places, "neighbourhood")
+    )
+    cuisines = own.groupBy("cluster", "cuisine_name").agg(F.sum("own").alias("everywhere"))
+    totals = own.groupBy("neighbourhood").agg(F.sum("own").alias("own_total"))
+    clusters = own.groupBy("cluster").agg(F.sum("own").alias("total"))
+    n, all_own = (F.coalesce(c, F.lit(0)) for c in ("own", "own_total"))
+    own_share = F.try_divide(n, all_own)
+    peer_share = F.try_divide(F.col("everywhere") - n, F.col("total") - all_own)
+    return (
+        places.join(cuisines, "cluster").join(clusters, "cluster").join(totals, "neighbourhood", "left")
+        .join(own.drop("cluster"), ["neighbourhood", "cuisine_name"], "left")
+        .select("neighbourhood", "cluster", "cuisine_name", own_share.alias("own_share"),
+                peer_share.alias("peer_share"), (peer_share - own_share).alias("share_gap"))
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import clustering, dashboard
+from platewise.operators import analytics, clustering, dashboard
 from platewise.plans.inputs import facts, stage
 from platewise.schemas import FEATURE_COLUMNS
 from platewise.session import new_work_dir
@@ -84,6 +84,12 @@ def cluster_zone_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.cluster_zone_mix(fit(spark, data_dir).assignments)
 
 
+def cuisine_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuisines a neighbourhood has less of than others in its cluster, to decide what to open where."""
+    cuisines = stage(spark, facts(spark, data_dir).select("neighbourhood", "cuisine_name"), "cuisine-facts")
+    return analytics.cuisine_gaps(cuisines, fit(spark, data_dir).assignments)
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood's standardised features on the first two principal components."""
     scaled = clustering.standardize_features(points(spark, data_dir))

@@ -167,6 +167,12 @@ def refresh_rating_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.rating_changes(*states)
 
 
+def review_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outlets' shown ratings against the mean of their reviews, to find flattering ones."""
+    return analytics.review_rating_gap(
+        raw_listings(spark, data_dir).select("url", rating_value("rate").alias("rating"), "votes", "reviews_list"))
+
+
 # --- profiling the raw delivery ------------------------------------------------------
 
 

@@ -14,6 +14,8 @@ from platewise.functions.parsing import NUMERAL_PATTERN, WHITESPACE_CLASS
 
 _STRIP = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
+_REVIEW = r"\(''Rated ([0-9]+(?:\.[0-9]+)?)'',"
+
 
 def _strip(expr: str) -> str:
     return f"regexp_replace({expr}, '{_STRIP}', '', 'g')"
@@ -374,3 +376,23 @@ SELECT on_v AS online_avg_votes, off_v AS offline_avg_votes,
        (on_s * off_n - off_s * on_n) / (10.0 * nullif(on_n, 0) * nullif(off_n, 0)) AS rating_diff
 FROM m
 """
+
+REVIEW_RATING_GAP_SQL = f"""
+WITH listings AS (SELECT url, rate, votes, reviews_list FROM ({parsed_listings_sql()}) WHERE url IS NOT NULL),
+shown AS (
+    SELECT url, rate AS rating FROM listings WHERE rate IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY votes DESC NULLS LAST, rate DESC) = 1
+),
+reviews AS (
+    SELECT DISTINCT url, stars, rtrim(body, ')], ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS body
+    FROM (
+        SELECT url, unnest(regexp_extract_all(reviews_list, '{_REVIEW}', 1)) AS stars,
+               unnest(regexp_split_to_array(reviews_list, '{_REVIEW}')[2:]) AS body
+        FROM listings
+    )
+)
+SELECT url, rating, count(*) AS review_count, avg(stars::DOUBLE) AS review_rating,
+       rating - avg(stars::DOUBLE) AS rating_gap
+FROM shown JOIN reviews USING (url)
+GROUP BY url, rating
+"""

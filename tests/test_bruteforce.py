@@ -122,3 +122,27 @@ def test_rating_changes_show_new_states_only(spark):
         [("a", 3.0, 2), ("b", 4.5, None), ("c", 2.0, 9), ("c", 2.5, 9), ("new", 1.0, 1), (None, 2.0, 2)], schema)
     got = {tuple(r) for r in analytics.rating_changes(before, after).collect()}
     assert got == {("b", None, 4.5, None, None), ("c", 2.0, 2.5, 1, 9)}
+
+
+def test_cuisine_gaps_compare_with_peers_only(spark):
+    places = spark.createDataFrame([("a", 0), ("b", 0), ("empty", 0), ("alone", 1)], "neighbourhood string, cluster int")
+    facts = spark.createDataFrame(
+        [("a", "Thai"), ("a", "Thai"), ("a", "Cafe"), ("b", "Cafe"), ("a", None), ("alone", "Thai"), ("other", "Thai")],
+        "neighbourhood string, cuisine_name string")
+    got = {(r[0], r[2]): (r.own_share, r.peer_share, r.share_gap) for r in analytics.cuisine_gaps(facts, places).collect()}
+    assert got == {
+        ("a", "Thai"): (2 / 3, 0, -2 / 3), ("a", "Cafe"): (1 / 3, 1, 1 - 1 / 3),
+        ("b", "Thai"): (0, 2 / 3, 2 / 3), ("b", "Cafe"): (1, 1 / 3, 1 / 3 - 1),
+        ("empty", "Thai"): (None, 0.5, None), ("empty", "Cafe"): (None, 0.5, None),
+        ("alone", "Thai"): (1, None, None),
+    }
+
+
+def test_equal_reviews_of_an_outlet_count_once(spark):
+    """The reviews are made up for the test."""
+    rows = [
+        ("u", 4.0, 10, "[('Rated 5.0', 'good'), ('Rated 2', 'bad')]"), ("u", 3.0, None, "[('Rated 2', 'bad') , ('Rated 5.0', 'good')]"),
+        ("no reviews", 4.0, 1, "[]"), ("null text", 4.0, 1, None), ("unrated", None, 1, "[('Rated 5.0', 'x')]"), (None, 4.0, 1, "[('Rated 5.0', 'x')]"),
+    ]
+    listings = spark.createDataFrame(rows, "url string, rating double, votes int, reviews_list string")
+    assert [tuple(r) for r in analytics.review_rating_gap(listings).collect()] == [("u", 4.0, 2, 3.5, 0.5)]

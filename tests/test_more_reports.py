@@ -22,6 +22,7 @@ CASES = [
     (reports.type_volume_share, reports_sql.TYPE_VOLUME_SHARE_SQL, True),
     (reports.top_decile_rating_gap, reports_sql.TOP_DECILE_RATING_GAP_SQL, False),
     (reports.online_order_uplift, reports_sql.ONLINE_ORDER_UPLIFT_SQL, False),
+    (reports.review_rating_gap, reports_sql.REVIEW_RATING_GAP_SQL, False),
     (jobs.load_reconciliation, jobs_sql.LOAD_RECONCILIATION_SQL, False),
     (jobs.refresh_member_changes, jobs_sql.REFRESH_MEMBER_CHANGES_SQL, True),
     (jobs.top_neighbourhoods_after_refresh, jobs_sql.TOP_NEIGHBOURHOODS_AFTER_REFRESH_SQL, True),
