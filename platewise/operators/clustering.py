@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import permutations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA, VectorAssembler
@@ -311,3 +312,29 @@ def pca_projection(scaled: DataFrame, k: int = 2) -> Projection:
         [(j + 1, float(explained[j] * 100)) for j in range(k)], "component int, variance_pct double"
     ).select("component", F.round("variance_pct", 1).alias("variance_pct"))
     return Projection(points=projected, explained=shares)
+
+
+def cluster_stability(first: DataFrame, refit: DataFrame) -> DataFrame:
+    """Which neighbourhoods keep their cluster in a refitted model, and their share.
+
+    Both inputs have neighbourhood and cluster.  The refit's clusters take the
+    first model's ids, one to one, so that most neighbourhoods keep theirs; all
+    renamings are tried, which suits a handful of clusters.  A neighbourhood
+    that the refit lacks is not kept.
+    """
+    both = first.select("neighbourhood", F.col("cluster").alias("first_cluster")).join(
+        refit.select("neighbourhood", F.col("cluster").alias("refit_id")), "neighbourhood", "left")
+    counts = {(r[0], r[1]): r[2] for r in both.groupBy("first_cluster", "refit_id").count().collect()}
+    ids = sorted({i for pair in counts for i in pair if i is not None})
+
+    def keeping(names):
+        return sum(counts.get((name, i), 0) for i, name in zip(ids, names))
+
+    best = max(permutations(ids), key=keeping)
+    renamed = F.lit(None).cast("int")
+    for i, name in zip(ids, best):
+        renamed = F.when(F.col("refit_id") == i, F.lit(name)).otherwise(renamed)
+    return both.withColumn("refit_cluster", renamed).select(
+        "neighbourhood", "first_cluster", "refit_cluster",
+        F.coalesce(F.col("first_cluster") == F.col("refit_cluster"), F.lit(False)).alias("kept"),
+        F.lit(keeping(best) / max(1, sum(counts.values()))).alias("kept_share"))

@@ -90,6 +90,14 @@ def cuisine_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cuisine_gaps(cuisines, fit(spark, data_dir).assignments)
 
 
+def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbourhoods that keep their cluster once the later delivery is added, to tell if clusters merit names."""
+    grown = facts(spark, data_dir).unionByName(facts(spark, data_dir, "listing_refresh"))
+    later = stage(spark, clustering.complete_features(clustering.neighbourhood_features(grown)), "features")
+    return clustering.cluster_stability(
+        fit(spark, data_dir).assignments, clustering.cluster_neighbourhoods(later).assignments)
+
+
 def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each neighbourhood's standardised features on the first two principal components."""
     scaled = clustering.standardize_features(points(spark, data_dir))

@@ -146,3 +146,14 @@ def test_equal_reviews_of_an_outlet_count_once(spark):
     ]
     listings = spark.createDataFrame(rows, "url string, rating double, votes int, reviews_list string")
     assert [tuple(r) for r in analytics.review_rating_gap(listings).collect()] == [("u", 4.0, 2, 3.5, 0.5)]
+
+
+def test_cluster_stability_ignores_numbering(spark):
+    first = spark.createDataFrame([("a1", 0), ("a2", 0), ("b1", 1), ("b2", 1), ("c1", 2), ("d1", 3)],
+                                  "neighbourhood string, cluster int")
+    refit = spark.createDataFrame([("a1", 3), ("a2", 3), ("b1", 0), ("b2", 1), ("c1", 1), ("new", 2)],
+                                  "neighbourhood string, cluster int")
+    rows = {r.neighbourhood: r for r in clustering.cluster_stability(first, refit).collect()}
+    assert {n for n, r in rows.items() if r.kept} == {"a1", "a2", "b1", "c1"}
+    assert {r.kept_share for r in rows.values()} == {4 / 6} and rows["d1"].refit_cluster is None
+    assert {r.kept_share for r in clustering.cluster_stability(refit, refit).collect()} == {1.0}
