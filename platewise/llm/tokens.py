@@ -16,9 +16,10 @@ import numpy as np
 
 # Word parts kept per worker process; beyond it the cache starts anew.
 CACHED_PARTS = 1_000_000
-# Latin letters and ASCII: Unicode normalisation leaves them alone, and lower
-# case changes them one for one.
-_LATIN = "À-ÖØ-öø-įĲ-ɏ"
+# Latin letters beyond ASCII that Unicode normalisation leaves alone and whose
+# lower case is one of them too; some capitals, like Ə, have theirs elsewhere.
+_RANGE = range(0xC0, 0x250)
+_LATIN = "".join(c for c in map(chr, _RANGE) if c.isalpha() and len(c.lower()) == 1 and ord(c.lower()) in _RANGE)
 _OTHER = re.compile(f"[^\\t-\\r -~{_LATIN}]|<\\|")
 _PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[a-z{_LATIN}]+|[0-9]|[!-/:-@\\[-`{{-~]+")
 
@@ -49,7 +50,7 @@ class TextEncoder:
 
     def _parts_stand_alone(self) -> bool:
         """Whether this tokenizer lower-cases and splits as ``_PARTS`` does."""
-        probe = "The Étés' straße,  it's 42!!\n(antidisestablishmentarianism)*** x_y"
+        probe = "The Étés' straße,  it's 42!!\n(antidisestablishmentarianism)*** x_y " + " ".join(_LATIN)
         return self._plain(probe) == self._latin(probe)
 
     def _part(self, part: str) -> bytes:

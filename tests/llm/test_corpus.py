@@ -17,8 +17,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.llm import (
-    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, token_store, toxicity, url_trust,
-    vector_search,
+    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, token_store, tokens, toxicity,
+    url_trust, vector_search,
 )
 
 DOCS = "doc_id long, text string, source string, size string, n_shingles string, score string"
@@ -150,6 +150,15 @@ def expected_ids() -> dict:
     return {i: [*encoder.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts()}
 
 
+def test_every_latin_letter_is_encoded_like_the_tokenizer_does():
+    encoder = tokens.TextEncoder(tokenizer())
+    assert encoder.direct
+    for letter in map(chr, range(1, 0x250)):
+        for text in (letter, f"a{letter}b", f"{letter}li x"):
+            ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+            assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids, text
+
+
 def test_packing_is_gapless_and_complete(documents):
     want, sequences, pieces = expected_ids(), defaultdict(list), defaultdict(list)
     for r in packing.pack_documents(documents, tokenizer()).collect():
