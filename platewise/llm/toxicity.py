@@ -1,10 +1,10 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are mapped to symbols: insult, threat, target, negation, report, other.
-Small transducers read a clause's symbols and name its matches: an insult or
-threat on its own, aimed at somebody, negated, or reported as somebody else's
-words.  Weights of the match kinds, and the word stems that count as insults,
-are learned from labelled documents.
+Small transducers read a clause's symbols and name each insult or threat by its
+frame: reported as somebody else's words, negated, aimed at somebody, or on its
+own.  Weights of the match kinds, and the word stems that count as insults, are
+learned from labelled documents.
 """
 
 from __future__ import annotations
@@ -30,13 +30,16 @@ THREATS = "kill hurt destroy beat shoot stab strangle punish tuer frapper détru
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 # Transducers over symbols: i insult, h threat, t target, n negation, r report, o other.
-KINDS = {
-    "reported": re.compile(r"r[^ih]*(?=[ih])"),
-    "negated": re.compile(r"n[ot]{0,2}(?=[ih])"),
-    "aimed": re.compile(r"t[^ih]{0,4}(?=[ih])|[ih](?=[^ih]{0,3}t)"),
-    "threat": re.compile(r"h"),
-    "insult": re.compile(r"i"),
+# The bar stands for the insult or threat that is judged; the first frame that fits is its only one.
+FRAMES = {
+    "reported": re.compile(r"r.*\|"),
+    "negated": re.compile(r"n[ot]{0,2}\|"),
+    "aimed": re.compile(r"t[^ih]{0,4}\||\|[^ih]{0,3}t"),
+    "alone": re.compile(r"\|"),
 }
+KINDS = [(symbol, frame) for symbol in "ih" for frame in FRAMES]
+# Kinds that count as toxic as long as labelled texts do not tell otherwise.
+OPEN = np.array([kind in (("i", "aimed"), ("i", "alone"), ("h", "aimed")) for kind in KINDS], float)
 STEM_SIZES = (4, 5, 6)
 
 
@@ -50,8 +53,13 @@ def _features(text: str, stems: frozenset, heads: frozenset, frame: dict) -> lis
                 "i" if any(w[:k] in stems for k in STEM_SIZES) or w + "$" in stems else frame.get(w, "o")
                 for w in _WORD.findall(clause))
             if "i" in symbols:
-                for kind, match in KINDS.items():
-                    counts[kind] += len(match.findall(symbols))
+                report = symbols.find("r")
+                for at, symbol in enumerate(symbols):
+                    if symbol in "ih":
+                        # A report holds for the rest of its clause; other frames reach five words at most.
+                        said = "r" if 0 <= report < at else ""
+                        around = f"{said}{symbols[max(0, at - 5):at]}|{symbols[at + 1:at + 5]}"
+                        counts[symbol, next(f for f, fits in FRAMES.items() if fits.search(around))] += 1
     return [math.log1p(n) for n in counts.values()]
 
 
@@ -91,15 +99,28 @@ class ToxicityModel:
 
 
 def _fit_weights(features: np.ndarray, toxic: np.ndarray) -> tuple[list[float], float]:
-    """Logistic regression with equal class weights and non-negative match weights."""
-    x = np.column_stack([features, np.ones(len(features))])
+    """Logistic regression with equal class weights and non-negative match weights.
+
+    The open kinds first get one weight together.  From there every kind finds
+    its own; kinds that labelled texts hardly show stay near where they start.
+    A negated insult starts half as sure as a plain one, because "no, you ..."
+    denies nothing; what is reported starts at zero.
+    """
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
-    w = np.zeros(x.shape[1])
-    for _ in range(3000):
-        p = 1 / (1 + np.exp(-x @ w))
-        w -= 2.0 * (x.T @ (share * (p - toxic)) + 1e-4 * w)
-        w[:-1] = np.maximum(w[:-1], 0)
-    return w[:-1].tolist(), float(w[-1])
+
+    def descend(x: np.ndarray, start: np.ndarray, bias: float, bias_rate: float) -> tuple[np.ndarray, float]:
+        w = start
+        for _ in range(3000):
+            off = share * (1 / (1 + np.exp(-x @ w - bias)) - toxic)
+            w = np.maximum(w - 2.0 * (x.T @ off + 1e-4 * (w - start)), 0)
+            bias -= bias_rate * (off.sum() + 1e-4 * bias)
+        return w, bias
+
+    together, bias = descend(np.log1p(np.expm1(features) @ OPEN)[:, None], np.zeros(1), 0.0, 2.0)
+    start = together * OPEN
+    start[KINDS.index(("i", "negated"))] = min(together[0], (together[0] - bias / math.log(2)) / 2)
+    weights, _ = descend(features, start, bias, 0.0)
+    return weights.tolist(), float(bias)
 
 
 def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 5000) -> ToxicityModel:
@@ -175,7 +196,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 5000)
         features = np.array([r.f for r in seen]).reshape(len(seen), len(KINDS))
         model.weights, model.bias = _fit_weights(features, np.array([r.toxic for r in seen]))
     if toxic == 0 or not stems:
-        model.weights, model.bias = [1.0] * len(KINDS), -1.0
+        model.weights, model.bias = (2.0 * OPEN * (toxic > 0)).tolist(), -1.0
     return model
 
 

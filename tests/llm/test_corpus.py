@@ -13,6 +13,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -241,20 +242,50 @@ def test_search_is_exact(spark):
     assert found == want
 
 
-def test_toxicity_finds_unseen_texts(spark):
-    # Invented texts; "zorgel" stands for an insult.
+def insulting_rows() -> list[tuple[int, str, int]]:
+    """Invented texts with labels; "zorgel" stands for an insult."""
     rows = []
     for i in range(400):
         text = words(i, 60).split()
         if i % 4 == 0:
             text.insert(i % 50, "zorgelin" if i % 8 else "zorgelo")
         rows.append((i, " ".join(text), int(i % 4 == 0)))
+    return rows
+
+
+def test_toxicity_finds_unseen_texts(spark):
+    rows = insulting_rows()
     documents = spark.createDataFrame([r[:2] for r in rows] + [(900, None), (901, "")], "doc_id long, text string")
     labels = spark.createDataFrame([(r[0], r[2]) for r in rows] + [(None, 1), (5, None)], "doc_id long, toxic int")
     scored = {r.doc_id: r.predicted for r in toxicity.score_toxicity(documents, labels).collect()}
     assert all(scored[i] == toxic for i, _, toxic in rows) and scored[900] == scored[901] == 0
 
 
+@pytest.fixture(scope="module")
+def toxicity_of(spark):
+    """Scores of single texts by a model trained on the invented texts."""
+    rows = spark.createDataFrame(insulting_rows(), "doc_id long, text string, toxic int")
+    scores = toxicity.train_toxicity(rows.drop("toxic"), rows.drop("text"))._scores()
+    return lambda text: scores(pa.array([text]))[0]
+
+
+def test_quoted_and_negated_insults_score_lower(toxicity_of):
+    # Made-up sentences.
+    bare = toxicity_of("You are a zorgelin.")
+    assert bare >= 0.5 > toxicity_of("The paper wrote that they are a zorgelin and a zorgelo.")
+    assert toxicity_of("You are not a zorgelin.") < bare
+    assert toxicity_of("The paper wrote that they are a zorgelin. You are a zorgelin.") >= 0.5
+
+
+def test_clean_texts_that_negate_insults_teach_their_weight():
+    alone, negated = (toxicity.KINDS.index(("i", frame)) for frame in ("alone", "negated"))
+    features, toxic = np.zeros((400, len(toxicity.KINDS))), np.zeros(400)
+    features[:100, alone], toxic[:100] = np.log(2), 1
+    features[100:110, negated] = np.log(2)
+    weights, bias = toxicity._fit_weights(features, toxic)
+    assert weights[negated] * np.log(2) + bias < 0 < weights[alone] * np.log(2) + bias
+
+
 def test_url_rules_and_links(spark):
     rules = [("allow", "com/"), ("block", "bad.com/x/")]
     pages = spark.createDataFrame([
