@@ -47,12 +47,12 @@ def _features(text: str, stems: frozenset, heads: frozenset, frame: dict) -> lis
     """How often each kind of match occurs, damped; all zero for most texts."""
     counts = dict.fromkeys(KINDS, 0)
     words = _WORD.findall(text.lower())
-    if any(w[:STEM_SIZES[0]] in heads for w in words):
+    if any(w[:STEM_SIZES[0]] in heads or frame.get(w) == "h" for w in words):
         for clause in _CLAUSE.split(text.lower()):
             symbols = "".join(
                 "i" if any(w[:k] in stems for k in STEM_SIZES) or w + "$" in stems else frame.get(w, "o")
                 for w in _WORD.findall(clause))
-            if "i" in symbols:
+            if "i" in symbols or "h" in symbols:
                 report = symbols.find("r")
                 for at, symbol in enumerate(symbols):
                     if symbol in "ih":

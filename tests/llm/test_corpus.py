@@ -286,6 +286,13 @@ def test_clean_texts_that_negate_insults_teach_their_weight():
     assert weights[negated] * np.log(2) + bias < 0 < weights[alone] * np.log(2) + bias
 
 
+def test_threats_count_without_insults(toxicity_of):
+    # Made-up sentences.
+    assert toxicity_of("I will kill you.") >= 0.5
+    for text in ("They said the storm may kill them.", "I will not hurt you.", "Kill the old process first."):
+        assert toxicity_of(text) < 0.5
+
+
 def test_url_rules_and_links(spark):
     rules = [("allow", "com/"), ("block", "bad.com/x/")]
     pages = spark.createDataFrame([
