@@ -5,7 +5,8 @@ component has the same sign, which is where it adds to a score.  The best a
 term can add bounds it.  Once k results are known, the terms whose bounds
 together stay below the k-th score are non-essential: only vectors in the
 postings of an essential term are scored, and the other terms are probed only
-while a vector can still compete.
+while a vector can still compete.  As long as the k-th score is not positive,
+all vectors are scored.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def max_score(query: np.ndarray, own: int, rows: np.ndarray, ids: np.ndarray, k:
         worst = scores[-1]
         essential = int(np.argmax(after < worst)) if (after < worst).any() else len(order)
         terms = order[:essential]
-        listed = (block[:, terms] * np.sign(query[terms]) > 0).any(axis=1)
-        block, names = block[listed], names[listed]
+        if worst > 0:  # otherwise a row in no postings can still compete
+            listed = (block[:, terms] * np.sign(query[terms]) > 0).any(axis=1)
+            block, names = block[listed], names[listed]
         partial, done = block[:, terms] @ query[terms], essential
         while True:
             alive = partial + after[done] >= worst

@@ -242,6 +242,17 @@ def test_search_is_exact(spark):
     assert found == want
 
 
+@pytest.mark.parametrize("low, high", [(-9, 9), (1, 9), (-9, 0)])
+def test_search_is_exact_beyond_the_first_rows(low, high):
+    random_ = np.random.default_rng(3)
+    rows = random_.integers(low, high, (5000, 8)).astype(float)
+    ids = random_.permutation(5000)
+    for query in (np.zeros(8), -np.ones(8), np.ones(8), np.eye(8)[0], random_.integers(-9, 9, 8).astype(float)):
+        scores, found = vector_search.max_score(query, 7, rows, ids, 5)
+        want = sorted((-s, i) for s, i in zip(rows @ query, ids) if i != 7)[:5]
+        assert [(-s, i) for s, i in zip(scores, found)] == want
+
+
 def insulting_rows() -> list[tuple[int, str, int]]:
     """Invented texts with labels; "zorgel" stands for an insult."""
     rows = []
