@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.components import connected_components
-from platewise.llm.staging import id_buckets, in_buckets, staged, without_ids
+from platewise.llm.staging import id_buckets, in_buckets, shared_ids, staged, text_node, with_ids, without_ids
 from platewise.llm.textops import mix64, text_blocks, word_shingles
 
 # Cells of the frequency estimate, and parts it is summed in: 2 MB in all.
@@ -213,8 +213,29 @@ def shingle_components(documents: DataFrame, threshold: int = 75) -> DataFrame:
     Returns doc_id, n_shingles (set size) and component_id (the smallest
     doc_id reachable by links, itself included) for every row.  Null and empty
     texts, and texts of white space alone, have no shingles and no links.
-    Rows that share an id are one node with the links of both.  A null id is
-    linked with nothing.
+    Rows that share an id are one node with the links of both: each text is
+    compared on its own, then the groups of an id's texts are joined.  A null
+    id is linked with nothing.
+    """
+    documents = documents.select("doc_id", "text")
+    shared = shared_ids(documents, "doc_id")
+    if shared.isEmpty():
+        return _text_components(documents, threshold)
+    several = with_ids(documents, shared, "doc_id").withColumn("node", text_node("doc_id", "text"))
+    names = staged(several.select("node", F.col("doc_id").alias("name")).distinct(), "text-names")
+    texts = without_ids(documents, shared, "doc_id").unionByName(several.select(F.col("node").alias("doc_id"), "text"))
+    found = _text_components(texts, threshold)
+    found = staged(found.join(names, found.doc_id == names.node, "left").select(
+        F.coalesce("name", "doc_id").alias("doc_id"), "n_shingles", "component_id"), "text-groups")
+    joined = connected_components(found.select(F.col("doc_id").alias("a"), F.col("component_id").alias("b")))
+    found = found.drop("component_id").join(joined, found.doc_id == joined.id, "left").select(
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("group"))
+    least = found.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "group", "left").select("doc_id", "n_shingles", "component_id")
+
+
+def _text_components(documents: DataFrame, threshold: int) -> DataFrame:
+    """``shingle_components`` of documents whose texts have ids of their own.
 
     Equal sets are represented by their smallest id.  Then each group is
     compared with one document of the prefix lists it shares most, turn after

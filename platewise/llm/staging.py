@@ -27,6 +27,17 @@ def text_tag(text) -> F.Column:
     return F.pmod(F.xxhash64(F.coalesce(text, F.lit(""))), F.lit(1 << 15)).cast("int")
 
 
+def text_node(*columns: str) -> F.Column:
+    """A number for a row whose id is not its own: a hash of ``columns``, from 2**62 up."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 2) + F.lit(1 << 62)
+
+
+def shared_ids(df: DataFrame, key: str) -> DataFrame:
+    """The ids that several rows of ``df`` have."""
+    return staged(df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(
+        F.col(key).isNotNull() & (F.col("n") > 1)).select(key), "shared-ids")
+
+
 def _bucket(column) -> F.Column:
     return F.pmod(F.xxhash64(column), F.lit(FILTER_BUCKETS)).cast("int")
 

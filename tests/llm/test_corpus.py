@@ -126,6 +126,16 @@ def test_shingle_components_match_all_pairs(spark, documents):
     assert 1 < len({want[i][1] for i, _ in copies}) < len(copies)
 
 
+def test_texts_that_share_an_id_are_compared_each(spark):
+    one, other = words(60, 90), words(61, 90)
+    rows = [(1, one), (2, one), (2, other), (3, other + " end"), (4, words(62, 90)), (5, other), (5, words(62, 90) + " end"),
+            (6, words(63, 90)), (7, words(64, 90)), (7, words(64, 90)), (None, one)]
+    found = shingle_join.shingle_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.component_id) for r in found} == {
+        (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 6), (7, 7), (None, None)}
+
+
 def test_mix_meets_targets(documents):
     mixed = mixing.mix_sources(documents.withColumn("sources", F.array("source"))).collect()
     taken = defaultdict(int)
