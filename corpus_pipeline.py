@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from platewise.llm.mixing import mix_sources
 from platewise.llm.packing import pack_documents
 from platewise.llm.queries import word_tokenizer
-from platewise.llm.repeated_text import remove_repeats
+from platewise.llm.repeated_text import NO_ID, remove_repeats
 from platewise.llm.shingle_join import shingle_components
-from platewise.llm.staging import staged, without_ids
+from platewise.llm.staging import shared_ids, staged, text_node, with_ids, without_ids
 from platewise.llm.toxicity import train_toxicity
 
 
@@ -31,9 +31,21 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar ones."""
-    copies = staged(shingle_components(documents).filter("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return without_ids(documents, copies, "doc_id").select(documents.columns)
+    """One row of each group of similar ones: that with the smallest id.
+
+    Of rows repeated whole one stays.  Different rows that share an id are
+    compared like any others, and come after all rows with ids of their own.
+    """
+    rows = documents.withColumn("_node", F.coalesce("doc_id", F.lit(NO_ID)))
+    shared = shared_ids(rows, "_node")
+    if not shared.isEmpty():
+        several = staged(with_ids(rows, shared, "_node").distinct(), "several-rows")
+        still = shared_ids(several, "_node")
+        rows = without_ids(rows, shared, "_node").unionByName(without_ids(several, still, "_node")).unionByName(
+            with_ids(several, still, "_node").withColumn("_node", text_node(*several.columns)))
+    groups = shingle_components(rows.select(F.col("_node").alias("doc_id"), "text"))
+    copies = staged(groups.filter("doc_id != component_id").select(F.col("doc_id").alias("_node")), "copies")
+    return without_ids(rows, copies, "_node").select(documents.columns)
 
 
 def cut_repeats(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from platewise.llm import (
     markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, token_store, tokens, toxicity,
     url_trust, vector_search,
@@ -136,6 +137,14 @@ def test_texts_that_share_an_id_are_compared_each(spark):
         (1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 6), (7, 7), (None, None)}
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, other, third = words(60, 90), words(61, 90), words(62, 90)
+    rows = [(1, one), (1, one), (2, one + " end"), (3, other), (4, third), (4, other + " end"), (None, words(63, 90))]
+    rows += [rows[-1], (5, None), (6, None)]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([rows[0], rows[3], rows[4], rows[6], rows[8], rows[9]])
+
+
 def test_mix_meets_targets(documents):
     mixed = mixing.mix_sources(documents.withColumn("sources", F.array("source"))).collect()
     taken = defaultdict(int)
