@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
-    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, token_store, toxicity, url_trust,
-    vector_search,
+    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, slack_packing, token_store, toxicity,
+    url_trust, vector_search,
 )
 
 URL_RULES = [
@@ -30,6 +30,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """The tokenizer file for texts whose case and white space count, in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a training mix takes of every document, by its source's target."""
     documents = _table(spark, data_dir, "documents").withColumn("sources", F.array("source"))
@@ -83,3 +88,10 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is under a language model of six sevenths of them."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
     return markov_model.score_texts(_table(spark, data_dir, "documents").withColumn("held_out", held_out))
+
+
+def full_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every part of a document in unpadded sequences of 1024 tokens."""
+    placed = slack_packing.pack_windows(_table(spark, data_dir, "documents"), byte_tokenizer())
+    return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
