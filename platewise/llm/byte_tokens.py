@@ -18,7 +18,7 @@ from platewise.llm.tokens import _byte_symbols
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters encoded at once; longer texts are cut where no token can span.
 SLICE = 1 << 18
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _PROBE = "The Étés' straße, it's   42!!\n\n (antidisestablishmentarianism)*** x_y 漢字 ½ \t"
 
