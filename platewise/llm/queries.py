@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
-    markov_model, mixing, near_vectors, packing, repeated_text, shingle_join, slack_packing, token_store, toxicity,
-    url_trust, vector_search,
+    markov_model, mixing, near_vectors, packing, prefix_trie, repeated_text, shingle_join, slack_packing, token_store,
+    toxicity, url_trust, vector_search,
 )
 
 URL_RULES = [
@@ -95,3 +95,8 @@ def full_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = slack_packing.pack_windows(_table(spark, data_dir, "documents"), byte_tokenizer())
     return placed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def shared_turns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of conversations, with what storing it once saves."""
+    return prefix_trie.prefix_trie(prefix_trie.conversation_paths(_table(spark, data_dir, "conversations")))
