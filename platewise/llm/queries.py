@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.llm import (
-    markov_model, mixing, near_vectors, packing, prefix_trie, repeated_text, shingle_join, slack_packing, token_store,
-    toxicity, url_trust, vector_search,
+    collocations, markov_model, mixing, near_vectors, packing, prefix_trie, repeated_text, shingle_join,
+    slack_packing, token_store, toxicity, url_trust, vector_search,
 )
 
 URL_RULES = [
@@ -100,3 +100,8 @@ def full_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_turns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct beginning of conversations, with what storing it once saves."""
     return prefix_trie.prefix_trie(prefix_trie.conversation_paths(_table(spark, data_dir, "conversations")))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
