@@ -24,7 +24,6 @@ from platewise.llm.staging import staged
 
 LONGEST = 4
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-SHARD_COLUMNS = ["words", "before", "after", "again"]
 # Words in one shard, and bytes split into words at once.
 SHARD = 1 << 19
 BLOCK = 1 << 18
@@ -120,10 +119,11 @@ class Strand:
 
 
 class PhraseIndex:
-    """Both strands of a shard; ``words`` are the ids of its symbols."""
+    """Both strands of a shard, a sequence of word ids that starts and ends with 0."""
 
-    def __init__(self, words: np.ndarray, before: np.ndarray, after: np.ndarray):
-        self.words, self.before, self.after = words, Strand(before), after
+    def __init__(self, text: np.ndarray):
+        self.words, self.text = np.unique(text, return_inverse=True)
+        self.before = Strand(_transform(self.text))
 
     def singles(self):
         """Phrases of one symbol: (symbols, start before, size, start after)."""
@@ -159,7 +159,7 @@ class PhraseIndex:
         pairs = self.wider(self.singles(), self.before, True, keep)
         threes = self.wider(pairs, self.before, True, keep)
         yield threes
-        yield self.wider(threes, Strand(self.after), False, keep)
+        yield self.wider(threes, Strand(_transform(self.text[::-1].copy())), False, keep)
 
 
 def _bit_table(keys: DataFrame, bit) -> np.ndarray:
@@ -172,54 +172,44 @@ def _bit_table(keys: DataFrame, bit) -> np.ndarray:
     return table.ravel()
 
 
-def index_shards(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One row per shard of (lang, text): its words' ids and its two transforms.
+def _shards(batches, frequent: np.ndarray):
+    """(word ids, ids that the shard before ended with) of every shard of the texts in ``batches``.
 
-    A task's next shard of a language starts with the last words of the one
-    before, ``again``, so that no phrase is lost between them.
+    A language's next shard starts with the last words of the one before, so
+    that no phrase is lost between them.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(frequent)
-
-    def index(batches):
-        ids: dict[str, WordIds] = {}
-        held: dict[str, list[np.ndarray]] = {}
-        sizes: dict[str, int] = {}
-        continued: set[str] = set()  # whose next shard repeats the end of the last one
-
-        def shard(lang):
-            again = held[lang][0][:LONGEST - 1] if lang in continued else np.zeros(0, np.uint64)
-            text = np.concatenate(held[lang])
-            held[lang], sizes[lang] = [text[1 - LONGEST:]], 0
-            continued.add(lang)
-            text = np.concatenate([np.zeros(1, np.uint64), text, np.zeros(1, np.uint64)])
-            text = text[(text != 0) | np.append(True, text[:-1] != 0)]
-            words, text = np.unique(text, return_inverse=True)
-            columns = [words, _transform(text), _transform(text[::-1].copy()), again]
-            return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], SHARD_COLUMNS)
-
-        for batch in batches:
-            langs = batch["lang"].to_pylist()
-            for lang in dict.fromkeys(langs):
-                known = ids.get(lang)
-                if known is None or len(known) > CACHED_WORDS:
-                    known = ids[lang] = WordIds(lang, shared.value)
-                rows = batch["text"].filter(pa.array([x == lang for x in langs])).cast(pa.binary())
-                for block in _blocks(rows.to_pylist()):
-                    tokens = _TOKEN.findall(block.lower())
-                    held.setdefault(lang, []).append(
-                        np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)))
-                    sizes[lang] = sizes.get(lang, 0) + len(tokens)
-                    if sizes[lang] >= SHARD:
-                        yield shard(lang)
-        for lang in [x for x in held if sizes[x]]:
-            yield shard(lang)
-
-    return texts.mapInArrow(index, ", ".join(f"{c} binary" for c in SHARD_COLUMNS))
-
-
-def _phrases(shards: DataFrame, frequent: np.ndarray | None) -> DataFrame:
-    """Counts of phrases, summed over shards: pairs, or longer phrases made of ``frequent`` pairs."""
-    shared = shards.sparkSession.sparkContext.broadcast(frequent)
+    ids: dict[str, WordIds] = {}
+    held: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
+
+    def shard(lang):
+        again = held[lang][0]
+        text = np.concatenate(held[lang])
+        held[lang], sizes[lang] = [text[1 - LONGEST:]], 0
+        text = np.concatenate([np.zeros(1, np.uint64), text, np.zeros(1, np.uint64)])
+        return text[(text != 0) | np.append(True, text[:-1] != 0)], again
+
+    for batch in batches:
+        langs = batch["lang"].to_pylist()
+        for lang in dict.fromkeys(langs):
+            known = ids.get(lang)
+            if known is None or len(known) > CACHED_WORDS:
+                known = ids[lang] = WordIds(lang, frequent)
+            rows = batch["text"].filter(pa.array([x == lang for x in langs])).cast(pa.binary())
+            for block in _blocks(rows.to_pylist()):
+                tokens = _TOKEN.findall(block.lower())
+                held.setdefault(lang, [np.zeros(0, np.uint64)]).append(
+                    np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens)))
+                sizes[lang] = sizes.get(lang, 0) + len(tokens)
+                if sizes[lang] >= SHARD:
+                    yield shard(lang)
+    for lang in [x for x in held if sizes[x]]:
+        yield shard(lang)
+
+
+def _phrases(texts: DataFrame, frequent: np.ndarray, pairs: np.ndarray | None = None) -> DataFrame:
+    """Counts of phrases of ``frequent`` words, summed over shards: pairs, or longer ones made of ``pairs``."""
+    shared = texts.sparkSession.sparkContext.broadcast((frequent, pairs))
 
     def rows(phrases, size):
         columns = [phrases[:, k].view(np.int64) if k < phrases.shape[1] else np.zeros(len(size), np.int64)
@@ -229,20 +219,17 @@ def _phrases(shards: DataFrame, frequent: np.ndarray | None) -> DataFrame:
                 [pa.array(c[start:start + (1 << 16)]) for c in (*columns, size)], [*WORDS, "a"])
 
     def count(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                words, before, after, again = (
-                    np.frombuffer(batch[c][row].as_buffer(), kind)
-                    for c, kind in zip(SHARD_COLUMNS, (np.uint64, np.int32, np.int32, np.uint64)))
-                index = PhraseIndex(words, before, after)
-                for symbols, _, size, _ in [index.pairs()] if shared.value is None else index.longer(shared.value):
-                    yield from rows(words[symbols], size)
-                # The last shard has counted these phrases already.
-                for n in [2] if shared.value is None else range(3, LONGEST):
-                    twice = [again[k:k + n] for k in range(len(again) - n + 1) if again[k:k + n].all()]
-                    yield from rows(np.array(twice, np.uint64).reshape(-1, n), np.full(len(twice), -1))
-
-    counts = shards.mapInArrow(count, ", ".join(f"{w} long" for w in WORDS) + ", a long")
+        frequent, pairs = shared.value
+        for text, again in _shards(batches, frequent):
+            index = PhraseIndex(text)
+            for symbols, _, size, _ in [index.pairs()] if pairs is None else index.longer(pairs):
+                yield from rows(index.words[symbols], size)
+            # The shard before has counted these phrases already.
+            for n in [2] if pairs is None else range(3, LONGEST):
+                twice = [again[k:k + n] for k in range(len(again) - n + 1) if again[k:k + n].all()]
+                yield from rows(np.array(twice, np.uint64).reshape(-1, n), np.full(len(twice), -1))
+
+    counts = texts.mapInArrow(count, ", ".join(f"{w} long" for w in WORDS) + ", a long")
     return counts.groupBy(*WORDS).agg(F.sum("a").alias("a"))
 
 
@@ -301,10 +288,10 @@ def collocations(documents: DataFrame, least: int = 30, top: int = 2000) -> Data
     totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
     words = counts.filter(F.col("a") >= least).withColumn("id", F.xxhash64("lang", "word"))
 
-    shards = staged(index_shards(texts, _bit_table(words, F.col("id").bitwiseAND(FILTER_BITS - 1))), "phrase-index")
-    pairs = staged(_phrases(shards, None).filter(F.col("a") >= least), "word-pairs")
+    frequent = _bit_table(words, F.col("id").bitwiseAND(FILTER_BITS - 1))
+    pairs = staged(_phrases(texts, frequent).filter(F.col("a") >= least), "word-pairs")
     pair_bit = F.col("w1").bitwiseXOR(F.shiftrightunsigned("w2", 7)).bitwiseAND(FILTER_BITS - 1)
-    longer = staged(_phrases(shards, _bit_table(pairs, pair_bit)).filter(F.col("a") >= least), "long-phrases")
+    longer = staged(_phrases(texts, frequent, _bit_table(pairs, pair_bit)).filter(F.col("a") >= least), "long-phrases")
     scored = _scored(pairs.unionByName(longer), words)
 
     def named(phrases, k, *more):
