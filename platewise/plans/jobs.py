@@ -18,8 +18,9 @@ from platewise.plans.inputs import raw_listings, stage
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
 from platewise.session import new_work_dir
 from platewise.sources import files
+from platewise.sources.storage import passing_folder
 from platewise.sources.tables import read_zone_lookup
-from platewise.sources.warehouse import Warehouse
+from platewise.sources.warehouse import LISTINGS_TABLE, Warehouse
 
 # --- the cleaned table ---------------------------------------------------------------
 
@@ -70,12 +71,14 @@ def validate(built: star.Star) -> None:
         raise star.ConstraintViolation(f"warehouse load refused: {detail}")
 
 
-def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) -> DataFrame:
+def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
+                 listings: list[str] | None = None) -> DataFrame:
     """Replace the warehouse with the star of ``cleaned``; return row counts.
 
-    Validation runs first and nothing is written if it fails.  The
-    dimensions are written before the fact and the load commits last, so a
-    stopped run leaves no visible partial table and rerunning replaces it.
+    Validation runs first and nothing is written if it fails.  The dimensions
+    are written before the fact and the tables change in one last step, so
+    until then readers find the earlier ones, also if the run stops.
+    ``listings`` are folders of merged listings that belong to the load.
     """
     built = star.build_star(cleaned)
     # Validation and the writes read the same tables; keep them once.  The
@@ -88,7 +91,8 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
         validate(kept)
         tables = kept.tables()
         wh = Warehouse(spark, warehouse_dir)
-        wh.write_load(0, {n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True)
+        wh.write_load({n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True,
+                      listings=listings)
     finally:
         for n in DIMENSION_TABLES + ["fact"]:
             getattr(kept, n).unpersist()
@@ -98,10 +102,22 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
 def load_star_schema(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Clean ``listings_raw``, build and validate the star, replace the warehouse."""
     root = warehouse_dir or new_work_dir(spark, "warehouse")
-    cleaned = stage_cleaned(
-        spark, raw_listings(spark, data_dir), read_zone_lookup(spark, data_dir), f"{root}/_staging/cleaned-0"
-    )
-    return load_cleaned(spark, cleaned, root)
+    return load_delivery(spark, data_dir, "listings_raw", root)
+
+
+def load_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_dir: str) -> DataFrame:
+    """Replace the warehouse with the star of one delivery; return row counts."""
+    with passing_folder(spark, "cleaned") as folder:
+        cleaned = stage_cleaned(spark, raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir), folder)
+        return load_cleaned(spark, cleaned, warehouse_dir)
+
+
+def append_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_dir: str,
+                    source: str | None = None) -> DataFrame:
+    """Clean one delivery on its own and append it to the warehouse; return row counts."""
+    with passing_folder(spark, "cleaned") as folder:
+        cleaned = stage_cleaned(spark, raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir), folder)
+        return append_cleaned(spark, cleaned, warehouse_dir, source)
 
 
 def _new_members(members: DataFrame, stored: DataFrame, key: str, id_col: str, first_id: int) -> DataFrame:
@@ -125,40 +141,34 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
 
     Dimensions gain only natural keys they lack, numbered above the current
     maximum; existing members keep their ids.  Every fact of the delivery is
-    added, even one equal to a stored fact.  The load gets the next batch
-    number; a rerun of an unfinished load takes the same number and overwrites
-    just that batch.  A load tagged ``source`` (a stream passes its
-    checkpoint and micro-batch id) that has already committed is skipped, so
-    replays never store anything twice.
+    added, even one equal to a stored fact.  A load tagged ``source`` (a stream
+    passes its checkpoint and micro-batch id) that has already committed is
+    skipped, so replays never store anything twice.
     """
     wh = Warehouse(spark, warehouse_dir)
     if source is not None and wh.has_source(source):
         return wh.row_counts()
-    committed = wh.committed_batches()
-    batch = max(committed) + 1 if committed else 0
-    stored = wh.tables(committed)
-    largest = wh.max_ids(committed)
-    # New members and facts are staged outside the warehouse before anything
-    # is written into it: their plans read the stored tables, which the batch
-    # is about to be written into.
-    staging = f"{warehouse_dir}/_staging/batch-{batch}"
-    new_dims = {}
-    for name in DIMENSION_TABLES:
-        key, id_col = star.NATURAL_KEYS[name]
-        schema = WAREHOUSE_SCHEMAS[name]
-        members = _MEMBER_BUILDERS[name](cleaned)
-        if name == "dim_cuisine":
-            members = members.withColumn("cuisine_category", F.lit(None).cast("string"))
-        added = _new_members(members, stored[name], key, id_col, largest[name] + 1)
-        typed = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        new_dims[name] = _stage(spark, typed, f"{staging}/{name}")
-    all_dims = {n: stored[n].unionByName(new_dims[n]) for n in DIMENSION_TABLES}
-    fact = star.build_fact(cleaned, all_dims, first_id=largest[star.FACT_TABLE] + 1)
-    staged_fact = _stage(spark, fact, f"{staging}/{star.FACT_TABLE}")
-    validate(star.Star(fact=staged_fact, **all_dims))
-    narrow = star.Star(fact=staged_fact, **new_dims).tables()
-    wh.write_load(batch, {n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE],
-                  replace_all=False, source=source)
+    stored = wh.tables()
+    largest = wh.max_ids()
+    # New members are staged: the facts' plan and the validation both read them.
+    with passing_folder(spark, "append") as staging:
+        new_dims = {}
+        for name in DIMENSION_TABLES:
+            key, id_col = star.NATURAL_KEYS[name]
+            schema = WAREHOUSE_SCHEMAS[name]
+            members = _MEMBER_BUILDERS[name](cleaned)
+            if name == "dim_cuisine":
+                members = members.withColumn("cuisine_category", F.lit(None).cast("string"))
+            added = _new_members(members, stored[name], key, id_col, largest[name] + 1)
+            typed = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+            new_dims[name] = _stage(spark, typed, f"{staging}/{name}")
+        all_dims = {n: stored[n].unionByName(new_dims[n]) for n in DIMENSION_TABLES}
+        fact = star.build_fact(cleaned, all_dims, first_id=largest[star.FACT_TABLE] + 1)
+        staged_fact = _stage(spark, fact, f"{staging}/{star.FACT_TABLE}")
+        validate(star.Star(fact=staged_fact, **all_dims))
+        narrow = star.Star(fact=staged_fact, **new_dims).tables()
+        wh.write_load({n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE], replace_all=False,
+                      source=source)
     return wh.row_counts()
 
 
@@ -172,21 +182,16 @@ def append_listing_batch(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Load ``listings_raw``, then append a later delivery cleaned on its own."""
     root = warehouse_dir or new_work_dir(spark, "warehouse")
     load_star_schema(spark, data_dir, root)
-    later = stage_cleaned(
-        spark, raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir),
-        f"{root}/_staging/cleaned-{delivery}",
-    )
-    return append_cleaned(spark, later, root)
+    return append_delivery(spark, data_dir, delivery, root)
 
 
 def resume_load(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) -> DataFrame:
-    """Finish a replace-load that stopped part-way; return row counts.
+    """Finish a first load that stopped part-way; return row counts.
 
-    A replace clears all commit markers first, so it is unfinished as long as
-    nothing has committed.  It is then run again from the start, and its
-    overwrites replace whatever the stopped run wrote.  Otherwise the warehouse
-    is left as it is: an append that stopped is finished by appending the same
-    delivery again.
+    Such a load is unfinished as long as nothing has committed.  It is then run
+    again from the start and overwrites what the stopped run wrote.  Otherwise
+    the warehouse is left as it is: an append or a replacement that stopped
+    changed nothing, and is finished by running it again.
     """
     wh = Warehouse(spark, warehouse_dir)
     if not wh.committed_batches():
@@ -194,6 +199,40 @@ def resume_load(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str) ->
     return wh.row_counts()
 
 
+def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Pack the warehouse's small files; return (table_name, row_count, files_before, files_after)."""
+    wh = Warehouse(spark, warehouse_dir)
+    before = wh.file_counts()
+    wh.compact()
+    after = wh.file_counts()
+    files = spark.createDataFrame([(n, before[n], after[n]) for n in before],
+                                  "table_name string, files_before long, files_after long")
+    return wh.row_counts().join(files, "table_name").select("table_name", "row_count", "files_before", "files_after")
+
+
+def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_dir: str) -> DataFrame:
+    """Merge one delivery into the stored listings, each in its newest version; return them all.
+
+    The warehouse becomes the star of the merged listings.  Both change in one
+    step, after validation.  Merging a delivery again changes nothing.
+    """
+    wh = Warehouse(spark, warehouse_dir)
+    with passing_folder(spark, "cleaned") as folder:
+        cleaned = stage_cleaned(spark, raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir), folder)
+        listings = wh.merge_listings(cleaned)
+    merged = wh.read_folders(LISTINGS_TABLE, listings).select(*CLEANED_SCHEMA.names)
+    # Merged listings differ from each other, which spreads the numbering of their facts.
+    load_cleaned(spark, merged.withColumn(clean.DIGEST_COLUMN, F.xxhash64(*CLEANED_SCHEMA.names)), warehouse_dir, listings)
+    return wh.table(LISTINGS_TABLE)
+
+
+def merge_latest_listings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store ``listings_raw``, then merge the later delivery: every listing once, in its newest version."""
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    merge_delivery(spark, data_dir, "listings_raw", root)
+    return merge_delivery(spark, data_dir, "listing_refresh", root)
+
+
 # --- accounting and refresh reports ----------------------------------------------------
 
 
@@ -350,17 +389,12 @@ def nightly_listing_refresh(spark: SparkSession, data_dir: str, output_dir: str
     """
     out = output_dir or new_work_dir(spark, "nightly")
     root = f"{out}/warehouse"
-    lookup = read_zone_lookup(spark, data_dir)
     if not Warehouse(spark, root).committed_batches():
-        first = stage_cleaned(spark, raw_listings(spark, data_dir), lookup, f"{root}/_staging/cleaned-0")
-        load_cleaned(spark, first, root)
-    later = stage_cleaned(
-        spark, raw_listings(spark, data_dir, delivery), lookup, f"{root}/_staging/cleaned-{delivery}"
-    )
+        load_star_schema(spark, data_dir, root)
     # Tag the append with the delivery's files, so a retried run that already
     # committed it does not append it again; a re-sent file has a new tag.
     fingerprint = input_fingerprint(raw_listings(spark, data_dir, delivery))
-    append_cleaned(spark, later, root, source=f"delivery:{delivery}:{fingerprint}" if fingerprint else None)
+    append_delivery(spark, data_dir, delivery, root, source=f"delivery:{delivery}:{fingerprint}" if fingerprint else None)
     stored = Warehouse(spark, root).tables()
     view = star.Star(fact=stored[star.FACT_TABLE], **{n: stored[n] for n in DIMENSION_TABLES}).listing_view()
     view.write.mode("overwrite").parquet(f"{out}/listing_view")

@@ -2,33 +2,42 @@
 
 Layout::
 
-    <root>/<table>/load_batch=<b>/part-*.parquet   the five star tables
-    <root>/_commits/load_batch=<b>/part-*.parquet  one marker per finished load
-
-Every load writes its rows into its own ``load_batch`` partition and commits
-last, after the dimensions and then the fact are written.  Readers see only
-committed batches, so a load that stopped part-way is invisible; running it
-again overwrites exactly its own partitions (dynamic partition overwrite), so
-nothing is stored twice.  A full replace starts by clearing the commit
-markers, then overwrites each table whole.
+    <root>/<table>/<n>/part-*.parquet   rows of one or several loads
+    <root>/_snapshots/<version>.json    which of these folders count
+
+Every write goes to folders that the current snapshot does not name, the
+dimensions before the fact, and counts once the next snapshot is written, a
+single small file.  So a write that stops at any moment, a full replacement
+included, leaves the tables as they were, and the next write takes over the
+folders that it left.  All rows carry the number of their load.
+
+One process may write at a time, however many read.
 """
 
 from __future__ import annotations
 
 import datetime
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.schemas import DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
+from platewise.sources.storage import Storage
 
-BATCH = "load_batch"
-COMMITS = "_commits"
-COMMIT_SCHEMA = (
-    "load_batch int, table_name string, row_count long, max_id long, source string, committed_at timestamp"
-)
+LOAD = "load_batch"
+SNAPSHOTS = "_snapshots"
+# The newest version of every listing, kept beside the star when deliveries are merged.
+LISTINGS_TABLE = "listings"
+SCHEMAS = {**WAREHOUSE_SCHEMAS, LISTINGS_TABLE: CLEANED_SCHEMA}
+# Files that hold less are packed together; packed ones are planned larger, as they may come out smaller.
+SMALL_FILE = 100 << 20
+PACKED_FILE = 160 << 20
 
-# Id column of each table, recorded in the commit marker as its largest value.
+# Parts of the listings table that are rewritten on their own.
+LISTING_BUCKETS = 256
+
+# Id column of each table; snapshots record its largest value.
 ID_COLUMNS = {
     "dim_location": "location_id",
     "dim_restaurant": "restaurant_id",
@@ -44,104 +53,57 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.storage = Storage(spark, self.root)
 
-    # -- paths and reads ---------------------------------------------------------------
-
-    def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+    # -- snapshots and reads -------------------------------------------------------------
 
-    def _exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
-
-    def _stored(self, table: str) -> DataFrame:
-        """All rows of a table's folder, committed or not, with ``load_batch``."""
-        schema = WAREHOUSE_SCHEMAS[table] if table != COMMITS else None
-        if schema is None:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.path(COMMITS))
-        ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
-        return self.spark.read.schema(f"{ddl}, {BATCH} int").parquet(self.path(table))
-
-    def commits(self) -> DataFrame:
-        if not self._exists(COMMITS):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self._stored(COMMITS)
+    def snapshot(self) -> dict:
+        """The newest snapshot: version, loads (number, source, rows, max_ids) and folders of each table."""
+        versions = [int(n[:-5]) for n in self.storage.names(SNAPSHOTS) if n.endswith(".json") and n[:-5].isdigit()]
+        if not versions:
+            return {"version": 0, "loads": [], "folders": {}}
+        return json.loads(self.storage.read(f"{SNAPSHOTS}/{max(versions):012d}.json"))
 
     def committed_batches(self) -> list[int]:
-        """Batch numbers of finished loads (one small row per load)."""
-        rows = self.commits().select(BATCH).distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def stored_batches(self, table: str) -> list[int]:
-        """Batch numbers present in a table's folder, committed or not."""
-        if not self._exists(table):
-            return []
-        rows = self._stored(table).select(BATCH).distinct().collect()
-        return sorted(r[0] for r in rows)
-
-    def max_ids(self, batches: list[int] | None = None) -> dict[str, int]:
-        """Largest id of each table over the given committed batches (0 if none),
-        read from the commit markers rather than from the tables."""
-        if batches is None:
-            batches = self.committed_batches()
-        out = {name: 0 for name in WAREHOUSE_TABLES}
-        if not batches:
-            return out
-        rows = (
-            self.commits().filter(F.col(BATCH).isin(batches))
-            .groupBy("table_name").agg(F.max("max_id").alias("m")).collect()
-        )
-        for r in rows:
-            out[r["table_name"]] = int(r["m"] or 0)
-        return out
+        """Numbers of the finished loads that the tables hold."""
+        return sorted(load["number"] for load in self.snapshot()["loads"])
+
+    def max_ids(self) -> dict[str, int]:
+        """Largest id that each table ever held since its last replacement (0 if none)."""
+        loads = self.snapshot()["loads"]
+        return {name: max([load["max_ids"].get(name) or 0 for load in loads], default=0) for name in WAREHOUSE_TABLES}
 
     def has_source(self, source: str) -> bool:
         """Whether a load tagged ``source`` has committed."""
-        return self.commits().filter(F.col("source") == source).limit(1).count() > 0
+        return any(load["source"] == source for load in self.snapshot()["loads"])
 
-    def unfinished_batches(self) -> list[int]:
-        """Batches with rows in some table but no commit marker."""
-        committed = set(self.committed_batches())
-        stored = set()
-        for table in WAREHOUSE_TABLES:
-            stored |= set(self.stored_batches(table))
-        return sorted(stored - committed)
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
+        """Rows of some of a table's folders, with their load."""
+        schema = f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in SCHEMAS[name].fields)}, {LOAD} int"
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
 
     def table(self, name: str, batches: list[int] | None = None) -> DataFrame:
-        """A table's committed rows (or those of the given batches)."""
-        schema = WAREHOUSE_SCHEMAS[name]
-        if batches is None:
-            batches = self.committed_batches()
-        if not batches or not self._exists(name):
-            return self.spark.createDataFrame([], schema)
-        df = self._stored(name).filter(F.col(BATCH).isin(batches))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        """A table's rows (or those of the given loads)."""
+        df = self.read_folders(name, self.snapshot()["folders"].get(name, []))
+        if batches is not None:
+            df = df.filter(F.col(LOAD).isin(batches))
+        return df.select(*[f.name for f in SCHEMAS[name].fields])
 
     def tables(self, batches: list[int] | None = None) -> dict[str, DataFrame]:
-        if batches is None:
-            batches = self.committed_batches()
         return {name: self.table(name, batches) for name in WAREHOUSE_TABLES}
 
     def row_counts(self) -> DataFrame:
-        """(table_name, row_count) of the committed tables, summed from the
-        commit markers, so no table is scanned."""
-        batches = self.committed_batches()
-        recorded = (
-            self.commits().filter(F.col(BATCH).isin(batches))
-            .groupBy("table_name").agg(F.sum("row_count").cast("long").alias("row_count"))
-        )
-        names = self.spark.createDataFrame([(n,) for n in WAREHOUSE_TABLES], "table_name string")
-        return names.join(recorded, "table_name", "left").select(
-            "table_name", F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count")
-        )
+        """(table_name, row_count), summed from the snapshot, so no table is scanned."""
+        loads = self.snapshot()["loads"]
+        rows = [(name, sum(load["rows"].get(name, 0) for load in loads)) for name in WAREHOUSE_TABLES]
+        return self.spark.createDataFrame(rows, "table_name string, row_count long")
 
     def scanned_row_counts(self) -> DataFrame:
-        """(table_name, row_count) counted from the committed table data."""
-        batches = self.committed_batches()
+        """(table_name, row_count) counted from the stored rows."""
         parts = [
-            self.table(name, batches).agg(F.count(F.lit(1)).alias("row_count"))
+            self.table(name).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
             for name in WAREHOUSE_TABLES
         ]
@@ -150,70 +112,118 @@ class Warehouse:
             out = out.unionByName(p)
         return out
 
+    def file_counts(self) -> dict[str, int]:
+        """How many data files a reader of each table opens."""
+        folders = self.snapshot()["folders"]
+        return {name: len(self.read_folders(name, folders[name]).inputFiles()) if folders.get(name) else 0
+                for name in WAREHOUSE_TABLES}
+
     # -- writes -------------------------------------------------------------------------
 
-    def write_table_batch(self, table: str, df: DataFrame, batch: int, replace_all: bool) -> None:
-        """Store ``df`` as batch ``batch`` of ``table``: the whole table is
-        replaced when ``replace_all``, otherwise the batch's own folder, so that
-        nothing a stopped load left there survives, even if ``df`` is empty."""
-        schema = WAREHOUSE_SCHEMAS[table]
-        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        if replace_all:
-            tagged = typed.withColumn(BATCH, F.lit(batch).cast("int"))
-            tagged.write.partitionBy(BATCH).mode("overwrite").parquet(self.path(table))
-        else:
-            typed.write.mode("overwrite").parquet(f"{self.path(table)}/{BATCH}={batch}")
-
-    def _commit(self, batch: int, tables: dict[str, DataFrame], replace_all: bool,
-                source: str | None = None) -> None:
-        counts = [
-            tables[name].agg(
-                F.count(F.lit(1)).alias("row_count"), F.max(ID_COLUMNS[name]).cast("long").alias("max_id")
-            ).select(
-                F.lit(batch).cast("int").alias(BATCH),
-                F.lit(name).alias("table_name"),
-                "row_count",
-                "max_id",
-                F.lit(source).cast("string").alias("source"),
-                F.lit(datetime.datetime.now(datetime.timezone.utc)).cast("timestamp").alias("committed_at"),
-            )
-            for name in WAREHOUSE_TABLES
-        ]
-        marker = counts[0]
-        for c in counts[1:]:
-            marker = marker.unionByName(c)
-        writer = marker.coalesce(1).write.partitionBy(BATCH).mode("overwrite")
-        if not replace_all:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(COMMITS))
-
-    def clear_commits(self) -> None:
-        """Mark every stored batch as unfinished (the first step of a replace)."""
-        empty = self.spark.createDataFrame([], COMMIT_SCHEMA)
-        empty.write.partitionBy(BATCH).mode("overwrite").parquet(self.path(COMMITS))
+    def new_folder(self, table: str) -> str:
+        """A folder that no reader uses; what a stopped write left there is overwritten."""
+        used = {"/".join(folder.split("/")[:2]) for folder in self.snapshot()["folders"].get(table, [])}
+        return next(f"{table}/{n}" for n in range(len(used) + 1) if f"{table}/{n}" not in used)
+
+    def write_rows(self, table: str, df: DataFrame) -> str:
+        """Store rows that carry their load; returns their folder, which counts once a snapshot names it."""
+        folder = self.new_folder(table)
+        self.storage.made(folder)
+        typed = df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields], F.col(LOAD).cast("int"))
+        typed.write.mode("overwrite").parquet(f"{self.root}/{folder}")
+        return folder
+
+    def listing_bucket(self) -> F.Column:
+        """The bucket of a listing: by url and category, or by all its values if it lacks one of them."""
+        key = F.when(F.col("url").isNotNull() & F.col("listed_in_type").isNotNull(), F.xxhash64("url", "listed_in_type"))
+        return F.pmod(F.coalesce(key, F.xxhash64(*CLEANED_SCHEMA.names)), F.lit(LISTING_BUCKETS)).cast("int")
+
+    def merge_listings(self, delivery: DataFrame) -> list[str]:
+        """Merge cleaned listings into the stored ones; returns the folders of the merged table.
+
+        A listing is a url in a category.  Its newest version is a row of the
+        later delivery, of several the one with most votes.  Rows without url
+        or category stay, equal ones once.  Only buckets that the delivery
+        touches are read and written; a snapshot must name them to count.
+        """
+        delivery = delivery.select(*CLEANED_SCHEMA.names)
+        touched = {r[0] for r in delivery.select(self.listing_bucket()).distinct().collect()}
+        stored = self.snapshot()["folders"].get(LISTINGS_TABLE, [])
+        changed = [f for f in stored if int(f.rpartition("=")[2]) in touched]
+        both = self.read_folders(LISTINGS_TABLE, changed).withColumn(LOAD, F.lit(0)).unionByName(
+            delivery.withColumn(LOAD, F.lit(1)))
+        whole = F.struct(*CLEANED_SCHEMA.names)
+        keyless = F.when(F.col("url").isNull() | F.col("listed_in_type").isNull(), whole)
+        newest = both.groupBy("url", "listed_in_type", keyless.alias("keyless")).agg(
+            F.max_by(whole, F.struct(LOAD, "votes")).alias("newest")).select("newest.*")
+        folder = self.new_folder(LISTINGS_TABLE)
+        newest.withColumns({LOAD: F.lit(0), "bucket": self.listing_bucket()}).repartition("bucket").write.partitionBy(
+            "bucket").mode("overwrite").parquet(f"{self.root}/{folder}")
+        written = [f"{folder}/{name}" for name in self.storage.names(folder) if name.startswith("bucket=")]
+        for name in written:
+            self.storage.made(name)
+        return [f for f in stored if f not in changed] + written
+
+    def commit(self, loads: list[dict], folders: dict[str, list[str]]) -> None:
+        """Make ``folders`` the tables, in one step, then remove what was replaced."""
+        before = self.snapshot()
+        version = before["version"] + 1
+        name = f"{SNAPSHOTS}/{version:012d}.json"
+        self.storage.write_new(name, json.dumps({"version": version, "loads": loads, "folders": folders}, indent=1))
+        self.storage.remove_others({name, *(folder for used in folders.values() for folder in used)})
+
+    def write_load(self, dims: dict[str, DataFrame], fact: DataFrame, replace_all: bool, source: str | None = None,
+                   listings: list[str] | None = None) -> int:
+        """Write one load: dimensions first, then the fact, then the snapshot; returns its number.
+
+        ``replace_all`` puts it in the place of all earlier loads.  ``listings``
+        are the folders of the listings table from then on.
+        """
+        before = self.snapshot()
+        number = 0 if replace_all else 1 + max([load["number"] for load in before["loads"]], default=-1)
+        folders = {} if replace_all else {name: list(used) for name, used in before["folders"].items()}
+        if listings is not None:
+            folders[LISTINGS_TABLE] = listings
+        load = {"number": number, "source": source, "rows": {}, "max_ids": {},
+                "committed_at": datetime.datetime.now(datetime.timezone.utc).isoformat()}
+        for name in DIMENSION_TABLES + [FACT_TABLE]:
+            df = (fact if name == FACT_TABLE else dims[name]).withColumn(LOAD, F.lit(number))
+            folder = self.write_rows(name, df)
+            load["rows"][name], load["max_ids"][name] = self.read_folders(name, [folder]).agg(
+                F.count(F.lit(1)), F.max(ID_COLUMNS[name])).first()
+            folders[name] = folders.get(name, []) + [folder]
+        self.commit([load] if replace_all else before["loads"] + [load], folders)
+        return number
 
     def reset(self) -> None:
         """Replace the five tables with empty typed ones; safe to repeat."""
-        self.clear_commits()
+        empty = {name: self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]) for name in WAREHOUSE_TABLES}
+        self.write_load(empty, empty[FACT_TABLE], replace_all=True)
+
+    def compact(self) -> None:
+        """Pack small files into large ones, without changing a row.
+
+        Only folders with small files are rewritten.  Rows are stored in the
+        order of their ids, and the tables change all at once.
+        """
+        before = self.snapshot()
+        folders = dict(before["folders"])
         for name in WAREHOUSE_TABLES:
-            self.write_table_batch(name, self.spark.createDataFrame([], WAREHOUSE_SCHEMAS[name]), 0,
-                                   replace_all=True)
+            sizes = {folder: self.storage.size(folder) for folder in folders.get(name, [])}
+            files = {folder: len(self.read_folders(name, [folder]).inputFiles()) for folder in sizes}
+            small = [folder for folder in sizes if sizes[folder] < SMALL_FILE * files[folder]]
+            parts = max(1, sum(sizes[folder] for folder in small) // PACKED_FILE)
+            if sum(files[folder] for folder in small) <= parts:
+                continue
+            key = ID_COLUMNS[name]
+            rows = self.read_folders(name, small)
+            rows = rows.coalesce(1) if parts == 1 else rows.repartitionByRange(parts, key)
+            packed = self.write_rows(name, rows.sortWithinPartitions(key))
+            folders[name] = [folder for folder in folders[name] if folder not in small] + [packed]
+        if folders != before["folders"]:
+            self.commit(before["loads"], folders)
 
     def register_views(self, prefix: str = "") -> None:
-        """Register the committed tables as temporary views for ``spark.sql``."""
+        """Register the tables as temporary views for ``spark.sql``."""
         for name, df in self.tables().items():
             df.createOrReplaceTempView(f"{prefix}{name}")
-
-    def write_load(self, batch: int, dims: dict[str, DataFrame], fact: DataFrame,
-                   replace_all: bool, source: str | None = None) -> None:
-        """Write one load: dimensions first, then the fact, then the commit,
-        tagged with ``source`` when given."""
-        if replace_all:
-            self.clear_commits()
-        written = {}
-        for name in DIMENSION_TABLES:
-            self.write_table_batch(name, dims[name], batch, replace_all)
-            written[name] = self._stored(name).filter(F.col(BATCH) == batch)
-        self.write_table_batch(FACT_TABLE, fact, batch, replace_all)
-        written[FACT_TABLE] = self._stored(FACT_TABLE).filter(F.col(BATCH) == batch)
-        self._commit(batch, written, replace_all, source)

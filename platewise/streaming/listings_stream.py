@@ -28,6 +28,7 @@ from platewise.operators.clean import DIGEST_COLUMN, parse_listing_values, text_
 from platewise.plans import jobs
 from platewise.schemas import RAW_SCHEMA
 from platewise.session import new_work_dir
+from platewise.sources.storage import passing_folder
 from platewise.sources.tables import read_zone_lookup, table_path
 from platewise.sources.warehouse import Warehouse
 
@@ -113,10 +114,10 @@ def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
     distinct_rows = distinct_parsed_stream(raw)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        staged = f"{warehouse_dir}/_staging/stream-{batch_id}"
-        clean.finish_cleaning(batch, zone_lookup, keep_digest=True).write.mode("overwrite").parquet(staged)
-        jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
-                            source=f"{checkpoint_dir}#{batch_id}")
+        with passing_folder(spark, "stream-batch") as staged:
+            clean.finish_cleaning(batch, zone_lookup, keep_digest=True).write.mode("overwrite").parquet(staged)
+            jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
+                                source=f"{checkpoint_dir}#{batch_id}")
 
     query = (
         distinct_rows.writeStream.foreachBatch(load)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import pytest
@@ -11,6 +12,7 @@ from platewise.operators import clean, star
 from platewise.plans import jobs
 from platewise.plans.inputs import raw_listings
 from platewise.schemas import DIMENSION_TABLES, FACT_TABLE
+from platewise.sources import warehouse
 from platewise.sources.tables import read_zone_lookup
 from platewise.sources.warehouse import Warehouse
 
@@ -78,7 +80,7 @@ def test_append_adds_only_new_members(spark, sf0001, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     before = {n: {tuple(r) for r in wh.table(n).collect()} for n in DIMENSION_TABLES}
     cleaned = jobs.stage_cleaned(spark, raw_listings(spark, sf0001), read_zone_lookup(spark, sf0001),
-                                 scratch_dir + "/_staging/again")
+                                 scratch_dir + "-staging/again")
     after = counts(jobs.append_cleaned(spark, cleaned, scratch_dir))
     for n in DIMENSION_TABLES:
         assert after[n] == loaded[n]
@@ -106,20 +108,133 @@ def test_append_refresh_matches_union_of_members(spark, sf0001, scratch_dir):
         assert ids == list(range(1, len(ids) + 1)), name
 
 
-def test_resume_finishes_a_stopped_load(spark, sf0001, scratch_dir):
+def stop_at(monkeypatch, step: str, table: str | None = None):
+    """Make the warehouse fail at one of its writes, as if the process ended there."""
+    original = getattr(Warehouse, step)
+
+    def stopping(self, *args, **kwargs):
+        if table is None:
+            raise RuntimeError("stopped")
+        if args[0] == table:
+            original(self, table, args[1].limit(3))
+            raise RuntimeError("stopped")
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, step, stopping)
+
+
+STOPS = [("write_rows", "dim_location"), ("write_rows", "dim_restaurant_type"), ("write_rows", FACT_TABLE), ("commit", None)]
+
+
+def files_under(folder: str) -> set[str]:
+    return {os.path.relpath(os.path.join(d, f), folder) for d, _, names in os.walk(folder) for f in names
+            if not f.startswith(".")}
+
+
+def test_resume_finishes_a_stopped_load(spark, sf0001, scratch_dir, monkeypatch):
     expected = counts(jobs.load_star_schema(spark, sf0001, scratch_dir + "/clean-run"))
-    cleaned = jobs.stage_cleaned(spark, raw_listings(spark, sf0001), read_zone_lookup(spark, sf0001),
-                                 scratch_dir + "/_staging/c")
-    tables = star.build_star(cleaned).tables()
-    wh = Warehouse(spark, scratch_dir + "/stopped")
-    wh.clear_commits()
-    for n in DIMENSION_TABLES:
-        wh.write_table_batch(n, tables[n], 0, replace_all=True)
-    assert wh.unfinished_batches() == [0]
-    assert counts(wh.row_counts())[FACT_TABLE] == 0
-    resumed = counts(jobs.resume_load(spark, cleaned, scratch_dir + "/stopped"))
-    assert resumed == expected
-    assert wh.unfinished_batches() == []
+    cleaned = cleaned_of(spark, sf0001).cache()
+    root = scratch_dir + "/stopped"
+    wh = Warehouse(spark, root)
+    with monkeypatch.context() as patch:
+        stop_at(patch, "write_rows", FACT_TABLE)
+        with pytest.raises(RuntimeError):
+            jobs.load_cleaned(spark, cleaned, root)
+    assert wh.committed_batches() == []
+    assert set(counts(wh.row_counts()).values()) == {0}
+    assert counts(jobs.resume_load(spark, cleaned, root)) == expected
+    assert counts(wh.scanned_row_counts()) == expected
+    # Nothing is left but the tables' folders and one snapshot.
+    used = {folder for folders in wh.snapshot()["folders"].values() for folder in folders}
+    assert {os.path.dirname(f) for f in files_under(root)} == used | {"_snapshots"}
+
+
+def test_stopped_writes_leave_the_tables_as_they_were(spark, sf0001, scratch_dir, monkeypatch):
+    few = cleaned_of(spark, sf0001).orderBy("name", "votes", "url").limit(30).cache()
+    jobs.load_cleaned(spark, few, scratch_dir)
+    wh = Warehouse(spark, scratch_dir)
+
+    def rows():
+        return {name: sorted(map(tuple, df.collect()), key=str) for name, df in wh.tables().items()}
+
+    before = rows()
+    for step, table in STOPS:
+        for write in (jobs.append_cleaned, jobs.load_cleaned):
+            with monkeypatch.context() as patch:
+                stop_at(patch, step, table)
+                with pytest.raises(RuntimeError):
+                    write(spark, renamed(few, "Invented Stopped", 5), scratch_dir)
+            assert rows() == before, (step, table, write)
+    jobs.load_cleaned(spark, few, scratch_dir)
+    assert rows() == before
+    used = {folder for folders in wh.snapshot()["folders"].values() for folder in folders}
+    assert {os.path.dirname(f) for f in files_under(scratch_dir)} == used | {"_snapshots"}
+
+
+def test_compaction_changes_files_only(spark, sf0001, scratch_dir, monkeypatch):
+    cleaned = cleaned_of(spark, sf0001).cache()
+    wh = Warehouse(spark, scratch_dir)
+    for part in cleaned.orderBy("name", "votes", "url").limit(60).randomSplit([0.4, 0.3, 0.3], seed=4):
+        jobs.append_cleaned(spark, part, scratch_dir)
+
+    def rows():
+        return {name: sorted(map(tuple, df.collect()), key=str) for name, df in wh.tables().items()}
+
+    before, numbers = rows(), wh.committed_batches()
+    with monkeypatch.context() as patch:
+        stop_at(patch, "commit")
+        with pytest.raises(RuntimeError):
+            wh.compact()
+    assert rows() == before
+    # As many files as the rows fill, in the order of their ids.
+    size = sum(wh.storage.size(folder) for folder in wh.snapshot()["folders"][FACT_TABLE])
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "PACKED_FILE", size // 2)
+        wh.compact()
+    assert wh.file_counts()[FACT_TABLE] == 2
+    assert rows() == before
+    packed = {r.table_name: r for r in jobs.compact_warehouse(spark, scratch_dir).collect()}
+    assert rows() == before and wh.committed_batches() == numbers
+    assert all(r.files_after == 1 and r.row_count == len(before[n]) for n, r in packed.items())
+    assert packed[FACT_TABLE].files_before == 2
+    version = wh.snapshot()["version"]
+    wh.compact()
+    assert wh.snapshot()["version"] == version
+    jobs.append_cleaned(spark, cleaned.limit(5), scratch_dir)
+    assert counts(wh.row_counts()) == counts(wh.scanned_row_counts())
+
+
+def newest_by_hand(deliveries):
+    """(newest rows per listing as a set of candidates, rows without a key)."""
+    versions, keyless = {}, set()
+    for rows in deliveries:
+        latest = {}
+        for r in rows:
+            if r["url"] is None or r["listed_in_type"] is None:
+                keyless.add(tuple(r))
+            else:
+                latest.setdefault((r["url"], r["listed_in_type"]), []).append(r)
+        for key, candidates in latest.items():
+            most = max(-1 if r["votes"] is None else r["votes"] for r in candidates)
+            versions[key] = {tuple(r) for r in candidates if (-1 if r["votes"] is None else r["votes"]) == most}
+    return versions, keyless
+
+
+def test_merging_keeps_every_listing_once_in_its_newest_version(spark, sf0001, scratch_dir):
+    merged = jobs.merge_latest_listings(spark, sf0001, scratch_dir).collect()
+    versions, keyless = newest_by_hand(
+        [clean.clean_listings(raw_listings(spark, sf0001, d), read_zone_lookup(spark, sf0001)).collect()
+         for d in ("listings_raw", "listing_refresh")])
+    keyed = [r for r in merged if r["url"] is not None and r["listed_in_type"] is not None]
+    assert len(keyed) == len(versions)
+    assert all(tuple(r) in versions[r["url"], r["listed_in_type"]] for r in keyed)
+    others = [tuple(r) for r in merged if r["url"] is None or r["listed_in_type"] is None]
+    assert len(others) == len(keyless) and set(others) == keyless
+    wh = Warehouse(spark, scratch_dir)
+    facts = sum(r["location"] is not None and r["name"] is not None for r in merged)
+    assert counts(wh.scanned_row_counts())[FACT_TABLE] == facts
+    again = jobs.merge_delivery(spark, sf0001, "listing_refresh", scratch_dir).collect()
+    assert Counter(map(tuple, again)) == Counter(map(tuple, merged))
 
 
 def test_reset_leaves_empty_typed_tables(spark, sf0001, scratch_dir):
@@ -143,24 +258,12 @@ def renamed(cleaned, cuisine: str, rows: int):
     return cleaned.orderBy("name", "votes").limit(rows).withColumn("primary_cuisine", F.lit(cuisine))
 
 
-def stop_after_dimensions(monkeypatch):
-    """Make the next load fail when it comes to the fact table."""
-    write = Warehouse.write_table_batch
-
-    def stopping(self, table, df, batch, replace_all):
-        if table == FACT_TABLE:
-            raise RuntimeError("stopped")
-        write(self, table, df, batch, replace_all)
-
-    monkeypatch.setattr(Warehouse, "write_table_batch", stopping)
-
-
 def test_stopped_append_leaves_nothing_to_the_next_delivery(spark, sf0001, scratch_dir, monkeypatch):
     cleaned = cleaned_of(spark, sf0001).cache()
     jobs.load_cleaned(spark, cleaned, scratch_dir)
     before = counts(Warehouse(spark, scratch_dir).row_counts())
     with monkeypatch.context() as patch:
-        stop_after_dimensions(patch)
+        stop_at(patch, "write_rows", FACT_TABLE)
         with pytest.raises(RuntimeError):
             jobs.append_cleaned(spark, renamed(cleaned, "Invented Stopped", 5), scratch_dir)
     # A stopped append is no reason to load again: every fact stays.
