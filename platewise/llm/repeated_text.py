@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.llm.staging import id_buckets, in_buckets, staged, text_tag
-from platewise.llm.textops import Substrings, mix64, text_blocks
+from platewise.llm.textops import BLOCK, Substrings, mix64, text_blocks
 
 WINDOW, GRAM = 100, 32
 NEIGHBOURS = WINDOW - GRAM + 1
 # Text sorted at once, in bytes; a group under one 32-gram stays together.
-SORTED_BYTES = 12 << 20
+SORTED_BYTES = 1 << 20
 # A 32-gram with this share of all segments, or more, is spread over all tasks.
 COMMON_SHARE = 1 / 1024
 # Stands for a null id, which sorts first.
@@ -65,6 +65,14 @@ def _segments(data: np.ndarray, offsets: np.ndarray):
     return grams[gram], whole, first, back, more
 
 
+def _slices(texts: pa.Array):
+    """(first row, start in its text, bytes, row offsets) of blocks that hold every window once."""
+    for row, data, offsets in text_blocks(texts):
+        for start in range(0, max(len(data) - WINDOW + 1, 1), BLOCK) if len(offsets) == 2 else [0]:
+            part = data[start:start + BLOCK + WINDOW - 1] if len(offsets) == 2 else data
+            yield row, start, part, np.array([0, len(part)]) if len(offsets) == 2 else offsets
+
+
 def text_segments(documents: DataFrame) -> DataFrame:
     """Segments of all documents (doc, tag, text): (gram, segment, doc, place).
 
@@ -76,12 +84,12 @@ def text_segments(documents: DataFrame) -> DataFrame:
         for batch in batches:
             docs = batch["doc"].to_numpy()
             tags = batch["tag"].to_numpy().astype(np.int64)
-            for row, data, offsets in text_blocks(batch["text"]):
+            for row, start, data, offsets in _slices(batch["text"]):
                 found = _segments(data, offsets)
                 if found:
                     gram, whole, first, back, more = found
                     at = np.searchsorted(offsets, first, side="right") - 1
-                    place = tags[row + at] << 48 | (first - offsets[at]) << 14 | back << 7 | more
+                    place = tags[row + at] << 48 | (start + first - offsets[at]) << 14 | back << 7 | more
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(gram.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(docs[row + at]),
                          pa.array(place)], ["gram", "segment", "doc", "place"])
@@ -98,7 +106,7 @@ def common_grams(texts: DataFrame, share: float = COMMON_SHARE) -> DataFrame:
 
     def count(batches):
         for batch in batches:
-            for _, data, offsets in text_blocks(batch["text"]):
+            for _, _, data, offsets in _slices(batch["text"]):
                 found = _segments(data, offsets)
                 if found:
                     grams, counts = np.unique(found[0].view(np.int64), return_counts=True)

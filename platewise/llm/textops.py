@@ -14,7 +14,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 # Bytes handled at once; a longer text is a block of its own.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
