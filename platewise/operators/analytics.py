@@ -52,6 +52,11 @@ def top_neighbourhoods(facts: DataFrame, min_rated: int = 10, limit: int = 10) -
         F.count(F.lit(1)).alias("total_restaurants"),
         F.sum("votes").cast("long").alias("total_votes"),
     )
+    return best_neighbourhoods(grouped, min_rated, limit)
+
+
+def best_neighbourhoods(grouped: DataFrame, min_rated: int = 10, limit: int = 10) -> DataFrame:
+    """The ``limit`` best of neighbourhoods with their mean rating and counts."""
     return (
         grouped.filter(F.col("total_restaurants") >= min_rated)
         .orderBy(F.col("avg_rating").desc(), F.col("neighbourhood").asc())
@@ -76,6 +81,11 @@ def cuisine_rankings(facts: DataFrame) -> DataFrame:
             exact_avg("rating").alias("_mean"),
         )
     )
+    return ranked_cuisines(grouped)
+
+
+def ranked_cuisines(grouped: DataFrame) -> DataFrame:
+    """Cuisines with counts and unrounded mean (``_mean``), ranked in both ways."""
     return (
         grouped.withColumn("avg_rating", F.round("_mean", 2).cast("double"))
         .withColumn(
@@ -102,6 +112,11 @@ def online_order_impact(facts: DataFrame) -> DataFrame:
         rounded_avg("votes", 0, wide=True).alias("avg_votes"),
         rounded_avg("avg_cost_for_two", 0, wide=True).alias("avg_cost_inr"),
     )
+    return labelled_order_types(grouped)
+
+
+def labelled_order_types(grouped: DataFrame) -> DataFrame:
+    """Means per order flag, with the flag's label."""
     label = F.when(F.col("online_order_flag"), F.lit("Online Available")).otherwise(
         F.lit("No Online Order")
     )
@@ -247,6 +262,11 @@ def type_performance(facts: DataFrame) -> DataFrame:
             F.count_if(F.col("online_order_flag")).alias("online_order_count"),
         )
     )
+    return ranked_types(grouped)
+
+
+def ranked_types(grouped: DataFrame) -> DataFrame:
+    """Types with their means and counts, ranked by both."""
     return (
         grouped.withColumn(
             "online_order_pct",
@@ -278,6 +298,11 @@ def zone_market_gap(facts: DataFrame) -> DataFrame:
         exact_avg("avg_cost_for_two", wide=True).alias("_zone_cost"),
         F.count(F.lit(1)).alias("restaurant_count"),
     )
+    return compared_zones(zones, city)
+
+
+def compared_zones(zones: DataFrame, city: DataFrame) -> DataFrame:
+    """Zones' unrounded means against the city's (one row), with a signal."""
     zr, zc, cr, cc = (F.col(c) for c in ("_zone_rating", "_zone_cost", "_city_rating", "_city_cost"))
     signal = (
         F.when((zc > cc) & (zr < cr), F.lit(HIGH_COST_LOW_QUALITY))

@@ -12,15 +12,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import analytics, clean, clustering, dashboard, profile, star
+from platewise.operators import analytics, clean, clustering, dashboard, profile, star, totals
 from platewise.operators.common import assign_surrogate_keys, input_fingerprint
 from platewise.plans.inputs import raw_listings, stage
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
 from platewise.session import new_work_dir
 from platewise.sources import files
 from platewise.sources.storage import passing_folder
-from platewise.sources.tables import read_zone_lookup
-from platewise.sources.warehouse import LISTINGS_TABLE, Warehouse
+from platewise.sources.tables import read_cluster_names, read_zone_lookup
+from platewise.sources.warehouse import LISTINGS_TABLE, TOTALS_TABLE, Warehouse
 
 # --- the cleaned table ---------------------------------------------------------------
 
@@ -92,7 +92,7 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         tables = kept.tables()
         wh = Warehouse(spark, warehouse_dir)
         wh.write_load({n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True,
-                      listings=listings)
+                      listings=listings, totals=totals.report_totals(star.listing_facts(cleaned)))
     finally:
         for n in DIMENSION_TABLES + ["fact"]:
             getattr(kept, n).unpersist()
@@ -168,7 +168,7 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         validate(star.Star(fact=staged_fact, **all_dims))
         narrow = star.Star(fact=staged_fact, **new_dims).tables()
         wh.write_load({n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE], replace_all=False,
-                      source=source)
+                      source=source, totals=totals.report_totals(star.listing_facts(cleaned)))
     return wh.row_counts()
 
 
@@ -210,6 +210,13 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     return wh.row_counts().join(files, "table_name").select("table_name", "row_count", "files_before", "files_after")
 
 
+def update_report_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Totals per member after a later delivery; only its own facts are read for the update."""
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    append_listing_batch(spark, data_dir, root)
+    return totals.added_up(Warehouse(spark, root).table(TOTALS_TABLE))
+
+
 def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_dir: str) -> DataFrame:
     """Merge one delivery into the stored listings, each in its newest version; return them all.
 
@@ -366,17 +373,26 @@ def refresh_dashboard_datasets(spark: SparkSession, data_dir: str, output_dir: s
     return _summary(spark, out, list(DASHBOARD_DATASETS))
 
 
-REPORTS = {
-    "top_neighbourhoods": analytics.top_neighbourhoods,
-    "cuisine_rankings": analytics.cuisine_rankings,
-    "online_order_impact": analytics.online_order_impact,
+# Reports over all facts, and those that follow from the stored totals.
+LISTING_REPORTS = {
     "cost_quartiles": analytics.cost_quartiles,
     "popular_underperformers": analytics.popular_underperformers,
-    "type_performance": analytics.type_performance,
-    "zone_market_gap": analytics.zone_market_gap,
+}
+TOTALS_REPORTS = {
+    "cuisine_rankings": totals.cuisine_rankings,
+    "online_order_impact": totals.online_order_impact,
+    "type_performance": totals.type_performance,
+    "zone_market_gap": totals.zone_market_gap,
 }
 
 
+def reports_from_totals(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The five reports that need no facts, only totals of all loads and the neighbourhoods' zones."""
+    stored = totals.added_up(warehouse.table(TOTALS_TABLE))
+    return {"top_neighbourhoods": totals.top_neighbourhoods(stored, warehouse.table("dim_location"))} | {
+        name: build(stored) for name, build in TOTALS_REPORTS.items()}
+
+
 def nightly_listing_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                             delivery: str = "listing_refresh") -> DataFrame:
     """The whole flow for a new delivery.
@@ -399,11 +415,15 @@ def nightly_listing_refresh(spark: SparkSession, data_dir: str, output_dir: str
     view = star.Star(fact=stored[star.FACT_TABLE], **{n: stored[n] for n in DIMENSION_TABLES}).listing_view()
     view.write.mode("overwrite").parquet(f"{out}/listing_view")
     listings = spark.read.parquet(f"{out}/listing_view")
-    for name, build in REPORTS.items():
-        build(listings).write.mode("overwrite").parquet(f"{out}/{name}")
+    reports = {name: build(listings) for name, build in LISTING_REPORTS.items()}
+    reports |= reports_from_totals(Warehouse(spark, root))
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{out}/{name}")
     points = clustering.complete_features(clustering.neighbourhood_features(listings))
     points.write.mode("overwrite").parquet(f"{out}/complete_features")
     model = clustering.cluster_neighbourhoods(spark.read.parquet(f"{out}/complete_features"))
     model.assignments.write.mode("overwrite").parquet(f"{out}/neighbourhood_clusters")
-    names = list(REPORTS) + ["complete_features", "neighbourhood_clusters"]
+    profiles = clustering.cluster_profiles(model.assignments, read_cluster_names(spark, data_dir))
+    profiles.write.mode("overwrite").parquet(f"{out}/cluster_profiles")
+    names = list(reports) + ["complete_features", "neighbourhood_clusters", "cluster_profiles"]
     return _summary(spark, out, names)

@@ -21,7 +21,9 @@ import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from platewise.operators.totals import SUMS
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, FACT_TABLE, WAREHOUSE_SCHEMAS, WAREHOUSE_TABLES
 from platewise.sources.storage import Storage
 
@@ -29,7 +31,13 @@ LOAD = "load_batch"
 SNAPSHOTS = "_snapshots"
 # The newest version of every listing, kept beside the star when deliveries are merged.
 LISTINGS_TABLE = "listings"
-SCHEMAS = {**WAREHOUSE_SCHEMAS, LISTINGS_TABLE: CLEANED_SCHEMA}
+# Every load's totals per member, which reports add up instead of reading all facts.
+TOTALS_TABLE = "report_totals"
+TOTALS_SCHEMA = T.StructType(
+    [T.StructField("grouping", T.StringType()), T.StructField("member", T.StringType())]
+    + [T.StructField(c, T.DecimalType(20, 1) if c.endswith("rating_sum") else T.LongType()) for c in SUMS]
+)
+SCHEMAS = {**WAREHOUSE_SCHEMAS, LISTINGS_TABLE: CLEANED_SCHEMA, TOTALS_TABLE: TOTALS_SCHEMA}
 # Files that hold less are packed together; packed ones are planned larger, as they may come out smaller.
 SMALL_FILE = 100 << 20
 PACKED_FILE = 160 << 20
@@ -173,11 +181,11 @@ class Warehouse:
         self.storage.remove_others({name, *(folder for used in folders.values() for folder in used)})
 
     def write_load(self, dims: dict[str, DataFrame], fact: DataFrame, replace_all: bool, source: str | None = None,
-                   listings: list[str] | None = None) -> int:
+                   listings: list[str] | None = None, totals: DataFrame | None = None) -> int:
         """Write one load: dimensions first, then the fact, then the snapshot; returns its number.
 
         ``replace_all`` puts it in the place of all earlier loads.  ``listings``
-        are the folders of the listings table from then on.
+        are the folders of the listings table from then on, ``totals`` the load's.
         """
         before = self.snapshot()
         number = 0 if replace_all else 1 + max([load["number"] for load in before["loads"]], default=-1)
@@ -192,6 +200,9 @@ class Warehouse:
             load["rows"][name], load["max_ids"][name] = self.read_folders(name, [folder]).agg(
                 F.count(F.lit(1)), F.max(ID_COLUMNS[name])).first()
             folders[name] = folders.get(name, []) + [folder]
+        if totals is not None:
+            folder = self.write_rows(TOTALS_TABLE, totals.coalesce(1).withColumn(LOAD, F.lit(number)))
+            folders[TOTALS_TABLE] = folders.get(TOTALS_TABLE, []) + [folder]
         self.commit([load] if replace_all else before["loads"] + [load], folders)
         return number
 
@@ -208,14 +219,14 @@ class Warehouse:
         """
         before = self.snapshot()
         folders = dict(before["folders"])
-        for name in WAREHOUSE_TABLES:
+        for name in [*WAREHOUSE_TABLES, TOTALS_TABLE]:
             sizes = {folder: self.storage.size(folder) for folder in folders.get(name, [])}
             files = {folder: len(self.read_folders(name, [folder]).inputFiles()) for folder in sizes}
             small = [folder for folder in sizes if sizes[folder] < SMALL_FILE * files[folder]]
             parts = max(1, sum(sizes[folder] for folder in small) // PACKED_FILE)
             if sum(files[folder] for folder in small) <= parts:
                 continue
-            key = ID_COLUMNS[name]
+            key = ID_COLUMNS.get(name, "member")
             rows = self.read_folders(name, small)
             rows = rows.coalesce(1) if parts == 1 else rows.repartitionByRange(parts, key)
             packed = self.write_rows(name, rows.sortWithinPartitions(key))
