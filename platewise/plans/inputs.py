@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewise.operators.clean import clean_listings
+from platewise.operators.clean import clean_listings, finish_cleaning, parse_listing_values
 from platewise.operators.star import listing_facts
 from platewise.session import new_work_dir
 from platewise.sources.tables import read_listings, read_zone_lookup
@@ -31,6 +31,13 @@ def cleaned_listings(spark: SparkSession, data_dir: str, delivery: str = "listin
     )
 
 
+def repeated_listings(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
+    """Cleaned listings with repeated rows still in: enough to find distinct
+    members, and without the text that de-duplication compares."""
+    return finish_cleaning(
+        parse_listing_values(read_listings(spark, data_dir, delivery)), read_zone_lookup(spark, data_dir))
+
+
 def facts(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
     """The delivery's warehouse facts with their members' natural keys."""
     return listing_facts(cleaned_listings(spark, data_dir, delivery))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions import parse_rating as rating_value
 from platewise.operators import analytics, clean, dashboard, profile, star
-from platewise.plans.inputs import cleaned_listings, facts, raw_listings, stage
+from platewise.plans.inputs import cleaned_listings, facts, raw_listings, repeated_listings, stage
 from platewise.sources.tables import read_zone_lookup
 
 # --- parsing and cleaning --------------------------------------------------------------
@@ -72,22 +72,22 @@ def cleaned_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbourhood dimension: distinct cleaned locations with zone and surrogate id."""
-    return star.dim_location(cleaned_listings(spark, data_dir))
+    return star.dim_location(repeated_listings(spark, data_dir))
 
 
 def dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant dimension: one member per distinct name, a chain's branches sharing it."""
-    return star.dim_restaurant(cleaned_listings(spark, data_dir))
+    return star.dim_restaurant(repeated_listings(spark, data_dir))
 
 
 def dim_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cuisine dimension: distinct first-listed cuisines (empty text left out)."""
-    return star.dim_cuisine(cleaned_listings(spark, data_dir))
+    return star.dim_cuisine(repeated_listings(spark, data_dir))
 
 
 def dim_restaurant_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The establishment-type dimension: distinct whole type strings."""
-    return star.dim_restaurant_type(cleaned_listings(spark, data_dir))
+    return star.dim_restaurant_type(repeated_listings(spark, data_dir))
 
 
 def _checkpointed_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def cost_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings voted more than the 90th percentile but rated below the overall mean."""
-    return analytics.popular_underperformers(facts(spark, data_dir))
+    return analytics.popular_underperformers(stage(spark, facts(spark, data_dir), "facts"))
 
 
 def type_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,4 +257,4 @@ def online_order_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_popular_underperformers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Popular but below-average listings with a sketched vote threshold."""
-    return analytics.approx_popular_underperformers(facts(spark, data_dir))
+    return analytics.approx_popular_underperformers(stage(spark, facts(spark, data_dir), "facts"))

@@ -43,3 +43,15 @@ def test_single_column_reports_read_one_column(spark, sf0001):
 def test_zone_lookup_is_broadcast_not_shuffled(spark, sf0001):
     plan = physical_plan(reports.zone_distribution(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_dimensions_do_not_read_free_text(spark, sf0001):
+    for dimension in (reports.dim_location, reports.dim_restaurant, reports.dim_cuisine, reports.dim_restaurant_type):
+        plan = physical_plan(dimension(spark, sf0001))
+        assert "reviews_list" not in plan and "menu_item" not in plan
+
+
+def test_underperformers_read_the_raw_listings_once(spark, sf0001):
+    """Threshold, mean and result come from facts that were stored once."""
+    plan = physical_plan(reports.popular_underperformers(spark, sf0001))
+    assert "reviews_list" not in plan and "listings_raw" not in plan
