@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import exact_avg, rounded_avg
-from platewise.operators.common import expand_counts
+from platewise.operators.common import EARLIER, expand_counts, range_starts, stage
 
 # The head of a review in a listing's review text, and what may trail a review.
 REVIEW_START = r"\('Rated ([0-9]+(?:\.[0-9]+)?)',"
@@ -147,61 +147,39 @@ def cost_quartiles(facts: DataFrame, tiles: int = 4) -> DataFrame:
     """Every priced listing with its cost quartile within its zone.
 
     Rows are ordered by cost, then name, and cut into ``tiles`` consecutive
-    buckets whose sizes differ by at most one.  Rather than one window over a
-    whole zone (a zone may hold a third of all rows), the rows are counted per
-    (zone, cost, name); offsets come from windows over those counts, and each
-    count is split across the buckets it straddles and expanded back to rows.
-    Rows still tied on (zone, cost, name) are identical in the output, so the
-    result is the same as a per-zone ``ntile``.
+    buckets whose sizes differ by at most one.  Counts per price tell which
+    prices lie in one bucket whole; that settles their listings.  Only a price
+    on an edge between buckets (at most ``tiles - 1`` in a zone) needs its
+    names in order, and these are split into ranges.  So neither a zone nor a
+    price is ever one task.  Rows still tied on (zone, cost, name) are equal in
+    the output, so the result is the same as a per-zone ``ntile``.
     """
-    priced = facts.filter(F.col("avg_cost_for_two").isNotNull()).select(
-        "zone", "name", "avg_cost_for_two"
-    )
-    groups = priced.groupBy("zone", "avg_cost_for_two", "name").agg(F.count(F.lit(1)).alias("c"))
-    per_cost = groups.groupBy("zone", "avg_cost_for_two").agg(F.sum("c").alias("cc"))
-    before = Window.unboundedPreceding
-    cost_offsets = per_cost.select(
-        "zone",
-        "avg_cost_for_two",
-        F.coalesce(
-            F.sum("cc").over(
-                Window.partitionBy("zone").orderBy("avg_cost_for_two").rowsBetween(before, -1)
-            ),
-            F.lit(0),
-        ).alias("cost_start"),
+    spark = facts.sparkSession
+    price = ["zone", "avg_cost_for_two"]
+    priced = facts.filter(F.col("avg_cost_for_two").isNotNull())
+    names = stage(spark, priced.groupBy(*price, "name").agg(F.count(F.lit(1)).alias("c")), "priced-names")
+    by_cost = Window.partitionBy("zone").orderBy("avg_cost_for_two").rowsBetween(*EARLIER)
+    n, begin = F.col("n"), F.col("cost_start")
+    prices = stage(spark, names.groupBy(*price).agg(F.sum("c").alias("cc")).select(
+        *price, "cc",
+        F.coalesce(F.sum("cc").over(by_cost), F.lit(0)).alias("cost_start"),
         F.sum("cc").over(Window.partitionBy("zone")).alias("n"),
-    )
-    name_offsets = groups.withColumn(
-        "name_start",
-        F.coalesce(
-            F.sum("c").over(
-                Window.partitionBy("zone", "avg_cost_for_two").orderBy("name").rowsBetween(before, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    placed = name_offsets.join(cost_offsets, ["zone", "avg_cost_for_two"]).withColumn(
-        "start", F.col("cost_start") + F.col("name_start")
-    )
-    n = F.col("n")
-    spans = placed.withColumn(
-        "cost_quartile",
-        F.explode(
-            F.sequence(
-                _tile(F.col("start"), n, tiles),
-                _tile(F.col("start") + F.col("c") - 1, n, tiles),
-            )
-        ),
-    )
+    ).select(
+        *price, "cost_start", "n", _tile(begin, n, tiles).alias("first"),
+        _tile(begin + F.col("cc") - 1, n, tiles).alias("last"),
+    ), "prices")
+    placed = names.join(prices, price)
+    whole = placed.filter("first = last").select(*price, "name", F.col("first").alias("cost_quartile"), F.col("c").alias("k"))
+    edges = range_starts(placed.filter("first < last"), price, "name", "c", "name_start").withColumn(
+        "start", begin + F.col("name_start"))
+    end = F.col("start") + F.col("c")
+    spans = edges.withColumn(
+        "cost_quartile", F.explode(F.sequence(_tile(F.col("start"), n, tiles), _tile(end - 1, n, tiles))))
     tile = F.col("cost_quartile")
-    lo = F.greatest(F.col("start"), _tile_start(tile, n, tiles))
-    hi = F.least(F.col("start") + F.col("c"), _tile_start(tile + 1, n, tiles))
-    counted = spans.select("zone", "name", "avg_cost_for_two", "cost_quartile", (hi - lo).alias("k"))
-    rows = expand_counts(counted, "k", keep_index=True)
-    return (
-        rows.orderBy("zone", "cost_quartile", "avg_cost_for_two", "name", "_chunk", "_copy")
-        .select("zone", "name", F.col("avg_cost_for_two").cast("int"), "cost_quartile")
-    )
+    size = F.least(end, _tile_start(tile + 1, n, tiles)) - F.greatest("start", _tile_start(tile, n, tiles))
+    counted = whole.unionByName(spans.select(*price, "name", "cost_quartile", size.alias("k")))
+    return expand_counts(counted, "k", ["zone", "cost_quartile", "avg_cost_for_two", "name"]).select(
+        "zone", "name", F.col("avg_cost_for_two").cast("int"), "cost_quartile")
 
 
 def vote_threshold_and_mean(facts: DataFrame, percentile: float = 0.9) -> DataFrame:

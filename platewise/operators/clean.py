@@ -108,16 +108,11 @@ def assign_zone(df: DataFrame, zone_lookup: DataFrame, location_col: str = "loca
     )
 
 
-def clean_listings(raw: DataFrame, zone_lookup: DataFrame, keep_digest: bool = False) -> DataFrame:
-    """Typed, de-duplicated, zone-tagged listings (the cleaned table).
-
-    With ``keep_digest`` the result also carries ``_text_digest``, the
-    ``dropped_text_key`` of the dropped text columns; cleaned rows are distinct
-    once it is included, which later steps use to number rows without skew.
-    """
+def clean_listings(raw: DataFrame, zone_lookup: DataFrame) -> DataFrame:
+    """Typed, de-duplicated, zone-tagged listings (the cleaned table)."""
     kept = [c for c in PARSED_COLUMNS if c not in DROPPED_TEXT_COLUMNS]
     parsed = parse_listing_values(raw).select(*kept, dropped_text_key().alias(DIGEST_COLUMN))
-    return finish_cleaning(parsed.dropDuplicates(), zone_lookup, keep_digest)
+    return finish_cleaning(parsed.dropDuplicates(), zone_lookup)
 
 
 def tidy_columns(df: DataFrame) -> DataFrame:
@@ -128,19 +123,15 @@ def tidy_columns(df: DataFrame) -> DataFrame:
     return df.drop(*[c for c in DROPPED_TEXT_COLUMNS if c in df.columns])
 
 
-def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame, keep_digest: bool = False) -> DataFrame:
+def finish_cleaning(distinct_rows: DataFrame, zone_lookup: DataFrame) -> DataFrame:
     """Zone, primary cuisine and the final columns of de-duplicated parsed rows.
 
     ``distinct_rows`` holds parsed rows already kept once each; it may carry
     the dropped text columns or their digest.
     """
-    rows = distinct_rows
-    if DIGEST_COLUMN not in rows.columns:
-        rows = rows.withColumn(DIGEST_COLUMN, dropped_text_key())
-    zoned = assign_zone(rows, zone_lookup)
+    zoned = assign_zone(distinct_rows, zone_lookup)
     out = tidy_columns(zoned.withColumn("primary_cuisine", primary_cuisine("cuisines")))
-    columns = CLEANED_COLUMNS + ([DIGEST_COLUMN] if keep_digest else [])
-    return out.select(*columns)
+    return out.select(*CLEANED_COLUMNS)
 
 
 # --- reports over single raw columns -------------------------------------------------

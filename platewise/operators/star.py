@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.parsing import empty_as_null
-from platewise.operators.clean import DIGEST_COLUMN
-from platewise.operators.common import assign_surrogate_keys
+from platewise.operators.common import assign_surrogate_keys, number_stored_rows, store
 from platewise.schemas import (
     DIMENSION_TABLES,
     FACT_TABLE,
@@ -111,7 +110,6 @@ def dim_restaurant_type(cleaned: DataFrame, buckets: int | None = None) -> DataF
 
 def _fact_rows(cleaned: DataFrame) -> DataFrame:
     """Cleaned rows that become facts, with natural keys and wide values."""
-    extra = [DIGEST_COLUMN] if DIGEST_COLUMN in cleaned.columns else []
     return cleaned.filter(F.col("location").isNotNull() & F.col("name").isNotNull()).select(
         "name",
         F.col("location").alias("neighbourhood"),
@@ -123,7 +121,6 @@ def _fact_rows(cleaned: DataFrame) -> DataFrame:
         fact_cost(F.col("approx_cost_for_two")).alias("avg_cost_for_two"),
         F.col("online_order").alias("online_order_flag"),
         F.col("book_table").alias("book_table_flag"),
-        *extra,
     )
 
 
@@ -227,31 +224,30 @@ FACT_VALUE_COLUMNS = [
 ]
 
 
-def build_fact(cleaned: DataFrame, dims: dict[str, DataFrame], first_id: int | DataFrame = 1,
-               buckets: int | None = None) -> DataFrame:
-    """Fact rows keyed to ``dims``, numbered from ``first_id``.
+def build_fact(cleaned: DataFrame, dims: dict[str, DataFrame], folder: str, first_id: int = 1) -> DataFrame:
+    """Fact rows keyed to ``dims``, stored at ``folder`` and numbered from ``first_id``.
 
-    Rating and cost stay unnarrowed doubles.  Rows are numbered in the order
-    of all their values (plus the text digest when the cleaned rows carry
-    one, which makes every row distinct and the numbering skew-free).
+    Rating and cost stay unnarrowed doubles.  The rows are stored without ids;
+    their place in the files numbers them.
     """
-    rows = _fact_rows(cleaned)
-    keyed = attach_member_ids(rows, dims)
-    order = FACT_VALUE_COLUMNS + ([DIGEST_COLUMN] if DIGEST_COLUMN in keyed.columns else [])
-    numbered = assign_surrogate_keys(keyed.select(*order), order, "id", start=first_id, buckets=buckets)
-    return numbered.select("id", *FACT_VALUE_COLUMNS)
-
-
-def build_star(cleaned: DataFrame, buckets: int | None = None) -> Star:
-    """Dimensions and fact for one cleaned delivery, ids from 1."""
-    dims = {
-        "dim_location": dim_location(cleaned, buckets),
-        "dim_restaurant": dim_restaurant(cleaned, buckets),
-        "dim_cuisine": dim_cuisine(cleaned, buckets),
-        "dim_restaurant_type": dim_restaurant_type(cleaned, buckets),
+    keyed = attach_member_ids(_fact_rows(cleaned), dims).select(*FACT_VALUE_COLUMNS)
+    return number_stored_rows(store(keyed, folder), "id", first_id).select("id", *FACT_VALUE_COLUMNS)
+
+
+def build_star(cleaned: DataFrame, folder: str) -> Star:
+    """Dimensions and fact of one cleaned delivery, ids from 1, stored under ``folder``.
+
+    The dimensions are stored first, so the fact's plan reads four stored
+    tables of known size instead of embedding their plans.
+    """
+    members = {
+        "dim_location": dim_location,
+        "dim_restaurant": dim_restaurant,
+        "dim_cuisine": dim_cuisine,
+        "dim_restaurant_type": dim_restaurant_type,
     }
-    fact = build_fact(cleaned, dims, buckets=buckets)
-    return Star(fact=fact, **dims)
+    dims = {name: store(build(cleaned), f"{folder}/{name}") for name, build in members.items()}
+    return Star(fact=build_fact(cleaned, dims, f"{folder}/{FACT_TABLE}"), **dims)
 
 
 # --- validation --------------------------------------------------------------------

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import analytics, clustering, dashboard
-from platewise.plans.inputs import facts, stage
+from platewise.operators.common import stage
+from platewise.plans.inputs import facts
 from platewise.schemas import FEATURE_COLUMNS
 from platewise.session import new_work_dir
 from platewise.sources.tables import read_cluster_names

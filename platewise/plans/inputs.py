@@ -6,29 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.operators.clean import clean_listings, finish_cleaning, parse_listing_values
 from platewise.operators.star import listing_facts
-from platewise.session import new_work_dir
 from platewise.sources.tables import read_listings, read_zone_lookup
 
 
-def stage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint
-    root and read it back, cutting its lineage.  Columnar Parquet is cheaper
-    to write and to re-read with pushed-down filters than an RDD checkpoint."""
-    path = f"{new_work_dir(spark, purpose)}/data"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def raw_listings(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
     return read_listings(spark, data_dir, delivery)
 
 
-def cleaned_listings(spark: SparkSession, data_dir: str, delivery: str = "listings_raw",
-                     keep_digest: bool = False) -> DataFrame:
+def cleaned_listings(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:
     """A delivery cleaned on its own against the folder's zone lookup."""
-    return clean_listings(
-        read_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir), keep_digest
-    )
+    return clean_listings(read_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir))
 
 
 def repeated_listings(spark: SparkSession, data_dir: str, delivery: str = "listings_raw") -> DataFrame:

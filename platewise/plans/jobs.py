@@ -8,13 +8,12 @@ writes, and returns a small DataFrame describing what it stored.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.operators import analytics, clean, clustering, dashboard, profile, star, totals
-from platewise.operators.common import assign_surrogate_keys, input_fingerprint
-from platewise.plans.inputs import raw_listings, stage
+from platewise.operators.common import assign_surrogate_keys, input_fingerprint, stage, store
+from platewise.plans.inputs import raw_listings
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
 from platewise.session import new_work_dir
 from platewise.sources import files
@@ -26,9 +25,8 @@ from platewise.sources.warehouse import LISTINGS_TABLE, TOTALS_TABLE, Warehouse
 
 
 def stage_cleaned(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame, folder: str) -> DataFrame:
-    """Clean ``raw``, store it (with its text digest) at ``folder``, read it back."""
-    clean.clean_listings(raw, zone_lookup, keep_digest=True).write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+    """Clean ``raw``, store it at ``folder``, read it back."""
+    return store(clean.clean_listings(raw, zone_lookup), folder)
 
 
 def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -42,10 +40,7 @@ def clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     out = output_dir or new_work_dir(spark, "cleaned-listings")
     raw = files.read_listings_csv(spark, raw_path) if raw_path else raw_listings(spark, data_dir)
-    staged = stage_cleaned(spark, raw, read_zone_lookup(spark, data_dir), f"{out}/_staged")
-    cleaned = staged.drop(clean.DIGEST_COLUMN)
-    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
-    stored = spark.read.parquet(f"{out}/cleaned")
+    stored = stage_cleaned(spark, raw, read_zone_lookup(spark, data_dir), f"{out}/cleaned")
     files.publish(stored, lake_uri or f"{out}/lake/cleaned")
     clean.unmapped_locations(stored).write.mode("overwrite").parquet(f"{out}/unmapped_locations")
     clean.zone_distribution(stored).write.mode("overwrite").parquet(f"{out}/zone_distribution")
@@ -80,22 +75,13 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
     until then readers find the earlier ones, also if the run stops.
     ``listings`` are folders of merged listings that belong to the load.
     """
-    built = star.build_star(cleaned)
-    # Validation and the writes read the same tables; keep them once.  The
-    # dimensions are kept before the fact is planned, so the fact's plan reads
-    # them from the cache.  Lineage starts at the staged cleaned table and ids
-    # depend only on the data, so a lost cached block is recomputed identically.
-    dims = {n: getattr(built, n).persist(StorageLevel.MEMORY_AND_DISK) for n in DIMENSION_TABLES}
-    kept = star.Star(fact=star.build_fact(cleaned, dims).persist(StorageLevel.MEMORY_AND_DISK), **dims)
-    try:
-        validate(kept)
-        tables = kept.tables()
-        wh = Warehouse(spark, warehouse_dir)
+    wh = Warehouse(spark, warehouse_dir)
+    with passing_folder(spark, "star") as folder:
+        built = star.build_star(cleaned, folder)
+        validate(built)
+        tables = built.tables()
         wh.write_load({n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True,
                       listings=listings, totals=totals.report_totals(star.listing_facts(cleaned)))
-    finally:
-        for n in DIMENSION_TABLES + ["fact"]:
-            getattr(kept, n).unpersist()
     return wh.row_counts()
 
 
@@ -161,22 +147,16 @@ def append_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
                 members = members.withColumn("cuisine_category", F.lit(None).cast("string"))
             added = _new_members(members, stored[name], key, id_col, largest[name] + 1)
             typed = added.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-            new_dims[name] = _stage(spark, typed, f"{staging}/{name}")
+            new_dims[name] = store(typed, f"{staging}/{name}")
         all_dims = {n: stored[n].unionByName(new_dims[n]) for n in DIMENSION_TABLES}
-        fact = star.build_fact(cleaned, all_dims, first_id=largest[star.FACT_TABLE] + 1)
-        staged_fact = _stage(spark, fact, f"{staging}/{star.FACT_TABLE}")
-        validate(star.Star(fact=staged_fact, **all_dims))
-        narrow = star.Star(fact=staged_fact, **new_dims).tables()
+        fact = star.build_fact(cleaned, all_dims, f"{staging}/{star.FACT_TABLE}", largest[star.FACT_TABLE] + 1)
+        validate(star.Star(fact=fact, **all_dims))
+        narrow = star.Star(fact=fact, **new_dims).tables()
         wh.write_load({n: narrow[n] for n in DIMENSION_TABLES}, narrow[star.FACT_TABLE], replace_all=False,
                       source=source, totals=totals.report_totals(star.listing_facts(cleaned)))
     return wh.row_counts()
 
 
-def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def append_listing_batch(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None,
                          delivery: str = "listing_refresh") -> DataFrame:
     """Load ``listings_raw``, then append a later delivery cleaned on its own."""
@@ -228,8 +208,7 @@ def merge_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_
         cleaned = stage_cleaned(spark, raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir), folder)
         listings = wh.merge_listings(cleaned)
     merged = wh.read_folders(LISTINGS_TABLE, listings).select(*CLEANED_SCHEMA.names)
-    # Merged listings differ from each other, which spreads the numbering of their facts.
-    load_cleaned(spark, merged.withColumn(clean.DIGEST_COLUMN, F.xxhash64(*CLEANED_SCHEMA.names)), warehouse_dir, listings)
+    load_cleaned(spark, merged, warehouse_dir, listings)
     return wh.table(LISTINGS_TABLE)
 
 

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions import parse_rating as rating_value
 from platewise.operators import analytics, clean, dashboard, profile, star
-from platewise.plans.inputs import cleaned_listings, facts, raw_listings, repeated_listings, stage
+from platewise.operators.common import stage
+from platewise.plans.inputs import cleaned_listings, facts, raw_listings, repeated_listings
+from platewise.session import new_work_dir
 from platewise.sources.tables import read_zone_lookup
 
 # --- parsing and cleaning --------------------------------------------------------------
@@ -90,21 +92,11 @@ def dim_restaurant_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.dim_restaurant_type(repeated_listings(spark, data_dir))
 
 
-def _checkpointed_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned rows (with their text digest) written once to the shared
-    checkpoint folder.  The star reads them five times with different
-    filters, which would otherwise repeat the de-duplication five times."""
-    return stage(spark, cleaned_listings(spark, data_dir, keep_digest=True), "cleaned")
-
-
 def _staged_star(spark: SparkSession, data_dir: str) -> star.Star:
-    """The star of a delivery with its dimensions written out first, so the
-    fact's plan reads four small stored tables instead of embedding the four
-    dimension plans."""
-    cleaned = _checkpointed_cleaned(spark, data_dir)
-    built = star.build_star(cleaned)
-    dims = {name: stage(spark, df, name) for name, df in built.dimensions().items()}
-    return star.Star(fact=star.build_fact(cleaned, dims), **dims)
+    """The star of a delivery.  The cleaned rows are stored first: the star reads
+    them several times, which would otherwise repeat the de-duplication."""
+    cleaned = stage(spark, cleaned_listings(spark, data_dir), "cleaned")
+    return star.build_star(cleaned, new_work_dir(spark, "star"))
 
 
 def fact_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numeric import rounded_avg
 from platewise.operators import clean, star
-from platewise.operators.clean import DIGEST_COLUMN, parse_listing_values, text_digest
+from platewise.operators.clean import parse_listing_values, text_digest
 from platewise.plans import jobs
 from platewise.schemas import RAW_SCHEMA
 from platewise.session import new_work_dir
@@ -115,7 +115,7 @@ def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with passing_folder(spark, "stream-batch") as staged:
-            clean.finish_cleaning(batch, zone_lookup, keep_digest=True).write.mode("overwrite").parquet(staged)
+            clean.finish_cleaning(batch, zone_lookup).write.mode("overwrite").parquet(staged)
             jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
                                 source=f"{checkpoint_dir}#{batch_id}")
 
@@ -201,7 +201,6 @@ def stream_star_append(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 __all__ = [
-    "DIGEST_COLUMN",
     "cleaned_stream",
     "distinct_parsed_stream",
     "raw_listing_stream",

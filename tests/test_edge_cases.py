@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import parse_cost, parse_flag, parse_rating, primary_cuisine
 from platewise.operators import analytics, profile
-from platewise.operators.common import assign_surrogate_keys, expand_counts
+from platewise.operators.common import assign_surrogate_keys, expand_counts, number_stored_rows, range_starts, store
 from platewise.schemas import LISTING_FACT_COLUMNS
 
 FACT_SCHEMA = (
@@ -106,10 +106,41 @@ def test_cost_quartiles_match_ntile_on_skewed_zone(spark):
     assert got == want
 
 
+def test_one_price_may_hold_most_of_a_zone(spark):
+    """Names of the one common price are ranked in ranges, and its listings fall in all quartiles."""
+    rows = ([(f"N{i * 7919 % 3001:04d}", 300) for i in range(3001)] + [("N0005", 300)] * 900
+            + [("Cheap", 100), ("Dear", 900)])
+    df = facts(spark, [fact(zone="Hot", name=n, avg_cost_for_two=c) for n, c in rows])
+    got = [(r["name"], r["avg_cost_for_two"], r["cost_quartile"]) for r in analytics.cost_quartiles(df).collect()]
+    size, rest = divmod(len(rows), 4)
+    sizes = [size + (i < rest) for i in range(4)]
+    tiles = [t + 1 for t in range(4) for _ in range(sizes[t])]
+    ranked = sorted(rows, key=lambda r: (r[1], r[0]))
+    assert got == [(n, c, t) for (n, c), t in zip(ranked, tiles)]
+
+
+def test_range_starts_add_up_across_ranges(spark):
+    rows = [("a", i, i % 5 + 1) for i in range(1000)] + [("b", i, 1) for i in range(3)]
+    out = range_starts(spark.createDataFrame(rows, "g string, o int, n long").repartition(5), ["g"], "o", "n", "s")
+    starts = {(r.g, r.o): r.s for r in out.collect()}
+    assert starts == {(g, o): sum(n for h, p, n in rows if h == g and p < o) for g, o, _ in rows}
+    assert out.select("g", "o").distinct().count() == len(rows)
+
+
+def test_stored_rows_get_dense_ids(spark, scratch_dir):
+    """Over several files, some of them empty, with equal rows; each read gives the same ids."""
+    rows = spark.range(500).select((F.col("id") % 3).alias("v")).repartition(6, "v")
+    numbered = number_stored_rows(store(rows, scratch_dir), "n", start=11)
+    first = sorted((r.n, r.v) for r in numbered.collect())
+    assert [n for n, _ in first] == list(range(11, 511))
+    assert first == sorted((r.n, r.v) for r in numbered.repartition(3).collect())
+    assert number_stored_rows(store(rows.limit(0), f"{scratch_dir}/none"), "n").collect() == []
+
+
 def test_expand_counts_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 25), ("b", 1), ("c", 0)], "k string, n long")
-    out = expand_counts(df, "n", chunk_rows=4).groupBy("k").count().collect()
-    assert {r["k"]: r["count"] for r in out} == {"a": 25, "b": 1}
+    out = [r["k"] for r in expand_counts(df, "n", ["k"], chunk_rows=4).collect()]
+    assert out == ["a"] * 25 + ["b"]
 
 
 def test_vote_threshold_interpolates(spark):

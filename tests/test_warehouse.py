@@ -22,13 +22,12 @@ def counts(df):
 
 
 def cleaned_of(spark, data_dir, delivery="listings_raw"):
-    return clean.clean_listings(raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir),
-                                keep_digest=True)
+    return clean.clean_listings(raw_listings(spark, data_dir, delivery), read_zone_lookup(spark, data_dir))
 
 
-def test_ids_are_dense_and_view_equals_facts(spark, sf0001):
+def test_ids_are_dense_and_view_equals_facts(spark, sf0001, scratch_dir):
     cleaned = cleaned_of(spark, sf0001).cache()
-    built = star.build_star(cleaned)
+    built = star.build_star(cleaned, scratch_dir)
     for name, df in built.tables().items():
         id_col = star.ID_COLUMNS[name]
         ids = sorted(r[0] for r in df.select(id_col).collect())
@@ -40,6 +39,13 @@ def test_ids_are_dense_and_view_equals_facts(spark, sf0001):
     assert bad == []
 
 
+def test_facts_are_joined_once_and_never_sorted(spark, sf0001, scratch_dir):
+    """Numbering reads the stored facts: no join to a dimension, no shuffle of facts, no sort."""
+    fact = star.build_star(cleaned_of(spark, sf0001).cache(), scratch_dir).fact
+    plan = fact._jdf.queryExecution().executedPlan().toString().partition("BroadcastExchange")[0]
+    assert plan.count("Join") == 1 and "Sort" not in plan and "Exchange" not in plan
+
+
 def test_planted_violations_are_counted(spark):
     dims = {
         "dim_location": spark.createDataFrame([(1, "A", "South"), (1, "B", "East")],
