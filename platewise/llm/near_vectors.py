@@ -44,11 +44,12 @@ def _hashed(tables: int, projections: int, width: float, seed: int):
             x = matrix(batch["embedding"]).astype(np.float64)
             x /= np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            random = np.random.default_rng(seed)
             keys = np.zeros((len(x), tables), np.uint64)
             for t in range(tables):
-                lines = random.standard_normal((4096, projections))[:x.shape[1]]
-                cells = np.floor((x @ lines + random.uniform(0, width, projections)) / width).astype(np.int64)
+                random = np.random.default_rng((seed, t))
+                shifts = random.uniform(0, width, projections)
+                lines = random.standard_normal((x.shape[1], projections))  # the same for longer vectors, and more
+                cells = np.floor((x @ lines + shifts) / width).astype(np.int64)
                 for column in cells.T:
                     keys[:, t] = mix64(keys[:, t] * np.uint64(31) + column.view(np.uint64))
             yield pa.RecordBatch.from_arrays(
@@ -126,14 +127,15 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98, tables: int = 24,
     smallest vec_id reachable) and kept (whether it is its own) for every row.
     Vectors that are null, empty, zero or not finite, and those without a label,
     link with nothing.  Equal vectors are hashed once and counted as often as
-    they occur.  Rows that share an id count as one vector.
+    ids have them, so a row that is repeated whole counts once; each of its
+    rows is returned.  Vectors may be of any length, also of several.
 
     At the threshold a pair meets in one of the 24 tables with a probability
     of about 0.98, and closer pairs almost surely.
     """
     good = finite_vectors(vectors.select("vec_id", "embedding", "label")).filter("label IS NOT NULL AND vec_id IS NOT NULL")
     good = good.filter(F.exists("embedding", lambda x: x != 0))
-    equal = good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"))
+    equal = good.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies"))
     schema = "label int, embedding array<float>, vec_id long, copies long, keys array<long>"
     hashed = staged(equal.select(
         F.col("label").cast("int"), F.col("embedding").cast("array<float>"), "vec_id", "copies",
