@@ -90,12 +90,13 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
     Components count as floor(``scale`` * x); the score is their integer inner
     product, which must fit 64 bits.  Returns query_id, rank (from 1), vec_id
     and score; ties go to the smaller vec_id.  A query never finds rows of its
-    own id.  Vectors that are null, empty or not finite, and null ids, take no
-    part; missing components of shorter vectors count as 0.
+    own id.  Rows that share an id are one vector: the largest, component by
+    component.  Vectors that are null, empty or not finite, and null ids, take
+    no part; missing components of shorter vectors count as 0.
     """
     whole = staged(finite_vectors(vectors.select("vec_id", "embedding")).filter("vec_id IS NOT NULL").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")),
-        "whole-vectors")
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")
+    ).groupBy("vec_id").agg(F.max("v").alias("v")), "whole-vectors")
     asked = whole.filter(F.col("vec_id") % every == 0)
     n_rows, n_asked = whole.count(), asked.count()
     blocks, shards = -(-n_asked // QUERY_BLOCK) or 1, -(-n_rows // SHARD) or 1
