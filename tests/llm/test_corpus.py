@@ -248,6 +248,22 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(200, 205))
 
 
+def test_repeated_rows_count_as_one_vector(spark):
+    _, table = vectors(spark)
+    twice = table.union(table)
+    once = {r.vec_id: r for r in near_vectors.near_vectors(table).collect()}
+    assert all(r == once[r.vec_id] for r in near_vectors.near_vectors(twice).collect())
+    assert sorted(vector_search.top_matches(twice, every=10).collect()) == sorted(
+        vector_search.top_matches(table, every=10).collect())
+
+
+def test_very_long_vectors_are_compared(spark):
+    x = np.random.default_rng(4).normal(size=(2, 5000))
+    rows = [(1, x[0].tolist(), 0), (2, (x[0] + 0.01 * x[1]).tolist(), 0), (3, x[1].tolist(), 0), (4, x[1].tolist()[:9], 0)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.collect()} == {1: (1, 1), 2: (1, 1), 3: (0, 3), 4: (0, 4)}
+
+
 def test_search_is_exact(spark):
     rows, table = vectors(spark)
     whole = {i: np.floor(256 * np.array(v, np.float32).astype(float)).astype(int) for i, v, _ in rows}
@@ -338,6 +354,34 @@ def test_url_rules_and_links(spark):
     }
 
 
+def test_trust_settles_like_solved_equations(spark):
+    """Walks over a chain of 30 hosts with some shortcuts, against the linear system they obey."""
+    random_, n, damping = np.random.default_rng(6), 30, 0.85
+    links = {(i, i + 1): 1 for i in range(n - 1)} | {(int(a), int(b)): 3 for a, b in random_.integers(0, n, (20, 2)) if a != b}
+    move = np.zeros((n, n))
+    for (a, b), weight in links.items():
+        move[a, b] = weight
+    move /= np.maximum(move.sum(axis=1, keepdims=True), 1)
+    share = np.zeros(n)
+    share[[0, 7]] = 0.75, 0.25
+    want = (1 - damping) * np.linalg.solve(np.eye(n) - damping * move.T, share)
+    found = url_trust.personalised_pagerank(
+        spark.createDataFrame([(str(a), str(b), w) for (a, b), w in links.items()], "src string, dst string, weight long"),
+        spark.createDataFrame([("0", 0.75), ("7", 0.25)], "host string, share double"), damping, 1e-4)
+    scores = np.zeros(n)
+    for r in found.collect():
+        scores[int(r.host)] = r.score
+    assert 0 <= (want - scores).min() + 1e-12 and (want - scores).sum() < 1e-4
+
+
+def test_parent_domains_pass_trust_on_demand(spark):
+    pages = spark.createDataFrame([(1, "http://bad.org/x/", None), (2, "http://a.bad.org/", None)],
+                                  "page_id long, url string, html string")
+    for parent_links, verdict in ((False, "allow"), (True, "block")):
+        judged = url_trust.judge_urls(pages, [("block", "bad.org/x/")], parent_links=parent_links)
+        assert {r.page_id: r.verdict for r in judged.collect()} == {1: "block", 2: verdict}
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
