@@ -1,29 +1,33 @@
 """Grouping neighbourhoods by dining pattern.
 
 Six features per neighbourhood are aggregated from rated facts, standardised
-with the population deviation, clustered with MLlib's k-means (best of several
-seeded starts, run to a fixed point) and projected on two principal
-components.  Only model parameters (centres, loadings) ever reach the driver;
+with the population deviation, clustered with k-means (best of several seeded
+starts, run to a fixed point, all starts sharing each pass over the points)
+and projected on two principal components.  Only model parameters (centres, loadings) ever reach the driver;
 the feature table itself stays a DataFrame.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import permutations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import rounded_avg, share_true
 from platewise.operators.analytics import rated
+from platewise.operators.common import stage
 from platewise.schemas import FEATURE_COLUMNS
 
 FEATURES = FEATURE_COLUMNS
 
+# Centres that move less than this, in standard deviations, have settled.
+SETTLED = 1e-9
+
 
 # --- features ----------------------------------------------------------------------
 
@@ -91,65 +95,135 @@ def standardize_features(points: DataFrame) -> DataFrame:
 # --- k-means -----------------------------------------------------------------------
 
 
-def _vectors(scaled: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
-
-
 @dataclass
 class KMeansFit:
+    """One run: its centres, and the size and squared distances of their clusters."""
+
     k: int
     seed: int
-    cost: float
-    model: KMeansModel
-    non_empty: int
+    centres: np.ndarray
+    sizes: np.ndarray
+    cost: float = float("inf")
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int) -> KMeansFit:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features",
-                   predictionCol="_pred").fit(vectors)
-    sizes = model.summary.clusterSizes
-    return KMeansFit(k, seed, float(model.summary.trainingCost), model,
-                     sum(1 for s in sizes if s > 0))
+def _nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(cluster, squared distance) of every row, ties to the lower cluster."""
+    distance = ((x[:, None, :] - centres) ** 2).sum(axis=2)
+    cluster = distance.argmin(axis=1)
+    return cluster, distance[np.arange(len(x)), cluster]
 
 
-def _cheapest_full(vectors: DataFrame, k: int, fits: list[KMeansFit], max_iter: int,
-                   more_seeds: int = 20) -> KMeansFit:
-    """The cheapest run with ``k`` non-empty clusters.
+def _uniform(keys: np.ndarray, seed: int, step: int) -> np.ndarray:
+    """Numbers in (0, 1) that depend on key, seed and step only."""
+    z = keys.view(np.uint64) ^ np.random.default_rng((seed, step)).integers(2**63, dtype=np.uint64)
+    for shift in (30, 27, 31):
+        z = (z ^ (z >> np.uint64(shift))) * np.uint64(0xBF58476D1CE4E5B9)
+    return ((z >> np.uint64(12)) + 0.5) / 2**52
 
-    If none of ``fits`` has that many, up to ``more_seeds`` further seeds are
-    tried; after that a ``ValueError`` says that the points do not form k clusters.
+
+def _add_starts(points: DataFrame, columns: list[str], runs: list[KMeansFit]) -> None:
+    """Give every run one more starting centre, in one pass over the points.
+
+    A point is drawn with a chance that grows with its squared distance to the
+    run's centres so far: each point draws an exponential waiting time at that
+    rate, and the first one wins.
+    """
+    shared = points.sparkSession.sparkContext.broadcast([(run.seed, run.centres) for run in runs])
+
+    def race(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, keys = np.column_stack([batch[c] for c in columns]), batch["_key"].to_numpy()
+            firsts = []
+            for seed, centres in shared.value:
+                rate = _nearest(x, centres)[1] if len(centres) else np.ones(len(x))
+                with np.errstate(divide="ignore"):
+                    wait = -np.log(_uniform(keys, seed, len(centres))) / rate
+                firsts.append((wait.min(), x[wait.argmin()].tolist()))
+            waits, found = zip(*firsts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(found)), pa.int32()), pa.array(waits), pa.array(found)], ["run", "wait", "x"])
+
+    won = points.mapInArrow(race, "run int, wait double, x array<double>").groupBy("run").agg(F.min_by("x", "wait").alias("x"))
+    for row in won.collect():
+        runs[row.run].centres = np.vstack([runs[row.run].centres, row.x])
+
+
+def _move_centres(points: DataFrame, columns: list[str], runs: list[KMeansFit]) -> list[KMeansFit]:
+    """Move every run's centres to their clusters' means, in one pass; returns the runs that changed."""
+    shared = points.sparkSession.sparkContext.broadcast([run.centres for run in runs])
+    sums = [f"s{i}" for i in range(len(columns))]
+
+    def add(batches):
+        for batch in batches:
+            x = np.column_stack([batch[c] for c in columns])
+            for number, centres in enumerate(shared.value):
+                k = len(centres)
+                cluster, distance = _nearest(x, centres)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([number] * k, pa.int32()), pa.array(range(k), pa.int32()),
+                     pa.array(np.bincount(cluster, minlength=k)), pa.array(np.bincount(cluster, distance, k)),
+                     *(pa.array(np.bincount(cluster, values, k)) for values in x.T)],
+                    ["run", "cluster", "n", "cost", *sums])
+
+    schema = "run int, cluster int, n long, cost double, " + ", ".join(f"{s} double" for s in sums)
+    added = points.mapInArrow(add, schema).groupBy("run", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "cost", *sums)])
+    means, costs = [run.centres.copy() for run in runs], np.zeros(len(runs))
+    for row in added.collect():
+        runs[row.run].sizes[row.cluster] = row.n
+        costs[row.run] += row.cost
+        if row.n:
+            means[row.run][row.cluster] = [row[s] / row.n for s in sums]
+    changed = []
+    for run, centres, cost in zip(runs, means, costs):
+        if not np.allclose(run.centres, centres, rtol=0, atol=SETTLED):
+            changed.append(run)
+        run.centres, run.cost = centres, float(cost)
+    return changed
+
+
+def fit_runs(points: DataFrame, columns: list[str], starts: list[tuple[int, int]], max_iter: int = 300) -> list[KMeansFit]:
+    """k-means for every (k, seed) of ``starts``, all runs together in each pass over the points.
+
+    ``points`` has a key ``neighbourhood`` and the numeric ``columns``.  Runs
+    start from centres far apart and go on until no centre moves, so every
+    point is nearest its own cluster's mean.  The driver holds centres only.
     """
-    full = [f for f in fits if f.non_empty == k]
-    last = max(f.seed for f in fits)
-    for seed in range(last + 1, last + 1 + more_seeds):
-        if full:
+    keyed = points.select(F.xxhash64("neighbourhood").alias("_key"), *[F.col(c).cast("double") for c in columns])
+    runs = [KMeansFit(k, seed, np.zeros((0, len(columns))), np.zeros(k, int)) for k, seed in starts]
+    while growing := [run for run in runs if len(run.centres) < run.k]:
+        _add_starts(keyed, columns, growing)
+    moving = runs
+    for _ in range(max_iter):
+        if not moving:
             break
-        full = [f for f in [_fit_one(vectors, k, seed, max_iter)] if f.non_empty == k]
-    if not full:
-        raise ValueError(f"the points do not form {k} non-empty clusters")
-    return min(full, key=lambda f: (f.cost, f.seed))
+        moving = _move_centres(keyed, columns, moving)
+    return runs
 
 
-def best_kmeans(vectors: DataFrame, k: int, n_init: int = 10, seed: int = 42,
-                max_iter: int = 300, parallelism: int = 10) -> KMeansFit:
-    """The cheapest of ``n_init`` k-means runs seeded ``seed, seed+1, ...``.
+def _cheapest_full(points: DataFrame, columns: list[str], k: int, fits: list[KMeansFit], max_iter: int,
+                   more_seeds: int = 20) -> KMeansFit:
+    """The cheapest run with ``k`` non-empty clusters.
 
-    Each run iterates until no centre moves (``tol=0``), so every point is
-    nearest its own cluster's mean.  Runs execute concurrently as separate
-    Spark jobs over the cached vectors.  Only runs with ``k`` non-empty
-    clusters count; see ``_cheapest_full``.
+    If none of ``fits`` has that many, ``more_seeds`` further seeds are tried;
+    after that a ``ValueError`` says that the points do not form k clusters.
     """
-    seeds = [seed + i for i in range(n_init)]
-    with ThreadPoolExecutor(max(1, min(parallelism, n_init))) as pool:
-        fits = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter), seeds))
-    return _cheapest_full(vectors, k, fits, max_iter)
+    full = [f for f in fits if f.sizes.all()]
+    if not full:
+        last = max(f.seed for f in fits)
+        more = [(k, last + 1 + i) for i in range(more_seeds)]
+        full = [f for f in fit_runs(points, columns, more, max_iter) if f.sizes.all()]
+    if not full:
+        raise ValueError(f"the points do not form {k} non-empty clusters")
+    return min(full, key=lambda f: (f.cost, f.seed))
 
 
-def _require_points(vectors: DataFrame, k: int) -> int:
-    n = vectors.count()
-    if k > n:
-        raise ValueError(f"k={k} exceeds the number of points ({n})")
-    return n
+def best_kmeans(points: DataFrame, columns: list[str], k_values: list[int], n_init: int = 10, seed: int = 42,
+                max_iter: int = 300) -> list[KMeansFit]:
+    """For each k the cheapest of ``n_init`` runs seeded ``seed, seed+1, ...`` with k non-empty clusters."""
+    fits = fit_runs(points, columns, [(k, seed + i) for k in k_values for i in range(n_init)], max_iter)
+    return [_cheapest_full(points, columns, k, [f for f in fits if f.k == k], max_iter) for k in k_values]
 
 
 def canonical_clusters(assigned: DataFrame, prediction_col: str = "_pred") -> DataFrame:
@@ -173,23 +247,24 @@ class ClusterModel:
 
 
 def cluster_neighbourhoods(points: DataFrame, k: int = 4, n_init: int = 10, seed: int = 42,
-                           max_iter: int = 300, parallelism: int = 10) -> ClusterModel:
+                           max_iter: int = 300) -> ClusterModel:
     """k-means on standardised features; clusters numbered canonically.
 
     ``points`` are complete features (neighbourhood, zone, six features).
     The assignment table carries the unscaled features and ``cluster``.
     """
+    spark = points.sparkSession
     moments = feature_moments(points)
-    scaled = apply_standardisation(points, moments)
-    vectors = _vectors(scaled).select("neighbourhood", "features").cache()
-    try:
-        _require_points(vectors, k)
-        fit = best_kmeans(vectors, k, n_init, seed, max_iter, parallelism)
-        predicted = fit.model.transform(vectors).select("neighbourhood", "_pred")
-        labels = canonical_clusters(predicted).cache()
-        labels.count()
-    finally:
-        vectors.unpersist()
+    scaled = stage(spark, apply_standardisation(points, moments), "scaled-features")
+    n = scaled.count()
+    if k > n:
+        raise ValueError(f"k={k} exceeds the number of points ({n})")
+    [fit] = best_kmeans(scaled, FEATURES, [k], n_init, seed, max_iter)
+    found = spark.createDataFrame(
+        [(i, *map(float, centre)) for i, centre in enumerate(fit.centres)],
+        "cluster int, " + ", ".join(f"{c} double" for c in FEATURES))
+    predicted = assign_to_centres(scaled, found).select("neighbourhood", F.col("cluster").alias("_pred"))
+    labels = stage(spark, canonical_clusters(predicted), "cluster-labels")
     assignments = points.join(labels, "neighbourhood")
     centres = scaled.join(labels, "neighbourhood").groupBy("cluster").agg(
         *[F.avg(c).alias(c) for c in FEATURES]
@@ -198,20 +273,16 @@ def cluster_neighbourhoods(points: DataFrame, k: int = 4, n_init: int = 10, seed
 
 
 def elbow_curve(points: DataFrame, k_values: range = range(2, 11), n_init: int = 10,
-                seed: int = 42, max_iter: int = 300, parallelism: int = 16) -> DataFrame:
-    """Least within-cluster sum of squares for each k (at most the point count)."""
-    scaled = standardize_features(points)
-    vectors = _vectors(scaled).select("neighbourhood", "features").cache()
-    try:
-        n = vectors.count()
-        ks = [k for k in k_values if k <= n]
-        jobs = [(k, seed + i) for k in ks for i in range(n_init)]
-        with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            fits = list(pool.map(lambda job: _fit_one(vectors, job[0], job[1], max_iter), jobs))
-        rows = [(k, _cheapest_full(vectors, k, [f for f in fits if f.k == k], max_iter).cost) for k in ks]
-    finally:
-        vectors.unpersist()
-    return points.sparkSession.createDataFrame(rows, "k int, inertia double").orderBy("k")
+                seed: int = 42, max_iter: int = 300) -> DataFrame:
+    """Least within-cluster sum of squares for each k (at most the point count).
+
+    All runs of all k share their passes over the points.
+    """
+    spark = points.sparkSession
+    scaled = stage(spark, standardize_features(points), "scaled-features")
+    n = scaled.count()
+    fits = best_kmeans(scaled, FEATURES, [k for k in k_values if k <= n], n_init, seed, max_iter)
+    return spark.createDataFrame([(f.k, f.cost) for f in fits], "k int, inertia double").orderBy("k")
 
 
 def assign_to_centres(scaled: DataFrame, centres: DataFrame) -> DataFrame:
@@ -291,7 +362,7 @@ def pca_projection(scaled: DataFrame, k: int = 2) -> Projection:
     the 6 x 6 matrix.  Each component is signed so its largest absolute
     loading is positive, and points are centred before projection.
     """
-    vectors = _vectors(scaled).select("neighbourhood", "features")
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled).select("neighbourhood", "features")
     model = PCA(k=k, inputCol="features", outputCol="_pc").fit(vectors)
     loadings = model.pc.toArray()  # 6 x k
     explained = [float(v) for v in model.explainedVariance.toArray()]

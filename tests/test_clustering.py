@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
+import pytest
 
 from platewise.operators import clustering
 from platewise.plans import clusters
@@ -17,15 +17,42 @@ def test_planted_clusters_recovered_with_inertia_16(spark):
         for cy in (-6, 6):
             for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)):
                 pts.append((f"p{len(pts):02d}", float(cx + dx), float(cy + dy)))
-    df = spark.createDataFrame(pts, "neighbourhood string, x double, y double")
-    vectors = VectorAssembler(inputCols=["x", "y"], outputCol="features").transform(df).cache()
-    fit = clustering.best_kmeans(vectors, 4)
+    df = spark.createDataFrame(pts, "neighbourhood string, x double, y double").repartition(3).cache()
+    [fit] = clustering.best_kmeans(df, ["x", "y"], [4])
     assert abs(fit.cost - 16.0) < 1e-9
-    labels = fit.model.transform(vectors).select("neighbourhood", "_pred").collect()
-    groups = {}
-    for r in labels:
-        groups.setdefault(r["_pred"], set()).add(int(r["neighbourhood"][1:]) // 4)
-    assert sorted(len(v) for v in groups.values()) == [1, 1, 1, 1]
+    assert fit.sizes.tolist() == [4, 4, 4, 4]
+    assert sorted(map(tuple, fit.centres.round(9).tolist())) == [(-6, -6), (-6, 6), (6, -6), (6, 6)]
+
+
+def test_all_runs_end_where_every_point_is_nearest_its_own_mean(spark):
+    x = np.random.default_rng(8).normal(size=(300, 2))
+    df = spark.createDataFrame([(f"p{i}", *map(float, p)) for i, p in enumerate(x)],
+                               "neighbourhood string, x double, y double").repartition(4).cache()
+    starts = [(k, seed) for k in (2, 5, 9) for seed in (1, 2)]
+    fits = clustering.fit_runs(df, ["x", "y"], starts)
+    assert [(f.k, f.seed) for f in fits] == starts
+    for fit in fits:
+        label = ((x[:, None] - fit.centres) ** 2).sum(axis=2).argmin(axis=1)
+        means = np.array([x[label == i].mean(axis=0) for i in range(fit.k)])
+        assert np.allclose(means, fit.centres, atol=1e-8)
+        assert abs(((x - means[label]) ** 2).sum() - fit.cost) < 1e-6
+        assert fit.sizes.tolist() == np.bincount(label).tolist()
+    assert not np.allclose(fits[0].centres, fits[1].centres) or abs(fits[0].cost - fits[1].cost) < 1e-6
+
+
+def test_too_few_different_points_are_an_error(spark):
+    df = spark.createDataFrame([(f"p{i}", float(i % 2)) for i in range(6)], "neighbourhood string, x double")
+    with pytest.raises(ValueError, match="3 non-empty clusters"):
+        clustering.best_kmeans(df, ["x"], [3])
+
+
+def test_inertia_falls_with_k_to_zero(spark):
+    rows = [(f"n{i}", "Z", *(float((i * w) % 7) for w in (1, 2, 3, 4, 5)), i) for i in range(6)]
+    points = spark.createDataFrame(rows, "neighbourhood string, zone string, " + ", ".join(
+        f"{c} {'long' if c == 'cuisine_diversity' else 'double'}" for c in FEATURE_COLUMNS))
+    curve = [(r.k, r.inertia) for r in clustering.elbow_curve(points).collect()]
+    assert [k for k, _ in curve] == [2, 3, 4, 5, 6] and abs(curve[-1][1]) < 1e-12
+    assert all(a[1] > b[1] for a, b in zip(curve, curve[1:]))
 
 
 def test_standardise_uses_population_deviation(spark):
