@@ -7,6 +7,9 @@ together stay below the k-th score are non-essential: only vectors in the
 postings of an essential term are scored, and the other terms are probed only
 while a vector can still compete.  As long as the k-th score is not positive,
 all vectors are scored.
+
+Vectors lie in shards of bounded size.  A shard is indexed once and then
+answers all queries, which are sent to it; the shards' best are merged.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import functions as F
 from platewise.llm.near_vectors import finite_vectors, matrix
 from platewise.llm.staging import staged
 
-# Queries and rows that are searched together.
-QUERY_BLOCK, SHARD, STEP = 512, 8192, 1024
+# Components that a shard holds, and rows that a query looks at first.
+CELLS, FIRST = 1 << 18, 256
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -28,58 +31,82 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return scores[order], ids[order]
 
 
-def max_score(query: np.ndarray, own: int, rows: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best (scores, ids) of ``rows`` for a query, ties to the smaller id, without ``own``."""
-    top = np.where(query > 0, rows.max(axis=0), -rows.min(axis=0)) * np.abs(query)
-    bounds = np.maximum(top, 0)
-    order = np.argsort(-bounds, kind="stable")
-    after = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)  # what terms from here on can add
-    scores, found = np.zeros(0, rows.dtype), np.zeros(0, np.int64)
-    for start in range(0, len(rows), STEP):
-        block, names = rows[start:start + STEP], ids[start:start + STEP]
-        other = names != own
-        block, names = block[other], names[other]
-        if len(scores) < k:
-            scores, found = _best(np.append(scores, block @ query), np.append(found, names), k)
-            continue
-        worst = scores[-1]
-        essential = int(np.argmax(after < worst)) if (after < worst).any() else len(order)
-        terms = order[:essential]
-        if worst > 0:  # otherwise a row in no postings can still compete
-            listed = (block[:, terms] * np.sign(query[terms]) > 0).any(axis=1)
-            block, names = block[listed], names[listed]
-        partial, done = block[:, terms] @ query[terms], essential
-        while True:
-            alive = partial + after[done] >= worst
-            block, names, partial = block[alive], names[alive], partial[alive]
-            if done == len(order) or not len(names):
-                break
-            terms = order[done:done + 8]
-            partial = partial + block[:, terms] @ query[terms]
-            done += len(terms)
-        scores, found = _best(np.append(scores, partial), np.append(found, names), k)
-    return scores, found
-
-
-def _search(k: int):
+class Shard:
+    """Vectors with their postings: a bitmap of rows for either sign of every component."""
+
+    def __init__(self, rows: np.ndarray, ids: np.ndarray):
+        self.rows, self.ids = rows, ids
+        self.positive, self.negative = (np.ascontiguousarray(np.packbits(x, axis=0).T) for x in (rows > 0, rows < 0))
+        self.most, self.least = rows.max(axis=0), rows.min(axis=0)
+
+    def _listed(self, query: np.ndarray, terms: np.ndarray, start: int, end: int) -> np.ndarray:
+        """Rows from ``start`` (a multiple of 8) to ``end`` in the postings of any of ``terms``."""
+        part = slice(start // 8, -(-end // 8))
+        lists = np.where(query[terms, None] > 0, self.positive[terms, part], self.negative[terms, part])
+        return start + np.flatnonzero(np.unpackbits(np.bitwise_or.reduce(lists, axis=0)))
+
+    def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The k best (scores, ids) for a query, ties to the smaller id, without ``own``."""
+        bounds = np.maximum(np.maximum(self.most * query, self.least * query), 0)
+        order = np.argsort(-bounds, kind="stable")
+        after = np.append(np.cumsum(bounds[order][::-1])[::-1], 0)  # what terms from here on can add
+        scores, found = np.zeros(0, self.rows.dtype), np.zeros(0, np.int64)
+        start, size = 0, FIRST
+        while start < len(self.ids):
+            end = min(start + size, len(self.ids))
+            worst = scores[-1] if len(scores) == k else -np.inf
+            done = int(np.argmax(after < worst)) if worst > 0 and after[-1] < worst else len(order)
+            terms = order[:done]
+            # Before the k-th score is positive a row in no postings can still compete.
+            at = self._listed(query, terms, start, end) if worst > 0 else np.arange(start, end)
+            at = at[self.ids[at] != own]
+            partial = self.rows[np.ix_(at, terms)] @ query[terms]
+            while True:
+                alive = partial + after[done] >= worst
+                at, partial = at[alive], partial[alive]
+                if done == len(order) or not len(at):
+                    break
+                terms = order[done:done + 8]
+                partial = partial + self.rows[np.ix_(at, terms)] @ query[terms]
+                done += len(terms)
+            scores, found = _best(np.append(scores, partial), np.append(found, self.ids[at]), k)
+            start, size = end, 2 * size
+        return scores, found
+
+
+def _search(k: int, width: int, kind: type):
+    """Answer the queries of every shard; its vectors come first."""
+
+    def vectors(lists: pa.Array) -> np.ndarray:
+        found = matrix(lists).astype(kind)
+        return np.pad(found, ((0, 0), (0, width - found.shape[1])))
+
     def run(batches):
+        current, held, index = None, [], None
         for batch in batches:
-            out = [[], [], []]
-            for queries, rows in zip(batch["queries"], batch["rows"]):
-                q, r = queries.values, rows.values
-                a, b = matrix(q.field("v")), matrix(r.field("v"))
-                size = max(a.shape[1], b.shape[1])
-                a, b = (np.pad(m, ((0, 0), (0, size - m.shape[1]))) for m in (a, b))
-                if float(np.abs(a).max()) * float(np.abs(b).max()) * size < 2**53:  # sums are exact
-                    a, b = a.astype(np.float64), b.astype(np.float64)
-                ids = r.field("vec_id").to_numpy()
-                for own, query in zip(q.field("vec_id").to_pylist(), a):
-                    scores, found = max_score(query, own, b, ids, k)
-                    out[0].append(np.full(len(found), own, np.int64))
-                    out[1].append(found)
-                    out[2].append(scores.astype(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([np.zeros(0, np.int64), *o])) for o in out], ["query_id", "vec_id", "score"])
+            marks = np.column_stack([batch["shard"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)])
+            edges = np.flatnonzero((marks[1:] != marks[:-1]).any(axis=1)) + 1
+            for begin, end in zip([0, *edges], [*edges, len(marks)]):
+                if begin == end:
+                    continue
+                part = batch.slice(begin, end - begin)
+                shard, asks = marks[begin]
+                if shard != current:
+                    current, held, index = shard, [], None
+                if not asks:
+                    held.append((vectors(part["v"]), part["vec_id"].to_numpy()))
+                    continue
+                if held:
+                    index, held = Shard(*map(np.concatenate, zip(*held))), []
+                if index is None:
+                    continue
+                names = part["vec_id"].to_pylist()
+                best = [index.best(query, own, k) for own, query in zip(names, vectors(part["v"]))]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(names, [len(ids) for _, ids in best]).astype(np.int64)),
+                    pa.array(np.concatenate([ids for _, ids in best])),
+                    pa.array(np.concatenate([scores for scores, _ in best]).astype(np.int64)),
+                ], ["query_id", "vec_id", "score"])
 
     return run
 
@@ -97,20 +124,16 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
     whole = staged(finite_vectors(vectors.select("vec_id", "embedding")).filter("vec_id IS NOT NULL").select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("long")).alias("v")
     ).groupBy("vec_id").agg(F.max("v").alias("v")), "whole-vectors")
-    asked = whole.filter(F.col("vec_id") % every == 0)
-    n_rows, n_asked = whole.count(), asked.count()
-    blocks, shards = -(-n_asked // QUERY_BLOCK) or 1, -(-n_rows // SHARD) or 1
-
-    def packed(df, parts, name, column):
-        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias(name)
-        return df.groupBy(part).agg(F.collect_list(F.struct("vec_id", "v")).alias(column))
-
-    pairs = (
-        packed(whole, shards, "shard", "rows").withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .join(packed(asked, blocks, "block", "queries"), "block")
-        .repartition(blocks * shards, "block", "shard")
-    )
-    found = pairs.select("queries", "rows").mapInArrow(_search(k), "query_id long, vec_id long, score long")
+    size = whole.agg(
+        F.coalesce(F.sum(F.size("v")), F.lit(0)).alias("cells"), F.coalesce(F.max(F.size("v")), F.lit(0)).alias("width"),
+        F.coalesce(F.max(F.array_max(F.transform("v", F.abs))), F.lit(0)).alias("largest")).first()
+    shards = -(-size.cells // CELLS) or 1
+    kind = np.float64 if size.largest**2 * size.width < 2**53 else np.int64  # sums of doubles are exact below
+    rows = whole.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn("asks", F.lit(False))
+    asked = whole.filter(F.col("vec_id") % every == 0).withColumn(
+        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(True))
+    found = rows.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(
+        _search(k, size.width, kind), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
