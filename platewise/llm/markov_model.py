@@ -20,7 +20,10 @@ from platewise.llm.textops import LOWER, Substrings, text_blocks, word_spans
 OWN_CLASS, ENDINGS, KNOWN = 1 << 14, 1 << 10, 1 << 18
 CLASSES = OWN_CLASS + ENDINGS
 END = -1  # stands for the end of a text among word hashes
-SPAN = 64  # tokens that are trained as one sequence
+# Texts are trained in parts of SPAN tokens, each read with the LEAD tokens around it.
+SPAN, LEAD = 64, 16
+WIDTH = SPAN + 2 * LEAD
+PASSAGE = 512  # tokens of a passage that the first states are fitted to
 SLICES = 32
 
 
@@ -118,28 +121,38 @@ class MarkovModel:
         return cls(np.full(states, 1 / states), move, emit / emit.sum(axis=1, keepdims=True))
 
     def expected(self, spans: np.ndarray) -> list[np.ndarray]:
-        """Expected starts, moves and emissions of spans (rows of SPAN classes; CLASSES pads)."""
+        """Expected starts, moves and emissions of the inner SPAN tokens of every row.
+
+        The tokens around them settle the state at either edge, so that parts of
+        a text add up to the counts of the whole.  Rows hold WIDTH classes;
+        CLASSES stands for nothing, before a text's first token and after its last.
+        """
         k = len(self.start)
         table = np.vstack([self.emit.T, np.ones(k)]).astype(np.float32)
-        move = self.move.astype(np.float32)
+        move, start = self.move.astype(np.float32), self.start.astype(np.float32)
         out = [np.zeros(k), np.zeros((k, k)), np.zeros((k, CLASSES + 1))]
         for x in np.array_split(spans, -(-len(spans) // 4096) or 1):
             x = np.ascontiguousarray(x.T)
+            opens = x[LEAD - 1] == CLASSES
             forward, scale = np.empty((*x.shape, k), np.float32), np.empty((*x.shape, 1), np.float32)
-            for t in range(SPAN):
-                now = table[x[t]] * (forward[t - 1] @ move if t else self.start.astype(np.float32))
+            for t in range(WIDTH):
+                before = forward[t - 1] @ move if t else np.full(forward.shape[1:], 1 / k, np.float32)
+                if t <= LEAD:
+                    before[opens] = start
+                now = table[x[t]] * before
                 scale[t] = now.sum(axis=1, keepdims=True)
                 forward[t] = now / scale[t]
             back = np.ones(forward.shape[1:], np.float32)
-            for t in range(SPAN - 1, -1, -1):
+            for t in range(WIDTH - 1, LEAD - 1, -1):
                 weight = table[x[t]] * back / scale[t]
-                real = (x[t] < CLASSES)[:, None]
-                if t:
+                if t < LEAD + SPAN:
+                    real = ((x[t] < CLASSES) & (x[t - 1] < CLASSES))[:, None]
                     out[1] += (forward[t - 1] * real).T @ weight
-                forward[t] *= back
+                    forward[t] *= back
                 back = weight @ move.T
-            out[0] += forward[0].sum(axis=0)
-            flat, shares = x.ravel(), forward.reshape(-1, k)
+            inner = slice(LEAD, LEAD + SPAN)
+            out[0] += forward[LEAD][opens].sum(axis=0)
+            flat, shares = x[inner].ravel(), forward[inner].reshape(-1, k)
             for state in range(k):
                 out[2][state] += np.bincount(flat, shares[:, state], CLASSES + 1)
         out[1] *= self.move
@@ -171,13 +184,44 @@ class MarkovModel:
 
 
 def _spans(classes: list[bytes]) -> np.ndarray:
-    """Sequences cut into rows of SPAN classes; ends are padded."""
+    """Sequences as rows of SPAN classes with LEAD more on either side; CLASSES fills up."""
     parts = [np.frombuffer(c, "<u2") for c in classes]
-    sizes = np.array([-(-len(p) // SPAN) * SPAN for p in parts])
-    out = np.full(int(sizes.sum()), CLASSES, np.int64)
-    for begin, part in zip(np.cumsum(sizes) - sizes, parts):
-        out[begin:begin + len(part)] = part
-    return out.reshape(-1, SPAN)
+    rows = np.array([-(-len(p) // SPAN) for p in parts])
+    sizes = rows * SPAN + 2 * LEAD
+    begins = np.cumsum(sizes) - sizes
+    flat = np.full(int(sizes.sum()), CLASSES, np.int64)
+    for begin, part in zip(begins, parts):
+        flat[begin + LEAD:begin + LEAD + len(part)] = part
+    number = np.arange(rows.sum()) - np.repeat(np.cumsum(rows) - rows, rows)
+    return flat[(np.repeat(begins, rows) + number * SPAN)[:, None] + np.arange(WIDTH)]
+
+
+def _common_words(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent words and their counts, KNOWN at most, most frequent first.
+
+    Words of about the same frequency are taken together or not at all, so that
+    no more than these words reach the driver.
+    """
+    level = F.floor(F.log2("n") * 16).cast("int")
+    least, room = None, KNOWN
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        room -= r.words
+        if room < 0:
+            break
+        least = r.level
+    if least is None:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    top = counts.filter(level >= least).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+    return top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+
+
+def _passages(texts: DataFrame, wanted: int) -> list[bytes]:
+    """About ``wanted`` passages of up to PASSAGE tokens, from anywhere in as many texts."""
+    share = min(1.0, wanted / max(1, texts.count()))
+    part = F.pmod(F.xxhash64("row", F.lit(1)), F.ceil(F.col("n_tokens") / PASSAGE))
+    chosen = texts.filter(F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(share * (1 << 30))).select(
+        F.substring("classes", (part * 2 * PASSAGE + 1).cast("int"), F.lit(2 * PASSAGE)).alias("classes"), "row")
+    return [bytes(r.classes) for r in sorted(chosen.collect(), key=lambda r: r.row)]
 
 
 def _expected_counts(coded: DataFrame, model: MarkovModel) -> list[np.ndarray]:
@@ -217,7 +261,7 @@ def score_texts(documents: DataFrame, states: int = 8, rounds: int = 3, warm_up:
     """log10 probability of every text under a model of the texts outside ``held_out``.
 
     ``documents`` has doc_id, text and the boolean held_out.  States start
-    from ``warm_up`` documents and are then trained on all for ``rounds``
+    from about ``warm_up`` passages and are then trained on all for ``rounds``
     rounds.  Returns doc_id, held_out, n_tokens (words and one end), n_known
     (tokens seen in training), train_tokens, base_score (the same of single
     words with add-one smoothing) and score.  Null and empty texts are an end
@@ -227,8 +271,7 @@ def score_texts(documents: DataFrame, states: int = 8, rounds: int = 3, warm_up:
     spark = documents.sparkSession
     counts = staged(count_words(documents.filter("NOT held_out")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN).toPandas()
-    word, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    word, n = _common_words(counts)
     own = np.where(np.arange(len(word)) < OWN_CLASS, np.arange(len(word)), -1)
     singles = spark.createDataFrame([(int(w),) for w in word[:OWN_CLASS]], "word long")
     tail = np.zeros((ENDINGS, 2))
@@ -250,7 +293,7 @@ def score_texts(documents: DataFrame, states: int = 8, rounds: int = 3, warm_up:
     training = texts.filter("NOT held_out")
 
     model = MarkovModel.random(states, prior, seed)
-    sample = [bytes(r.classes) for r in training.select("row", "classes").orderBy(F.xxhash64("row")).limit(warm_up).collect()]
+    sample = _passages(training, warm_up)
     if sample:
         spans = _spans(sample)
         for _ in range(20):

@@ -229,6 +229,36 @@ def test_language_model_beats_single_words(spark):
     assert (rows[900].n_tokens, rows[902].n_known) == (1, 1)
 
 
+def test_parts_of_a_text_add_up_to_the_counts_of_the_whole():
+    random_ = np.random.default_rng(4)
+    prior = np.full(markov_model.CLASSES, 1e-9)
+    prior[:6] = 1 / 6
+    model = markov_model.MarkovModel.random(3, prior / prior.sum(), 5)
+    model.move = np.array([[0.8, 0.1, 0.1], [0.2, 0.7, 0.1], [0.1, 0.3, 0.6]])
+    model.start = np.array([0.7, 0.2, 0.1])
+    texts_ = [random_.integers(0, 6, n).astype("<u2") for n in (1, 64, 65, 500)]
+    starts, moves, emissions = np.zeros(3), np.zeros((3, 3)), np.zeros((3, 6))
+    for text in texts_:
+        forward, back = [model.start * model.emit[:, text[0]]], [np.ones(3)]
+        for c in text[1:]:
+            forward.append(forward[-1] @ model.move * model.emit[:, c])
+            forward[-1] /= forward[-1].sum()
+        for c in text[:0:-1]:
+            back.append(model.move @ (model.emit[:, c] * back[-1]))
+            back[-1] /= back[-1].sum()
+        shares = np.array(forward) * back[::-1]
+        shares /= shares.sum(axis=1, keepdims=True)
+        starts += shares[0]
+        np.add.at(emissions.T, text, shares)
+        for t in range(1, len(text)):
+            pair = forward[t - 1][:, None] * model.move * model.emit[:, text[t]] * back[::-1][t]
+            moves += pair / pair.sum()
+    found = model.expected(markov_model._spans([t.tobytes() for t in texts_]))
+    assert np.allclose(found[0], starts, atol=1e-3)
+    assert np.allclose(found[1], moves, atol=0.05) and np.isclose(found[1].sum(), 626, atol=0.01)
+    assert np.allclose(found[2][:, :6], emissions, atol=0.05)
+
+
 def vectors(spark):
     random_ = np.random.default_rng(2)
     base = random_.normal(size=(60, 16))
@@ -282,8 +312,9 @@ def test_search_is_exact_beyond_the_first_rows(low, high):
     random_ = np.random.default_rng(3)
     rows = random_.integers(low, high, (5000, 8)).astype(float)
     ids = random_.permutation(5000)
+    shard = vector_search.Shard(rows, ids)
     for query in (np.zeros(8), -np.ones(8), np.ones(8), np.eye(8)[0], random_.integers(-9, 9, 8).astype(float)):
-        scores, found = vector_search.max_score(query, 7, rows, ids, 5)
+        scores, found = shard.best(query, 7, 5)
         want = sorted((-s, i) for s, i in zip(rows @ query, ids) if i != 7)[:5]
         assert [(-s, i) for s, i in zip(scores, found)] == want
 
