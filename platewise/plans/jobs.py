@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators import analytics, clean, clustering, dashboard, profile, star, totals
+from platewise.operators import analytics, clean, clustering, dashboard, members, profile, star, totals
 from platewise.operators.common import assign_surrogate_keys, input_fingerprint, stage, store
 from platewise.plans.inputs import raw_listings
 from platewise.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, WAREHOUSE_SCHEMAS
@@ -19,7 +19,7 @@ from platewise.session import new_work_dir
 from platewise.sources import files
 from platewise.sources.storage import passing_folder
 from platewise.sources.tables import read_cluster_names, read_zone_lookup
-from platewise.sources.warehouse import LISTINGS_TABLE, TOTALS_TABLE, Warehouse
+from platewise.sources.warehouse import LISTINGS_TABLE, QUARANTINE_TABLE, TOTALS_TABLE, Warehouse
 
 # --- the cleaned table ---------------------------------------------------------------
 
@@ -67,13 +67,14 @@ def validate(built: star.Star) -> None:
 
 
 def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
-                 listings: list[str] | None = None) -> DataFrame:
+                 listings: list[str] | None = None, set_aside: DataFrame | None = None) -> DataFrame:
     """Replace the warehouse with the star of ``cleaned``; return row counts.
 
     Validation runs first and nothing is written if it fails.  The dimensions
     are written before the fact and the tables change in one last step, so
     until then readers find the earlier ones, also if the run stops.
-    ``listings`` are folders of merged listings that belong to the load.
+    ``listings`` are folders of merged listings that belong to the load,
+    ``set_aside`` the rows that were kept out of it.
     """
     wh = Warehouse(spark, warehouse_dir)
     with passing_folder(spark, "star") as folder:
@@ -81,7 +82,7 @@ def load_cleaned(spark: SparkSession, cleaned: DataFrame, warehouse_dir: str,
         validate(built)
         tables = built.tables()
         wh.write_load({n: tables[n] for n in DIMENSION_TABLES}, tables[star.FACT_TABLE], replace_all=True,
-                      listings=listings, totals=totals.report_totals(star.listing_facts(cleaned)))
+                      listings=listings, totals=totals.report_totals(star.listing_facts(cleaned)), set_aside=set_aside)
     return wh.row_counts()
 
 
@@ -98,6 +99,38 @@ def load_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_d
         return load_cleaned(spark, cleaned, warehouse_dir)
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the listings that keep the warehouse's rules and store the others apart, with what is wrong.
+
+    Returns (table_name, column_name, row_count): the size of every table under
+    ``all``, and for ``quarantine`` also the rows that each column kept out.
+    """
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    with passing_folder(spark, "cleaned") as folder:
+        cleaned = clean.clean_listings(raw_listings(spark, data_dir), read_zone_lookup(spark, data_dir))
+        checked = store(members.with_faults(cleaned), folder)
+        bad = F.size("faults") > 0
+        counts = load_cleaned(spark, checked.filter(~bad).drop("faults"), root, set_aside=checked.filter(bad))
+    apart = members.fault_counts(Warehouse(spark, root).table(QUARANTINE_TABLE))
+    return counts.select("table_name", F.lit("all").alias("column_name"), "row_count").unionByName(
+        apart.select(F.lit(QUARANTINE_TABLE).alias("table_name"), "column_name", "row_count"))
+
+
+def unify_member_spellings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the warehouse with one spelling per member; return the spellings that gave way.
+
+    Rows without a name, which can be no facts, are set aside as in ``load_with_quarantine``.
+    """
+    root = warehouse_dir or new_work_dir(spark, "warehouse")
+    lookup = read_zone_lookup(spark, data_dir)
+    with passing_folder(spark, "cleaned") as folder:
+        cleaned = stage_cleaned(spark, raw_listings(spark, data_dir), lookup, f"{folder}/own")
+        spellings = stage(spark, members.double_spellings(cleaned, lookup), "spellings")
+        kept = store(members.with_faults(members.respelt(cleaned, spellings, lookup)), f"{folder}/kept")
+        load_cleaned(spark, kept.filter("name IS NOT NULL").drop("faults"), root, set_aside=kept.filter("name IS NULL"))
+    return spellings
+
+
 def append_delivery(spark: SparkSession, data_dir: str, delivery: str, warehouse_dir: str,
                     source: str | None = None) -> DataFrame:
     """Clean one delivery on its own and append it to the warehouse; return row counts."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from platewise.functions.parsing import WHITESPACE_CLASS
 from platewise.plans.reports_sql import (
     _mean_t,
     cleaned_listings_sql,
@@ -171,3 +172,46 @@ SELECT cuisine_name, restaurant_count, total_votes, avg_rating,
        CAST(rank() OVER (ORDER BY mean_t DESC) AS INTEGER) AS quality_rank
 FROM g ORDER BY popularity_rank, cuisine_name
 """
+
+# A cleaned row's columns that break a rule of the warehouse.
+_FAULTS = {
+    "name": "name IS NULL OR length(name) > 255",
+    "location": "length(location) > 100",
+    "primary_cuisine": "length(primary_cuisine) > 100",
+    "rest_type": "length(rest_type) > 100",
+    "zone": "length(zone) > 50",
+    "rate": "abs(round(rate, 1)) > 99.9",
+    "approx_cost_for_two": "round_even(approx_cost_for_two, 0) NOT BETWEEN -2147483648 AND 2147483647",
+}
+_ANY_FAULT = " OR ".join(f"coalesce({fault}, FALSE)" for fault in _FAULTS.values())
+
+LOAD_WITH_QUARANTINE_SQL = f"""
+WITH c AS (SELECT *, {_ANY_FAULT} AS bad FROM ({_CLEANED})), good AS (SELECT * FROM c WHERE NOT bad)
+SELECT 'dim_location' AS table_name, 'all' AS column_name, count(DISTINCT location) AS row_count FROM good
+UNION ALL SELECT 'dim_restaurant', 'all', count(DISTINCT name) FROM good
+UNION ALL SELECT 'dim_cuisine', 'all', count(DISTINCT nullif(primary_cuisine, '')) FROM good
+UNION ALL SELECT 'dim_restaurant_type', 'all', count(DISTINCT rest_type) FROM good
+UNION ALL SELECT 'fact_restaurant_performance', 'all', count(location) FROM good
+UNION ALL SELECT 'quarantine', 'all', count(*) FROM c WHERE bad
+""" + "".join(f"UNION ALL SELECT 'quarantine', '{name}', count(*) FROM c WHERE {fault}\n" for name, fault in _FAULTS.items())
+
+UNIFY_MEMBER_SPELLINGS_SQL = f"""
+WITH c AS ({_CLEANED}),
+m AS (
+    SELECT 'dim_location' AS dimension, location AS member, 1 AS n, 0 AS known FROM c
+    UNION ALL SELECT 'dim_restaurant', name, 1, 0 FROM c
+    UNION ALL SELECT 'dim_cuisine', nullif(primary_cuisine, ''), 1, 0 FROM c
+    UNION ALL SELECT 'dim_restaurant_type', rest_type, 1, 0 FROM c
+    UNION ALL SELECT 'dim_location', location, 0, 1 FROM zone_lookup
+),
+s AS (
+    SELECT dimension, member, sum(n)::BIGINT AS n_rows, max(known) AS known,
+           lower(trim(regexp_replace(member, '{WHITESPACE_CLASS}+', ' ', 'g'))) AS plain
+    FROM m WHERE member IS NOT NULL GROUP BY dimension, member
+),
+k AS (
+    SELECT *, first_value(member) OVER (PARTITION BY dimension, plain ORDER BY known DESC, n_rows DESC, member) AS kept_member
+    FROM s
+)
+SELECT dimension, member, kept_member, n_rows FROM k WHERE n_rows > 0 AND member != kept_member
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise.functions import parse_rating as rating_value
-from platewise.operators import analytics, clean, dashboard, profile, star
+from platewise.operators import analytics, clean, dashboard, outlets, profile, star
 from platewise.operators.common import stage
 from platewise.plans.inputs import cleaned_listings, facts, raw_listings, repeated_listings
 from platewise.session import new_work_dir
@@ -165,6 +165,17 @@ def review_rating_gap(spark: SparkSession, data_dir: str) -> DataFrame:
         raw_listings(spark, data_dir).select("url", rating_value("rate").alias("rating"), "votes", "reviews_list"))
 
 
+def better_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Better-rated outlets to send guests of busy but below-average ones to, at no higher cost."""
+    return outlets.better_alternatives(stage(spark, cleaned_listings(spark, data_dir), "cleaned"))
+
+
+def disappointment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that reviews of busy but below-average outlets use more than others, to learn why they disappoint."""
+    busy = outlets.disappointing_outlets(stage(spark, cleaned_listings(spark, data_dir), "cleaned"))
+    return outlets.disappointment_words(raw_listings(spark, data_dir), busy)
+
+
 # --- profiling the raw delivery ------------------------------------------------------
 
 

@@ -396,3 +396,58 @@ SELECT url, rating, count(*) AS review_count, avg(stars::DOUBLE) AS review_ratin
 FROM shown JOIN reviews USING (url)
 GROUP BY url, rating
 """
+
+_STATS = f"""
+stats AS (SELECT quantile_cont(CAST(votes AS DOUBLE), 0.9) AS t, sum(rating_t) / 10.0 / count(rating_t) AS m
+          FROM ({LISTING_FACTS_SQL}))"""
+
+BETTER_ALTERNATIVES_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEANED_LISTINGS_SQL}) WHERE url IS NOT NULL), {_STATS},
+shown AS (
+    SELECT url, votes, rate AS rating FROM c WHERE rate BETWEEN 0 AND 5
+    QUALIFY row_number() OVER (PARTITION BY url ORDER BY votes DESC NULLS LAST, rate DESC) = 1
+),
+o AS (
+    SELECT url, any_value(s.votes) AS votes, any_value(s.rating) AS rating, min(name) AS name, min(location) AS location,
+           min(nullif(primary_cuisine, '')) AS cuisine, min(approx_cost_for_two) AS cost
+    FROM c JOIN shown s USING (url) GROUP BY url
+)
+SELECT a.url, a.name, a.rating,
+       CAST(row_number() OVER (PARTITION BY a.url ORDER BY b.rating DESC, b.votes DESC NULLS LAST, b.url) AS INTEGER) AS position,
+       b.url AS alternative_url, b.name AS alternative_name, b.rating AS alternative_rating
+FROM o a JOIN o b ON a.location = b.location AND a.cuisine = b.cuisine AND b.cost <= a.cost AND b.rating > a.rating, stats
+WHERE a.votes > t AND a.rating < m
+QUALIFY position <= 3
+"""
+
+DISAPPOINTMENT_WORDS_SQL = f"""
+WITH {_STATS},
+busy AS (
+    SELECT DISTINCT url FROM ({CLEANED_LISTINGS_SQL}), stats
+    WHERE location IS NOT NULL AND name IS NOT NULL AND votes > t AND round(rate, 1) < m
+),
+reviews AS (
+    SELECT DISTINCT url, url IN (SELECT url FROM busy WHERE url IS NOT NULL) AS own, stars,
+           rtrim(body, ')], ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS body
+    FROM (
+        SELECT url, unnest(regexp_extract_all(reviews_list, '{_REVIEW}', 1)) AS stars,
+               unnest(regexp_split_to_array(reviews_list, '{_REVIEW}')[2:]) AS body
+        FROM listings_raw WHERE url IS NOT NULL
+    )
+),
+found AS (
+    SELECT own, regexp_extract_all(regexp_replace(body, '(?s)\\\\.', ' ', 'g'), '[\\p{{L}}\\p{{M}}]+') AS words FROM reviews
+),
+counts AS (
+    SELECT word, count(*) FILTER (own) AS n_reviews, count(*) FILTER (NOT own) AS others
+    FROM (SELECT own, unnest(list_distinct(list_transform(
+              CASE WHEN words[1] = 'RATED' THEN words[2:] ELSE words END, lambda w: lower(w)))) AS word FROM found)
+    GROUP BY word
+),
+shares AS (
+    SELECT word, n_reviews, n_reviews / (SELECT count(*) FILTER (own) FROM reviews) AS own_share,
+           others / nullif((SELECT count(*) FILTER (NOT own) FROM reviews), 0) AS other_share
+    FROM counts WHERE n_reviews > 0
+)
+SELECT *, own_share / nullif(other_share, 0) AS lift FROM shares
+"""

@@ -37,7 +37,11 @@ TOTALS_SCHEMA = T.StructType(
     [T.StructField("grouping", T.StringType()), T.StructField("member", T.StringType())]
     + [T.StructField(c, T.DecimalType(20, 1) if c.endswith("rating_sum") else T.LongType()) for c in SUMS]
 )
-SCHEMAS = {**WAREHOUSE_SCHEMAS, LISTINGS_TABLE: CLEANED_SCHEMA, TOTALS_TABLE: TOTALS_SCHEMA}
+# Cleaned rows that a load set aside, each with the columns at fault.
+QUARANTINE_TABLE = "quarantine"
+QUARANTINE_SCHEMA = T.StructType([*CLEANED_SCHEMA.fields, T.StructField("faults", T.ArrayType(T.StringType()))])
+SCHEMAS = {**WAREHOUSE_SCHEMAS, LISTINGS_TABLE: CLEANED_SCHEMA, TOTALS_TABLE: TOTALS_SCHEMA,
+           QUARANTINE_TABLE: QUARANTINE_SCHEMA}
 # Files that hold less are packed together; packed ones are planned larger, as they may come out smaller.
 SMALL_FILE = 100 << 20
 PACKED_FILE = 160 << 20
@@ -181,11 +185,13 @@ class Warehouse:
         self.storage.remove_others({name, *(folder for used in folders.values() for folder in used)})
 
     def write_load(self, dims: dict[str, DataFrame], fact: DataFrame, replace_all: bool, source: str | None = None,
-                   listings: list[str] | None = None, totals: DataFrame | None = None) -> int:
+                   listings: list[str] | None = None, totals: DataFrame | None = None,
+                   set_aside: DataFrame | None = None) -> int:
         """Write one load: dimensions first, then the fact, then the snapshot; returns its number.
 
         ``replace_all`` puts it in the place of all earlier loads.  ``listings``
-        are the folders of the listings table from then on, ``totals`` the load's.
+        are the folders of the listings table from then on, ``totals`` the load's,
+        ``set_aside`` the rows that it kept out.
         """
         before = self.snapshot()
         number = 0 if replace_all else 1 + max([load["number"] for load in before["loads"]], default=-1)
@@ -203,6 +209,9 @@ class Warehouse:
         if totals is not None:
             folder = self.write_rows(TOTALS_TABLE, totals.coalesce(1).withColumn(LOAD, F.lit(number)))
             folders[TOTALS_TABLE] = folders.get(TOTALS_TABLE, []) + [folder]
+        if set_aside is not None:
+            folder = self.write_rows(QUARANTINE_TABLE, set_aside.withColumn(LOAD, F.lit(number)))
+            folders[QUARANTINE_TABLE] = folders.get(QUARANTINE_TABLE, []) + [folder]
         self.commit([load] if replace_all else before["loads"] + [load], folders)
         return number
 

@@ -1,14 +1,16 @@
 """Cleaning and reporting on listing files as they land in a folder.
 
 Raw listing files are read with Structured Streaming.  Repeated rows are
-recognised across micro-batches by a stateful ``dropDuplicates`` on a
-SHA-256 digest of all 17 parsed columns, so the state holds 32 bytes per
-distinct row.  Every query keeps a checkpoint, so a restart after a stop
-neither loses nor repeats rows:
-
-* the cleaned table is a file sink (exactly-once through its commit log);
-* running aggregates use complete mode and overwrite their table in
-  ``foreachBatch``, which a replayed batch simply rewrites;
+recognised across micro-batches by a SHA-256 digest of all 17 parsed columns.
+The digests lie in a Parquet table beside the checkpoint, one folder per
+micro-batch, so the queries keep no state that grows with the rows they have
+seen.  Every query keeps a checkpoint, so a restart after a stop neither loses
+nor repeats rows:
+
+* a replayed micro-batch is compared with earlier ones only, and overwrites
+  its own folders of digests and of cleaned rows;
+* running aggregates read the cleaned table as it grows, hold one row per
+  group, and overwrite their table, which a replayed batch simply rewrites;
 * warehouse appends tag their commit with the checkpoint and micro-batch id,
   and a micro-batch the warehouse has already committed is skipped.
 
@@ -19,22 +21,25 @@ trigger the same queries keep the tables current.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.numeric import rounded_avg
 from platewise.operators import clean, star
 from platewise.operators.clean import parse_listing_values, text_digest
+from platewise.operators.common import store
 from platewise.plans import jobs
-from platewise.schemas import RAW_SCHEMA
+from platewise.schemas import CLEANED_SCHEMA, DROPPED_TEXT_COLUMNS, RAW_SCHEMA
 from platewise.session import new_work_dir
-from platewise.sources.storage import passing_folder
+from platewise.sources.storage import Storage, passing_folder
 from platewise.sources.tables import read_zone_lookup, table_path
 from platewise.sources.warehouse import Warehouse
 
 ROW_DIGEST = "_row_digest"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Partition column of tables that micro-batches write.
+BATCH = "batch"
 
 
 def raw_listing_stream(spark: SparkSession, source: str, base_path: str | None = None,
@@ -48,21 +53,40 @@ def raw_listing_stream(spark: SparkSession, source: str, base_path: str | None =
     return reader.parquet(source)
 
 
-def distinct_parsed_stream(raw: DataFrame) -> DataFrame:
-    """Parsed rows, each distinct row (over all 17 columns) emitted once ever."""
-    parsed = parse_listing_values(raw)
-    keyed = parsed.withColumn(ROW_DIGEST, text_digest(parsed.columns))
-    return keyed.dropDuplicates([ROW_DIGEST]).drop(ROW_DIGEST)
+def cleaned_stream(spark: SparkSession, cleaned_dir: str) -> DataFrame:
+    """The rows of a table that ``run_cleaning`` keeps, as a stream."""
+    return spark.readStream.schema(CLEANED_SCHEMA).parquet(cleaned_dir)
+
+
+def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Parsed rows of a micro-batch that neither it nor an earlier one brought before.
 
+    Earlier digests are first narrowed to those that the batch holds, so that
+    the batch's side is the one to be broadcast or shuffled.
+    """
+    spark = batch.sparkSession
+    parsed = parse_listing_values(batch)
+    kept = [c for c in parsed.columns if c not in DROPPED_TEXT_COLUMNS]
+    rows = parsed.select(*kept, text_digest(parsed.columns).alias(ROW_DIGEST)).dropDuplicates([ROW_DIGEST])
+    if not any(name.startswith(f"{BATCH}=") for name in Storage(spark, seen_dir).names("")):
+        return rows
+    earlier = spark.read.schema(f"{ROW_DIGEST} binary, {BATCH} long").parquet(seen_dir).filter(F.col(BATCH) < batch_id)
+    again = earlier.select(ROW_DIGEST).join(rows.select(ROW_DIGEST), ROW_DIGEST, "left_semi")
+    return rows.join(again, ROW_DIGEST, "left_anti")
 
-def cleaned_stream(raw: DataFrame, zone_lookup: DataFrame) -> DataFrame:
-    """The cleaned rows of a raw listing stream, repeats removed across batches."""
-    return clean.finish_cleaning(distinct_parsed_stream(raw), zone_lookup)
 
+def _run_new_rows(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame, checkpoint_dir: str,
+                  handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand the cleaned new rows of every micro-batch to ``handle``, with its number."""
+    seen_dir = f"{checkpoint_dir.rstrip('/')}-seen"
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    if spark.conf.get(STATE_STORE, None) in (None, ""):
-        spark.conf.set(STATE_STORE, ROCKSDB_STORE)
+    def load(batch: DataFrame, batch_id: int) -> None:
+        with passing_folder(spark, "stream-batch") as folder:
+            rows = store(unseen_rows(batch, batch_id, seen_dir), folder)
+            rows.select(ROW_DIGEST).write.mode("overwrite").parquet(f"{seen_dir}/{BATCH}={batch_id}")
+            handle(clean.finish_cleaning(rows, zone_lookup), batch_id)
+
+    _run(raw.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
 
 
 def _run(query) -> None:
@@ -73,25 +97,18 @@ def _run(query) -> None:
 
 def run_cleaning(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
                  output_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Append cleaned rows to a Parquet table at ``output_dir``; return it."""
-    _use_rocksdb(spark)
-    query = (
-        cleaned_stream(raw, zone_lookup)
-        .writeStream.format("parquet")
-        .option("path", output_dir)
-        .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
-    return spark.read.parquet(output_dir)
+    """Add cleaned rows to the Parquet table at ``output_dir``, partitioned by micro-batch; return its rows."""
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{output_dir}/{BATCH}={batch_id}")
+
+    _run_new_rows(spark, raw, zone_lookup, checkpoint_dir, write)
+    return spark.read.schema(CLEANED_SCHEMA).parquet(output_dir).select(*CLEANED_SCHEMA.names)
 
 
 def run_complete_aggregate(spark: SparkSession, aggregate: DataFrame, output_dir: str,
                            checkpoint_dir: str) -> DataFrame:
     """Keep the full result of a streaming aggregate at ``output_dir``."""
-    _use_rocksdb(spark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output_dir)
@@ -110,22 +127,12 @@ def run_complete_aggregate(spark: SparkSession, aggregate: DataFrame, output_dir
 def run_star_append(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame,
                     warehouse_dir: str, checkpoint_dir: str) -> DataFrame:
     """Load every micro-batch into the warehouse with the append rules."""
-    _use_rocksdb(spark)
-    distinct_rows = distinct_parsed_stream(raw)
 
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with passing_folder(spark, "stream-batch") as staged:
-            clean.finish_cleaning(batch, zone_lookup).write.mode("overwrite").parquet(staged)
-            jobs.append_cleaned(spark, spark.read.parquet(staged), warehouse_dir,
-                                source=f"{checkpoint_dir}#{batch_id}")
+    def load(rows: DataFrame, batch_id: int) -> None:
+        with passing_folder(spark, "stream-cleaned") as folder:
+            jobs.append_cleaned(spark, store(rows, folder), warehouse_dir, source=f"{checkpoint_dir}#{batch_id}")
 
-    query = (
-        distinct_rows.writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    _run(query)
+    _run_new_rows(spark, raw, zone_lookup, checkpoint_dir, load)
     return Warehouse(spark, warehouse_dir).row_counts()
 
 
@@ -143,6 +150,13 @@ def _stream(spark: SparkSession, data_dir: str, delivery: str) -> DataFrame:
     return raw_listing_stream(spark, source, base)
 
 
+def _cleaned_so_far(spark: SparkSession, data_dir: str, delivery: str, work: str) -> DataFrame:
+    """Clean what has arrived into ``work`` and return the cleaned table as a stream."""
+    run_cleaning(spark, _stream(spark, data_dir, delivery), read_zone_lookup(spark, data_dir),
+                 f"{work}/cleaned", f"{work}/cleaning")
+    return cleaned_stream(spark, f"{work}/cleaned")
+
+
 def stream_clean_listings(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                           delivery: str = "listings_raw") -> DataFrame:
     """Clean arriving raw listing files into a continuously appended table."""
@@ -157,7 +171,7 @@ def stream_zone_distribution(spark: SparkSession, data_dir: str, work_dir: str |
                              delivery: str = "listings_raw") -> DataFrame:
     """Running count of cleaned listings per zone."""
     work = work_dir or new_work_dir(spark, "stream-zones")
-    rows = cleaned_stream(_stream(spark, data_dir, delivery), read_zone_lookup(spark, data_dir))
+    rows = _cleaned_so_far(spark, data_dir, delivery, work)
     agg = rows.groupBy("zone").agg(F.count(F.lit(1)).alias("count"))
     out = run_complete_aggregate(spark, agg, f"{work}/zone_distribution", f"{work}/checkpoint")
     return out.orderBy(F.col("count").desc(), F.col("zone").asc())
@@ -167,7 +181,7 @@ def stream_unmapped_locations(spark: SparkSession, data_dir: str, work_dir: str
                               delivery: str = "listings_raw") -> DataFrame:
     """Running list of arriving locations the zone lookup does not know."""
     work = work_dir or new_work_dir(spark, "stream-unmapped")
-    rows = cleaned_stream(_stream(spark, data_dir, delivery), read_zone_lookup(spark, data_dir))
+    rows = _cleaned_so_far(spark, data_dir, delivery, work)
     agg = (
         rows.filter(F.col("location").isNotNull() & (F.col("zone") == clean.OTHER_ZONE))
         .groupBy("location")
@@ -181,7 +195,7 @@ def stream_neighbourhood_ratings(spark: SparkSession, data_dir: str, work_dir: s
                                  delivery: str = "listings_raw") -> DataFrame:
     """Every neighbourhood's mean rating [2] and rated count, kept current."""
     work = work_dir or new_work_dir(spark, "stream-ratings")
-    rows = cleaned_stream(_stream(spark, data_dir, delivery), read_zone_lookup(spark, data_dir))
+    rows = _cleaned_so_far(spark, data_dir, delivery, work)
     facts = star.listing_facts(rows).filter(F.col("rating").isNotNull())
     agg = facts.groupBy("neighbourhood", "zone").agg(
         rounded_avg("rating", 2).alias("avg_rating"), F.count(F.lit(1)).alias("n")
@@ -202,7 +216,6 @@ def stream_star_append(spark: SparkSession, data_dir: str, work_dir: str | None
 
 __all__ = [
     "cleaned_stream",
-    "distinct_parsed_stream",
     "raw_listing_stream",
     "run_cleaning",
     "run_complete_aggregate",
@@ -212,4 +225,5 @@ __all__ = [
     "stream_star_append",
     "stream_unmapped_locations",
     "stream_zone_distribution",
+    "unseen_rows",
 ]

@@ -23,6 +23,10 @@ CASES = [
     (reports.top_decile_rating_gap, reports_sql.TOP_DECILE_RATING_GAP_SQL, False),
     (reports.online_order_uplift, reports_sql.ONLINE_ORDER_UPLIFT_SQL, False),
     (reports.review_rating_gap, reports_sql.REVIEW_RATING_GAP_SQL, False),
+    (reports.better_alternatives, reports_sql.BETTER_ALTERNATIVES_SQL, False),
+    (reports.disappointment_words, reports_sql.DISAPPOINTMENT_WORDS_SQL, False),
+    (jobs.load_with_quarantine, jobs_sql.LOAD_WITH_QUARANTINE_SQL, False),
+    (jobs.unify_member_spellings, jobs_sql.UNIFY_MEMBER_SPELLINGS_SQL, False),
     (jobs.load_reconciliation, jobs_sql.LOAD_RECONCILIATION_SQL, False),
     (jobs.refresh_member_changes, jobs_sql.REFRESH_MEMBER_CHANGES_SQL, True),
     (jobs.top_neighbourhoods_after_refresh, jobs_sql.TOP_NEIGHBOURHOODS_AFTER_REFRESH_SQL, True),

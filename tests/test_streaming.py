@@ -40,8 +40,9 @@ def test_stream_aggregates_and_star_match_batch(spark, sf0001, scratch_dir):
     land(spark, a, inbox, "part=1")
     land(spark, b.unionByName(a.limit(50)), inbox, "part=2")
     cleaned = clean.clean_listings(raw, lookup)
-    stream = listings_stream.cleaned_stream(
-        listings_stream.raw_listing_stream(spark, inbox, max_files_per_trigger=1), lookup)
+    listings_stream.run_cleaning(spark, listings_stream.raw_listing_stream(spark, inbox, max_files_per_trigger=1),
+                                 lookup, scratch_dir + "/cleaned", scratch_dir + "/ck0")
+    stream = listings_stream.cleaned_stream(spark, scratch_dir + "/cleaned")
     agg = stream.groupBy("zone").count()
     zones = listings_stream.run_complete_aggregate(spark, agg, scratch_dir + "/zones", scratch_dir + "/ck1")
     assert {tuple(r) for r in zones.collect()} == {tuple(r) for r in clean.zone_distribution(cleaned).collect()}
@@ -70,3 +71,14 @@ def test_stream_append_after_other_loads_and_replay(spark, sf0001, scratch_dir):
     cleaned = clean.clean_listings(raw, lookup)
     again = dict(tuple(r) for r in jobs.append_cleaned(spark, cleaned, root, source=scratch_dir + "/ck#0").collect())
     assert again == after
+
+
+def test_replayed_batch_is_compared_with_earlier_ones_only(spark, odd_dir, scratch_dir):
+    raw = read_listings(spark, odd_dir).limit(60).cache()
+    seen = scratch_dir + "/seen"
+    first = listings_stream.unseen_rows(raw, 0, seen)
+    n = first.count()
+    assert n == clean.dedupe_listings(raw).count()
+    first.select(listings_stream.ROW_DIGEST).write.parquet(seen + "/batch=0")
+    assert listings_stream.unseen_rows(raw, 0, seen).count() == n
+    assert listings_stream.unseen_rows(raw, 1, seen).count() == 0
