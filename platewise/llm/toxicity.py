@@ -1,9 +1,9 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
 Words are mapped to symbols: insult, threat, target, negation, report, other.
-Small transducers read a clause's symbols and name each insult or threat by its
-frame: reported as somebody else's words, negated, aimed at somebody, or on its
-own.  Weights of the match kinds, and the word stems that count as insults, are
+Composed transducers read a clause's symbols and name each insult or threat by
+its frame: reported as somebody else's words, negated, aimed at somebody, or on
+its own.  Weights of the match kinds, and the word stems that count as insults, are
 learned from labelled documents.
 """
 
@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.clause_grammar import COUNTS, KINDS
 from platewise.llm.staging import staged
 from platewise.llm.textops import text_blocks, word_shingles
 
@@ -29,15 +30,6 @@ THREATS = "kill hurt destroy beat shoot stab strangle punish tuer frapper détru
 
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
-# Transducers over symbols: i insult, h threat, t target, n negation, r report, o other.
-# The bar stands for the insult or threat that is judged; the first frame that fits is its only one.
-FRAMES = {
-    "reported": re.compile(r"r.*\|"),
-    "negated": re.compile(r"n[ot]{0,2}\|"),
-    "aimed": re.compile(r"t[^ih]{0,4}\||\|[^ih]{0,3}t"),
-    "alone": re.compile(r"\|"),
-}
-KINDS = [(symbol, frame) for symbol in "ih" for frame in FRAMES]
 # Kinds that count as toxic as long as labelled texts do not tell otherwise.
 OPEN = np.array([kind in (("i", "aimed"), ("i", "alone"), ("h", "aimed")) for kind in KINDS], float)
 STEM_SIZES = (4, 5, 6)
@@ -45,22 +37,16 @@ STEM_SIZES = (4, 5, 6)
 
 def _features(text: str, stems: frozenset, heads: frozenset, frame: dict) -> list[float]:
     """How often each kind of match occurs, damped; all zero for most texts."""
-    counts = dict.fromkeys(KINDS, 0)
+    counts = np.zeros(len(KINDS))
     words = _WORD.findall(text.lower())
     if any(w[:STEM_SIZES[0]] in heads or frame.get(w) == "h" for w in words):
         for clause in _CLAUSE.split(text.lower()):
-            symbols = "".join(
+            symbols = [
                 "i" if any(w[:k] in stems for k in STEM_SIZES) or w + "$" in stems else frame.get(w, "o")
-                for w in _WORD.findall(clause))
+                for w in _WORD.findall(clause)]
             if "i" in symbols or "h" in symbols:
-                report = symbols.find("r")
-                for at, symbol in enumerate(symbols):
-                    if symbol in "ih":
-                        # A report holds for the rest of its clause; other frames reach five words at most.
-                        said = "r" if 0 <= report < at else ""
-                        around = f"{said}{symbols[max(0, at - 5):at]}|{symbols[at + 1:at + 5]}"
-                        counts[symbol, next(f for f, fits in FRAMES.items() if fits.search(around))] += 1
-    return [math.log1p(n) for n in counts.values()]
+                counts += COUNTS.weigh(symbols)
+    return np.log1p(counts).tolist()
 
 
 def _frame() -> dict[str, str]:
