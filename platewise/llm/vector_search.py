@@ -24,6 +24,8 @@ from platewise.llm.staging import staged
 
 # Components that a shard holds, and rows that a query looks at first.
 CELLS, FIRST = 1 << 18, 256
+# Tasks at most; beyond it a task answers for several shards, one after the other.
+TASKS = 10_000
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +134,7 @@ def top_matches(vectors: DataFrame, every: int = 50, k: int = 5, scale: int = 25
     rows = whole.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")).withColumn("asks", F.lit(False))
     asked = whole.filter(F.col("vec_id") % every == 0).withColumn(
         "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).withColumn("asks", F.lit(True))
-    found = rows.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(
+    found = rows.unionByName(asked).repartition(min(shards, TASKS), "shard").sortWithinPartitions("shard", "asks").mapInArrow(
         _search(k, size.width, kind), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select(
