@@ -58,16 +58,21 @@ def cleaned_stream(spark: SparkSession, cleaned_dir: str) -> DataFrame:
     return spark.readStream.schema(CLEANED_SCHEMA).parquet(cleaned_dir)
 
 
-def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
-    """Parsed rows of a micro-batch that neither it nor an earlier one brought before.
+def digested_rows(batch: DataFrame) -> DataFrame:
+    """Parsed rows of a micro-batch, equal ones once, with the digest of all their columns in place of the long texts."""
+    parsed = parse_listing_values(batch)
+    kept = [c for c in parsed.columns if c not in DROPPED_TEXT_COLUMNS]
+    return parsed.select(*kept, text_digest(parsed.columns).alias(ROW_DIGEST)).dropDuplicates([ROW_DIGEST])
+
+
+def without_earlier(rows: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Digested rows of a micro-batch that no earlier one brought.
 
     Earlier digests are first narrowed to those that the batch holds, so that
-    the batch's side is the one to be broadcast or shuffled.
+    the batch's side is the one to be broadcast or shuffled.  ``rows`` is read
+    twice and should be stored.
     """
-    spark = batch.sparkSession
-    parsed = parse_listing_values(batch)
-    kept = [c for c in parsed.columns if c not in DROPPED_TEXT_COLUMNS]
-    rows = parsed.select(*kept, text_digest(parsed.columns).alias(ROW_DIGEST)).dropDuplicates([ROW_DIGEST])
+    spark = rows.sparkSession
     if not any(name.startswith(f"{BATCH}=") for name in Storage(spark, seen_dir).names("")):
         return rows
     earlier = spark.read.schema(f"{ROW_DIGEST} binary, {BATCH} long").parquet(seen_dir).filter(F.col(BATCH) < batch_id)
@@ -75,6 +80,11 @@ def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
     return rows.join(again, ROW_DIGEST, "left_anti")
 
 
+def unseen_rows(batch: DataFrame, batch_id: int, seen_dir: str) -> DataFrame:
+    """Parsed rows of a micro-batch that neither it nor an earlier one brought before."""
+    return without_earlier(digested_rows(batch), batch_id, seen_dir)
+
+
 def _run_new_rows(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame, checkpoint_dir: str,
                   handle: Callable[[DataFrame, int], None]) -> None:
     """Hand the cleaned new rows of every micro-batch to ``handle``, with its number."""
@@ -82,7 +92,9 @@ def _run_new_rows(spark: SparkSession, raw: DataFrame, zone_lookup: DataFrame, c
 
     def load(batch: DataFrame, batch_id: int) -> None:
         with passing_folder(spark, "stream-batch") as folder:
-            rows = store(unseen_rows(batch, batch_id, seen_dir), folder)
+            # The long texts are read and digested once; later steps read what is stored without them.
+            arrived = store(digested_rows(batch), f"{folder}/arrived")
+            rows = store(without_earlier(arrived, batch_id, seen_dir), f"{folder}/new")
             rows.select(ROW_DIGEST).write.mode("overwrite").parquet(f"{seen_dir}/{BATCH}={batch_id}")
             handle(clean.finish_cleaning(rows, zone_lookup), batch_id)
 

@@ -82,3 +82,19 @@ def test_replayed_batch_is_compared_with_earlier_ones_only(spark, odd_dir, scrat
     first.select(listings_stream.ROW_DIGEST).write.parquet(seen + "/batch=0")
     assert listings_stream.unseen_rows(raw, 0, seen).count() == n
     assert listings_stream.unseen_rows(raw, 1, seen).count() == 0
+
+
+def test_long_texts_of_a_micro_batch_are_digested_once(spark, sf0001, scratch_dir, monkeypatch):
+    first, second = read_listings(spark, sf0001).randomSplit([0.5, 0.5], seed=5)
+    land(spark, first.coalesce(1), scratch_dir + "/inbox", "part=1")
+    land(spark, second.coalesce(1), scratch_dir + "/inbox", "part=2")
+    digests, store = [], listings_stream.store
+
+    def noted(df, path):
+        digests.append(df._jdf.queryExecution().optimizedPlan().toString().count("sha2("))
+        return store(df, path)
+
+    monkeypatch.setattr(listings_stream, "store", noted)
+    stream = listings_stream.raw_listing_stream(spark, scratch_dir + "/inbox", max_files_per_trigger=1)
+    listings_stream.run_cleaning(spark, stream, read_zone_lookup(spark, sf0001), scratch_dir + "/out", scratch_dir + "/ck")
+    assert sum(digests) == 2
