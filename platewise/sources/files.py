@@ -1,8 +1,8 @@
 """CSV and lake files for listing tables.
 
 Raw listing exports are header CSV files whose quoted fields may hold commas,
-doubled quotes and line breaks.  Such files cannot be split, so parallelism
-comes from the number of files; convert them to Parquet once on arrival.
+doubled quotes and line breaks.  Spark reads such a file in one task, so the
+records of large files are first cut out by many tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platewise.schemas import RAW_SCHEMA
+from platewise.sources.csv_records import csv_records
 
 # Whole-field texts that mean "missing" in listing exports.
 MISSING_TOKENS = [
@@ -30,16 +31,24 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Larger files are read by many tasks.
+WHOLE_FILE_BYTES = 64 << 20
 
-def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """Paths of the CSV files at ``path``, grouped by their header line."""
-    lines = spark.read.text(path).select(
+
+def _files_by_header(spark: SparkSession, path: str) -> list[tuple[bool, list[str]]]:
+    """Paths of the CSV files at ``path``, grouped by their header line and by
+    whether many tasks read them; those whose lines end in a lone CR stay whole."""
+    lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
-        "value", F.monotonically_increasing_id().alias("line"),
+        F.col("_metadata.file_size").alias("size"), "value", F.monotonically_increasing_id().alias("line"),
     ).filter("start = 0")
-    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    return [[unquote(f) for f in row.files] for row in groups.orderBy("header").collect()]
+    tops = lines.groupBy("file", "size").agg(F.min_by("value", "line").alias("top"))
+    headers = tops.select(
+        "file", F.substring_index("top", "\r", 1).alias("header"),
+        ((F.col("size") > WHOLE_FILE_BYTES)
+         & ~F.instr("top", "\r").between(F.lit(1), F.length("top") - 1)).alias("in_parts"))
+    groups = headers.groupBy("header", "in_parts").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [(row.in_parts, [unquote(f) for f in row.files]) for row in groups.orderBy("header", "in_parts").collect()]
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -50,14 +59,28 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
     same header line are read together.
     """
     groups = _files_by_header(spark, path)
-    if len(groups) < 2:
-        return _read_alike(spark, path, schema)
-    return reduce(DataFrame.unionByName, [_read_alike(spark, files, schema) for files in groups])
+    if not groups or (len(groups) == 1 and not groups[0][0]):
+        return _typed(_read_whole(spark, path), schema)
+    return reduce(DataFrame.unionByName, [
+        _typed((_read_in_parts if in_parts else _read_whole)(spark, files), schema) for in_parts, files in groups])
+
+
+def _read_whole(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """CSV files that share one header line as text columns, each file read by one task."""
+    return spark.read.options(**_CSV_OPTIONS, inferSchema="false").csv(path)
+
+
+def _read_in_parts(spark: SparkSession, files: list[str]) -> DataFrame:
+    """The same columns and rows, each file read by many tasks."""
+    names = _read_whole(spark, files[:1]).columns
+    fields = ", ".join(f"c{i} string" for i in range(len(names)))
+    options = _CSV_OPTIONS | {"header": "false", "lineSep": "\n"}
+    parsed = csv_records(spark, files).select(F.from_csv("record", fields, options).alias("r"))
+    return parsed.select(*[F.col(f"r.c{i}").alias(name) for i, name in enumerate(names)])
 
 
-def _read_alike(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """CSV files that share one header line."""
-    text = spark.read.options(**_CSV_OPTIONS, inferSchema="false").csv(path)
+def _typed(text: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns as ``schema``, bound by name."""
     present = set(text.columns)
     columns = []
     for field in schema.fields:
